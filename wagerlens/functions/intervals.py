@@ -25,20 +25,20 @@ def dyadic_blocks(intervals: DataFrame, lo: str, hi: str, levels: int) -> DataFr
     """
     lvl = F.col("__level")
 
-    def first_inside(level):
-        return F.shiftright(F.col(lo) + F.shiftleft(F.lit(1).cast("bigint"), level) - 1, level)
+    def first_inside(level: str):
+        return F.expr(f"shiftright(`{lo}` + shiftleft(cast(1 as bigint), {level}) - 1, {level})")
 
-    def last_inside(level):
-        return F.shiftright(F.col(hi) + 1, level) - 1
+    def last_inside(level: str):
+        return F.expr(f"shiftright(`{hi}` + 1, {level}) - 1")
 
     exploded = (intervals
                 .withColumn("__level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
-                .withColumn("__a", first_inside(lvl))
-                .withColumn("__b", last_inside(lvl))
-                .withColumn("__pa", first_inside(lvl + 1))
-                .withColumn("__pb", last_inside(lvl + 1))
+                .withColumn("__a", first_inside("__level"))
+                .withColumn("__b", last_inside("__level"))
+                .withColumn("__pa", first_inside("(__level + 1)"))
+                .withColumn("__pb", last_inside("(__level + 1)"))
                 .withColumn("__block", F.explode(F.array_distinct(F.array("__a", "__b")))))
-    parent = F.shiftright(F.col("__block"), 1)
+    parent = F.expr("shiftright(__block, 1)")
     keep = ((F.col("__a") <= F.col("__b"))
             & (F.col("__block") >= F.col("__a")) & (F.col("__block") <= F.col("__b"))
             & ((lvl == levels) | ~((parent >= F.col("__pa")) & (parent <= F.col("__pb")))))
@@ -58,7 +58,7 @@ def stab_best(intervals: DataFrame, lo: str, hi: str, best: str,
     probes = (points.select(key, F.col(at).alias("__at"))
               .filter(F.col("__at").isNotNull())
               .withColumn("__level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
-              .withColumn("__block", F.shiftright(F.col("__at"), F.col("__level"))))
+              .withColumn("__block", F.expr("shiftright(__at, __level)")))
     found = (probes.join(block_best, ["__level", "__block"])
              .groupBy(key).agg(F.max("__best").alias(out)))
     return points.join(found, key, "left")
