@@ -265,3 +265,12 @@ def reconcile_ledger(spark, folder):
 
 def audit_logins(spark, folder, token: str = DEFAULT_LOGIN_TOKEN):
     return logins.audit_logins(_t(spark, folder, "login_log"), token)
+
+
+# Wallet fold ------------------------------------------------------------------
+
+def replay_wallets(spark, folder):
+    from wagerlens.operators import wallets
+    return wallets.replay_wallets(_t(spark, folder, "bet_requests"), _t(spark, folder, "bonus_claims"),
+                                  _t(spark, folder, "players"), _t(spark, folder, "game_catalog"),
+                                  _t(spark, folder, "seed_events"))

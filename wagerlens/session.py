@@ -56,3 +56,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``wagerlens`` importable in Python workers (once per context).
+
+    Jobs that run Python on executors (the wallet fold, login signing) call
+    this.  Clusters that install the package on every executor do not need
+    it; elsewhere the package is zipped into a new folder under the checkpoint
+    root and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    import wagerlens
+
+    sc = spark.sparkContext
+    if getattr(sc, "_wagerlens_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(wagerlens.__file__))
+    folder = run_folder(spark, "pyfiles")
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "wagerlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._wagerlens_shipped = True
