@@ -274,3 +274,22 @@ def replay_wallets(spark, folder):
     return wallets.replay_wallets(_t(spark, folder, "bet_requests"), _t(spark, folder, "bonus_claims"),
                                   _t(spark, folder, "players"), _t(spark, folder, "game_catalog"),
                                   _t(spark, folder, "seed_events"))
+
+
+# Loading exports --------------------------------------------------------------
+
+EXPORTED_TABLES = ("players", "game_catalog", "game_rounds", "wallet_ledger", "seed_commits")
+
+
+def load_tables(spark, folder, fmt: str = "parquet", dialect: str = "postgres"):
+    """Load each exported table into its canonical schema and report its size."""
+    from functools import reduce
+
+    from wagerlens.sources.exports import load_tables as load
+    ensure_utc(spark)
+    parts = []
+    for name in EXPORTED_TABLES:
+        df = load(spark, f"{folder.rstrip('/')}/{name}.{fmt}", name, fmt, dialect)
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
