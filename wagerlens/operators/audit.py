@@ -152,3 +152,61 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         orphans = values.join(tables[parent].select(F.col(key).alias("__v")), "__v", "left_anti")
         parts.append(_rule_row(orphans, child, column, "foreign_key", F.count(F.lit(1))))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) for the audits above.
+_COMMITS = """commits AS (
+  SELECT seed_hash, arg_min(created_at, created_at) AS committed_at, arg_min(revealed_at, created_at) AS revealed_at
+  FROM seed_commits GROUP BY seed_hash)"""
+
+AUDIT_COMMITMENTS_SQL = f"""
+WITH r AS (SELECT DISTINCT id, user_id, server_seed, created_at FROM game_rounds),
+{_COMMITS},
+sharing AS (SELECT server_seed, count(DISTINCT user_id) AS players FROM r
+            WHERE server_seed IS NOT NULL AND user_id IS NOT NULL GROUP BY server_seed)
+SELECT r.id, r.user_id, c.committed_at IS NOT NULL AS registered,
+       CASE WHEN c.committed_at IS NULL THEN NULL ELSE coalesce(c.committed_at <= r.created_at, false) END
+         AS committed_before,
+       CASE WHEN c.committed_at IS NULL THEN NULL
+            ELSE c.revealed_at IS NULL OR coalesce(c.revealed_at > r.created_at, false) END AS unrevealed_at_bet,
+       coalesce(s.players > 1, false) AS shared,
+       c.committed_at IS NOT NULL AND coalesce(c.committed_at <= r.created_at, false)
+         AND (c.revealed_at IS NULL OR coalesce(c.revealed_at > r.created_at, false))
+         AND NOT coalesce(s.players > 1, false) AS ok
+FROM r LEFT JOIN commits c ON c.seed_hash = sha256(r.server_seed)
+       LEFT JOIN sharing s ON s.server_seed = r.server_seed
+"""
+
+SEED_USAGE_SQL = f"""
+WITH r AS (SELECT DISTINCT id, user_id, server_seed, created_at FROM game_rounds WHERE server_seed IS NOT NULL),
+{_COMMITS}
+SELECT r.server_seed, sha256(r.server_seed) AS seed_hash, count(DISTINCT r.user_id) AS players,
+       count(*) AS rounds, min(r.created_at) AS first_used, max(r.created_at) AS last_used,
+       bool_or(c.committed_at IS NOT NULL) AS registered, max(c.revealed_at) AS revealed_at,
+       count(*) FILTER (WHERE r.created_at > c.revealed_at) AS after_reveal
+FROM r LEFT JOIN commits c ON c.seed_hash = sha256(r.server_seed)
+GROUP BY r.server_seed
+"""
+
+AUDIT_NONCES_SQL = """
+WITH r AS (SELECT DISTINCT id, user_id, nonce FROM game_rounds WHERE user_id IS NOT NULL),
+d AS (SELECT user_id, nonce, lag(nonce) OVER (PARTITION BY user_id ORDER BY id) AS prev
+      FROM r WHERE nonce IS NOT NULL)
+SELECT r.user_id, count(*) AS rounds, min(r.nonce) AS min_nonce, max(r.nonce) AS max_nonce,
+       count(r.nonce) - count(DISTINCT r.nonce) AS repeated,
+       coalesce(max(r.nonce) - min(r.nonce) + 1 - count(DISTINCT r.nonce), 0) AS gaps,
+       coalesce((SELECT count(*) FROM d WHERE d.user_id = r.user_id AND d.nonce < d.prev), 0) AS descents
+FROM r GROUP BY r.user_id
+"""
+
+AUDIT_PLAYER_COUNTERS_SQL = """
+WITH t AS (SELECT user_id, sum(bet_amount) AS w, sum(payout) AS won, count(*) AS g
+           FROM (SELECT DISTINCT * FROM game_rounds) r WHERE user_id IS NOT NULL GROUP BY user_id),
+l AS (SELECT user_id, sum(amount) AS s FROM wallet_ledger WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT p.id AS user_id,
+       CAST(p.balance - (10000 + coalesce(l.s, 0)) AS BIGINT) AS balance_diff,
+       CAST(p.total_wagered - coalesce(t.w, 0) AS BIGINT) AS wagered_diff,
+       CAST(p.total_won - coalesce(t.won, 0) AS BIGINT) AS won_diff,
+       CAST(p.games_played - coalesce(t.g, 0) AS BIGINT) AS played_diff
+FROM players p LEFT JOIN t ON t.user_id = p.id LEFT JOIN l ON l.user_id = p.id
+"""

@@ -86,3 +86,9 @@ def active_games(catalog: DataFrame, game_id: str | None = None) -> DataFrame:
     if game_id is not None:
         out = out.filter(F.col("id") == F.lit(game_id))
     return out.orderBy("id")
+
+
+# Reference SQL (DuckDB) for the active game list.
+ACTIVE_GAMES_SQL = """
+SELECT * FROM game_catalog WHERE is_active ORDER BY id
+"""

@@ -47,3 +47,10 @@ def parse_result_messages(messages: DataFrame) -> DataFrame:
                     F.when(win == "true", F.lit(True)).when(win == "false", F.lit(False)).alias("is_win"),
                     inner.getField("payout").try_cast("double").alias("payout"),
                     top.getField("newBalance").try_cast("double").alias("new_balance")))
+
+
+# Reference SQL (DuckDB) for the de-duplicated round table.
+DEDUPE_ROUNDS_SQL = """
+SELECT DISTINCT id, user_id, game_id, bet_amount, result, payout, is_win, server_seed, client_seed, nonce, created_at
+FROM game_rounds
+"""

@@ -94,3 +94,24 @@ def bonus_eligibility(players: DataFrame, ledger: DataFrame, as_of: dt.date | st
                .select("user_id"))
     return (players.select(F.col("id").alias("user_id"))
             .join(claimed, "user_id", "left_anti"))
+
+
+# Reference SQL (DuckDB): bonus grants per claim, and eligibility on 2026-04-15.
+GRANT_DAILY_BONUS_SQL = """
+WITH c AS (
+  SELECT b.seq, b.ts, b.user_id, CAST(timezone('UTC', b.ts) AS DATE) AS day,
+         EXISTS (SELECT 1 FROM players p WHERE p.id = b.user_id) AS known
+  FROM bonus_claims b),
+first AS (
+  SELECT seq, row_number() OVER (PARTITION BY user_id, day ORDER BY ts, seq) AS k FROM c WHERE known)
+SELECT c.seq, c.user_id, c.day,
+       CASE WHEN NOT c.known THEN 'user_not_found' WHEN f.k = 1 THEN 'granted' ELSE 'already_claimed' END AS status,
+       CAST(CASE WHEN c.known AND f.k = 1 THEN 10000 ELSE 0 END AS BIGINT) AS granted_amount
+FROM c LEFT JOIN first f USING (seq)
+"""
+
+BONUS_ELIGIBILITY_SQL = """
+SELECT p.id AS user_id FROM players p
+WHERE NOT EXISTS (SELECT 1 FROM wallet_ledger l WHERE l.user_id = p.id AND l.type = 'bonus'
+                  AND l.created_at > TIMESTAMPTZ '2026-04-15 00:00:00+00')
+"""

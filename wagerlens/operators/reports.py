@@ -233,3 +233,127 @@ def user_profiles(players: DataFrame, owner_ids=(900000003,)) -> DataFrame:
                           F.to_date("created_at").alias("joined"), "games_played",
                           units("balance").alias("balance_units"), units("total_wagered").alias("wagered_units"),
                           F.col("id").isin(*owner_ids).alias("is_owner"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the reports above return; the tests compare each report with it.
+
+_DAY = "CAST(timezone('UTC', created_at) AS DATE)"
+
+DAILY_STATS_SQL = f"""
+SELECT {_DAY} AS date, count(*) AS total_bets, count(*) FILTER (WHERE is_win) AS total_wins,
+       CAST(sum(bet_amount) AS BIGINT) AS total_wagered, CAST(sum(payout) AS BIGINT) AS total_payout,
+       CAST(sum(bet_amount) - sum(payout) AS BIGINT) AS house_profit, count(*) AS games_played
+FROM (SELECT DISTINCT * FROM game_rounds) r
+GROUP BY 1
+"""
+
+GAME_DAILY_STATS_SQL = f"""
+SELECT {_DAY} AS date, game_id, count(*) AS total_bets, count(*) FILTER (WHERE is_win) AS total_wins,
+       CAST(sum(bet_amount) AS BIGINT) AS total_wagered, CAST(sum(payout) AS BIGINT) AS total_payout,
+       CAST(sum(bet_amount) - sum(payout) AS BIGINT) AS house_profit,
+       CASE WHEN sum(bet_amount) = 0 THEN NULL ELSE CAST(sum(payout) AS DOUBLE) / CAST(sum(bet_amount) AS DOUBLE) END
+         AS realised_rtp
+FROM (SELECT DISTINCT * FROM game_rounds) r
+GROUP BY 1, 2
+"""
+
+USER_TOTALS_SQL = """
+SELECT user_id, CAST(sum(bet_amount) AS BIGINT) AS total_wagered, CAST(sum(payout) AS BIGINT) AS total_won,
+       count(*) AS games_played
+FROM (SELECT DISTINCT * FROM game_rounds) r
+WHERE user_id IS NOT NULL
+GROUP BY user_id
+"""
+
+DAILY_USERS_SQL = f"""
+WITH active AS (
+  SELECT {_DAY} AS date, count(DISTINCT user_id) AS active_users
+  FROM game_rounds WHERE user_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1),
+created AS (
+  SELECT {_DAY} AS date, count(*) AS new_users FROM players WHERE created_at IS NOT NULL GROUP BY 1),
+days AS (SELECT date FROM active UNION SELECT date FROM created)
+SELECT d.date, coalesce(a.active_users, 0) AS active_users, coalesce(c.new_users, 0) AS new_users,
+       (SELECT count(*) FROM players p WHERE p.created_at IS NOT NULL
+          AND CAST(timezone('UTC', p.created_at) AS DATE) <= d.date) AS total_users
+FROM days d LEFT JOIN active a USING (date) LEFT JOIN created c USING (date)
+"""
+
+GAME_RTP_SQL = """
+WITH g AS (
+  SELECT game_id, count(*) AS rounds, count(*) FILTER (WHERE is_win) AS wins,
+         CAST(sum(bet_amount) AS BIGINT) AS wagered, CAST(sum(payout) AS BIGINT) AS paid
+  FROM (SELECT DISTINCT * FROM game_rounds) r GROUP BY game_id)
+SELECT g.game_id, rounds, wins, CAST(wins AS DOUBLE) / rounds AS hit_rate, wagered, paid,
+       CASE WHEN wagered = 0 THEN NULL ELSE CAST(paid AS DOUBLE) / CAST(wagered AS DOUBLE) END AS realised_rtp,
+       CAST(c.rtp AS DOUBLE) AS declared_rtp,
+       CASE WHEN wagered = 0 THEN NULL ELSE CAST(paid AS DOUBLE) / CAST(wagered AS DOUBLE) END
+         - CAST(c.rtp AS DOUBLE) AS rtp_gap,
+       CAST(round((1 - c.house_edge) * 100) AS INTEGER) AS displayed_rtp
+FROM g LEFT JOIN game_catalog c ON c.id = g.game_id
+"""
+
+USER_STATS_SQL = """
+WITH w AS (
+  SELECT user_id, count(*) FILTER (WHERE is_win) AS wins,
+         CAST(coalesce(sum(payout) FILTER (WHERE is_win), 0) AS BIGINT) AS total_winnings
+  FROM (SELECT DISTINCT * FROM game_rounds) r WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT p.id AS user_id, p.balance, p.total_wagered, p.total_won, p.games_played, p.created_at,
+       coalesce(w.wins, 0) AS wins, coalesce(w.total_winnings, 0) AS total_winnings,
+       CASE WHEN coalesce(p.games_played, 0) = 0 THEN CAST(0 AS DECIMAL(10, 1))
+            ELSE CAST(((coalesce(w.wins, 0) * 2000 + p.games_played) // (2 * p.games_played)) / 10.0
+                      AS DECIMAL(10, 1)) END AS win_rate,
+       coalesce(w.total_winnings, 0) - p.total_wagered AS net
+FROM players p LEFT JOIN w ON w.user_id = p.id
+"""
+
+USER_BALANCES_SQL = """
+SELECT r.user_id, coalesce(p.balance, 0) AS balance
+FROM (SELECT DISTINCT user_id FROM bet_requests) r LEFT JOIN players p ON p.id = r.user_id
+"""
+
+LEADERBOARD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_won DESC NULLS LAST, id) AS INTEGER) AS rank, id AS user_id,
+       CASE WHEN coalesce(username, '') = '' THEN 'Anonymous' ELSE username END AS username,
+       balance, total_won, games_played
+FROM players
+WHERE NOT coalesce(is_banned, false) AND id <> 900000001
+ORDER BY total_won DESC NULLS LAST, id
+LIMIT 10
+"""
+
+HISTORY_PAGE_SQL = """
+SELECT user_id, CAST(position AS INTEGER) AS position, id, game_id, bet_amount, payout, is_win, nonce, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC NULLS LAST, id DESC) AS position
+      FROM (SELECT DISTINCT * FROM game_rounds) r WHERE user_id IS NOT NULL) x
+WHERE position <= 50
+"""
+
+RECENT_DAYS_SQL = f"""
+WITH d AS (
+  SELECT {_DAY} AS date, count(*) AS games_played, CAST(sum(bet_amount) - sum(payout) AS BIGINT) AS house_profit
+  FROM (SELECT DISTINCT * FROM game_rounds) r GROUP BY 1),
+a AS (
+  SELECT {_DAY} AS date, count(DISTINCT user_id) AS active_users
+  FROM game_rounds WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT d.date, coalesce(a.active_users, 0) AS active_users, d.games_played, d.house_profit
+FROM d LEFT JOIN a USING (date)
+ORDER BY d.date DESC
+LIMIT 7
+"""
+
+FILTER_HISTORY_SQL = """
+SELECT DISTINCT id, user_id, game_id, bet_amount, result, payout, is_win, server_seed, client_seed, nonce, created_at
+FROM game_rounds WHERE user_id = 900000017
+"""
+
+USER_PROFILES_SQL = """
+SELECT id,
+       coalesce(first_name, '') || CASE WHEN last_name IS NOT NULL THEN ' ' || last_name ELSE '' END AS display_name,
+       CASE WHEN coalesce(language_code, '') = '' THEN 'en' ELSE language_code END AS language,
+       CAST(timezone('UTC', created_at) AS DATE) AS joined, games_played,
+       CAST(balance / 100 AS DECIMAL(20, 2)) AS balance_units,
+       CAST(total_wagered / 100 AS DECIMAL(20, 2)) AS wagered_units,
+       id IN (900000003) AS is_owner
+FROM players
+"""

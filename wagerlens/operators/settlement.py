@@ -126,3 +126,16 @@ def settle_cashouts(cashouts: DataFrame, rounds: DataFrame) -> DataFrame:
             .select("round_id", "cashout", "crash_point", multiplier.alias("multiplier"),
                     F.floor(F.col("bet_amount").cast("double") * multiplier).cast("bigint").alias("payout"),
                     (multiplier > 0).alias("won")))
+
+
+# Reference SQL (DuckDB) for cash-outs applied to crash rounds.
+SETTLE_CASHOUTS_SQL = """
+WITH r AS (SELECT DISTINCT id, bet_amount, CAST(json_extract(result, '$.crashPoint') AS DOUBLE) AS crash_point
+           FROM game_rounds WHERE game_id = 'crash'),
+c AS (SELECT DISTINCT round_id, cashout FROM cashouts)
+SELECT c.round_id, c.cashout, r.crash_point,
+       CASE WHEN c.cashout <= r.crash_point THEN c.cashout ELSE 0.0 END AS multiplier,
+       CAST(floor(r.bet_amount * CASE WHEN c.cashout <= r.crash_point THEN c.cashout ELSE 0.0 END) AS BIGINT) AS payout,
+       CASE WHEN c.cashout <= r.crash_point THEN c.cashout ELSE 0.0 END > 0 AS won
+FROM c JOIN r ON r.id = c.round_id
+"""
