@@ -99,6 +99,13 @@ def _state_frame(states):
     return pd.DataFrame([{c: s[c] for c in cols} for s in states], columns=cols)
 
 
+def _as_date(v):
+    """A ``datetime.date`` from whatever date type pandas hands over."""
+    if v is None or isinstance(v, float):
+        return None
+    return v.date() if hasattr(v, "date") and callable(v.date) else v
+
+
 def _value(v):
     return None if v is None or (isinstance(v, float) and v != v) else v
 
@@ -110,9 +117,9 @@ def _apply(ev, state, nonce_mode, bonus):
     if static == "user_not_found":
         return static, None, None, None
     state["events"] += 1
-    state["last_seq"] = ev.seq
+    state["last_seq"] = int(ev.seq)
     if ev.kind == "bonus":
-        day = ev.day
+        day = _as_date(ev.day)
         last = state["last_bonus_day"]
         if last is None or day > last:
             state["last_bonus_day"] = day
@@ -120,6 +127,7 @@ def _apply(ev, state, nonce_mode, bonus):
             return "granted", None, None, state["balance"]
         return "already_claimed", None, None, state["balance"]
     bet = _value(ev.bet_amount)
+    bet = None if bet is None else int(bet)
     if static in _BEFORE_FUNDS:
         return static, None, None, state["balance"]
     if bet is not None and state["balance"] < bet:

@@ -89,7 +89,8 @@ def load_tables(spark: SparkSession, path: str, table: str, fmt: str = "parquet"
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         raw = spark.read.option("primitivesAsString", True).json(path)
     return canonicalise(raw, table)

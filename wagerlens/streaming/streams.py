@@ -96,8 +96,9 @@ def daily_bonus_stream(claims: DataFrame, players: DataFrame, out: str, checkpoi
     """One grant per known player and UTC day, never emitted twice.
 
     A stream-static semi join keeps known players; ``dropDuplicatesWithinWatermark``
-    on ``(user_id, day)`` keeps state only while claims may still arrive (36
-    hours).  Each micro-batch writes its grants to its own folder, so a replayed
+    on ``(user_id, day)`` keeps state only while claims may still arrive (the
+    watermark trails the latest claim time by 36 hours; claims later than that
+    are dropped).  Each micro-batch writes its grants to its own folder, so a replayed
     batch overwrites instead of duplicating; a grant already written by an
     earlier batch is skipped.
     """
@@ -105,8 +106,7 @@ def daily_bonus_stream(claims: DataFrame, players: DataFrame, out: str, checkpoi
     known = players.select(F.col("id").alias("user_id")).distinct()
     grants = (claims.join(known, "user_id", "left_semi")
               .withColumn("day", F.to_date("ts"))
-              .withColumn("day_start", F.to_timestamp(F.col("day")))
-              .withWatermark("day_start", BONUS_LATENESS)
+              .withWatermark("ts", BONUS_LATENESS)
               .dropDuplicatesWithinWatermark(["user_id", "day"]))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
