@@ -6,8 +6,8 @@ the whole job.  These helpers split each key's rows into buckets of the
 (global, integer) order column, scan inside ``(key, bucket)`` and combine the
 per-bucket summaries with a window over buckets only, which has
 ``rows / bucket_width`` entries per key.  The join back to the rows and the
-in-bucket window share the ``(key, bucket)`` partitioning, so there is one
-shuffle of the rows.
+in-bucket window share the ``(key, bucket)`` partitioning, so the rows are
+shuffled once; several running sums and carried values share that one pass.
 """
 
 from __future__ import annotations
@@ -22,32 +22,71 @@ DEFAULT_BUCKET_WIDTH = 1 << 22
 _BUCKET = "__bucket"
 
 
-def _with_bucket(df: DataFrame, order: str, width: int) -> DataFrame:
-    return df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(width)))
+def ordered_scan(df: DataFrame, key: str, order: str, sums: dict | None = None, lasts: dict | None = None,
+                 inclusive: bool = True, base: DataFrame | None = None,
+                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add running sums and carried-forward values per ``key`` in ``order``.
 
-
-def running_sum(df: DataFrame, key: str, order: str, value: Column | str, out: str,
-                inclusive: bool = True, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to this one.
-
-    With ``inclusive=False`` the current row is left out.  Nulls count as 0.
+    ``sums`` maps an output name to a column (nulls count as 0); ``lasts`` maps
+    an output name to a column whose latest non-null value is carried.  With
+    ``inclusive=False`` the current row is left out.  ``base`` (``key`` plus one
+    column per sum output) adds a starting value per key; it is joined to the
+    per-bucket summary, not to the rows.
     """
-    val = F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit(0))
-    b = _with_bucket(df.withColumn("__v", val), order, bucket_width)
-    sums = b.groupBy(key, _BUCKET).agg(F.sum("__v").alias("__bucket_sum"))
+    sums = sums or {}
+    lasts = lasts or {}
+    b = df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(bucket_width)))
+    for i, (_, col) in enumerate(sums.items()):
+        b = b.withColumn(f"__v{i}", F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(0)))
+    for j, (_, col) in enumerate(lasts.items()):
+        b = b.withColumn(f"__x{j}", F.col(col) if isinstance(col, str) else col)
+    summary = b.groupBy(key, _BUCKET).agg(
+        *[F.sum(f"__v{i}").alias(f"__s{i}") for i in range(len(sums))],
+        *[F.max_by(f"__x{j}", F.when(F.col(f"__x{j}").isNotNull(), F.col(order))).alias(f"__l{j}")
+          for j in range(len(lasts))])
     before = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(key, _BUCKET, F.coalesce(F.sum("__bucket_sum").over(before), F.lit(0)).alias("__offset"))
+    offsets = summary.select(
+        key, _BUCKET,
+        *[F.coalesce(F.sum(f"__s{i}").over(before), F.lit(0)).alias(f"__o{i}") for i in range(len(sums))],
+        *[F.last(f"__l{j}", ignorenulls=True).over(before).alias(f"__c{j}") for j in range(len(lasts))])
+    if base is not None:
+        names = list(sums)
+        offsets = offsets.join(base.select(key, *[F.col(n).alias(f"__b{i}") for i, n in enumerate(names)]),
+                               key, "left")
+        for i in range(len(names)):
+            offsets = offsets.withColumn(f"__o{i}", F.col(f"__o{i}") + F.coalesce(f"__b{i}", F.lit(0)))
+        offsets = offsets.drop(*[f"__b{i}" for i in range(len(names))])
     end = Window.currentRow if inclusive else -1
     inside = Window.partitionBy(key, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
-    return (b.join(offsets, [key, _BUCKET])
-            .withColumn(out, F.col("__offset") + F.coalesce(F.sum("__v").over(inside), F.lit(0)))
-            .drop("__v", "__offset", _BUCKET))
+    out = b.join(offsets, [key, _BUCKET])
+    for i, name in enumerate(sums):
+        out = out.withColumn(name, F.col(f"__o{i}") + F.coalesce(F.sum(f"__v{i}").over(inside), F.lit(0)))
+    for j, name in enumerate(lasts):
+        out = out.withColumn(name, F.coalesce(F.last(f"__x{j}", ignorenulls=True).over(inside), F.col(f"__c{j}")))
+    helpers = ([_BUCKET] + [f"__v{i}" for i in range(len(sums))] + [f"__o{i}" for i in range(len(sums))]
+               + [f"__x{j}" for j in range(len(lasts))] + [f"__c{j}" for j in range(len(lasts))])
+    return out.drop(*helpers)
+
+
+def running_sum(df: DataFrame, key: str, order: str, value: Column | str, out: str,
+                inclusive: bool = True, base: DataFrame | None = None,
+                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to this one."""
+    return ordered_scan(df, key, order, sums={out: value}, inclusive=inclusive, base=base,
+                        bucket_width=bucket_width)
+
+
+def last_non_null(df: DataFrame, key: str, order: str, value: str, out: str,
+                  inclusive: bool = True, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``out``: the latest non-null ``value`` of the key at or before this row
+    (strictly before with ``inclusive=False``).  ``value`` may be a struct."""
+    return ordered_scan(df, key, order, lasts={out: value}, inclusive=inclusive, bucket_width=bucket_width)
 
 
 def previous_value(df: DataFrame, key: str, order: str, value: str, out: str,
                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add ``out``: ``value`` of the key's previous row by ``order`` (null for the first)."""
-    b = _with_bucket(df, order, bucket_width)
+    b = df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(bucket_width)))
     last = b.groupBy(key, _BUCKET).agg(
         F.max_by(F.struct(F.col(value).alias("v")), F.col(order)).alias("__last"),
         F.min(order).alias("__first_order"))
@@ -59,19 +98,3 @@ def previous_value(df: DataFrame, key: str, order: str, value: str, out: str,
             .withColumn(out, F.when(F.col(order) == F.col("__first_order"), F.col("__prev_bucket"))
                         .otherwise(F.lag(value).over(inside)))
             .drop("__first_order", "__prev_bucket", _BUCKET))
-
-
-def last_non_null(df: DataFrame, key: str, order: str, value: str, out: str,
-                  inclusive: bool = True, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``out``: the latest non-null ``value`` of the key at or before this row
-    (strictly before with ``inclusive=False``).  ``value`` may be a struct."""
-    b = _with_bucket(df, order, bucket_width)
-    last = b.groupBy(key, _BUCKET).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("__last"))
-    before = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select(key, _BUCKET, F.last("__last", ignorenulls=True).over(before).alias("__carried"))
-    end = Window.currentRow if inclusive else -1
-    inside = Window.partitionBy(key, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
-    return (b.join(carry, [key, _BUCKET])
-            .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(inside), F.col("__carried")))
-            .drop("__carried", _BUCKET))

@@ -9,7 +9,7 @@ from wagerlens.functions import games
 from wagerlens.functions.documents import config_int, parse_round_result
 from wagerlens.functions.sizing import broadcast_if_small
 from wagerlens.operators.requests import admit_bets, parse_bet_requests
-from wagerlens.operators.seeds import assign_nonces, resolve_seeds
+from wagerlens.operators.seeds import seed_and_nonce
 
 SETTLED_COLUMNS = ["seq", "user_id", "game_id", "bet_amount", "nonce", "server_seed", "client_seed",
                    "status", "is_win", "multiplier", "payout", "result"]
@@ -71,36 +71,31 @@ def settle_bet_log(requests: DataFrame, players: DataFrame, catalog: DataFrame,
                    seed_events: DataFrame, rounds: DataFrame, nonce_mode: str = "add") -> DataFrame:
     """Raw requests to settled rounds, as the live service would, without the funds check.
 
-    Stages: parse, admit (no funds check), resolve the seed, number the nonce
-    from the stored rounds, settle.  ``status`` is the first non-ok verdict:
-    the parse or admission status, ``no_seed`` when the seed is revealed or
-    missing, ``error`` from settlement, else ``settled``.  One row per request
-    seq; the internal column ``ts`` is the request time (the round's time).
+    Stages: parse, admit (no funds check), resolve the seed and number the
+    nonce from the stored rounds (one ordered pass per player), settle.
+    ``status`` is the first non-ok verdict: the parse or admission status,
+    ``no_seed`` when the seed is revealed or missing, ``error`` from
+    settlement, else ``settled``.  One row per request seq; rows flow through
+    the stages with all their columns, so no stage joins back on seq.  The
+    internal columns ``ts``, ``client_seed`` and ``result`` feed the round and
+    ledger writers.
     """
     admitted = admit_bets(parse_bet_requests(requests), players, catalog, check_funds=False)
-    accepted = admitted.filter(F.col("status") == "ok")
-    seeds = resolve_seeds(accepted.select("seq", "user_id"), seed_events)
-    nonces = assign_nonces(accepted.select("seq", "user_id"), rounds)
-    seeded = (accepted.drop("status")
-              .join(seeds.select("seq", "server_seed", "seed_status"), "seq")
-              .join(nonces.select("seq", "nonce"), "seq"))
-    settled = settle_rounds(seeded.filter(F.col("seed_status").isin("own", "shared")), catalog, nonce_mode)
-    no_seed = seeded.filter(~F.col("seed_status").isin("own", "shared")).select("seq", F.lit("no_seed").alias("__stage"))
-    outcome = settled.select("seq", F.col("status").alias("__stage"), "nonce", "server_seed", "is_win",
-                             "multiplier", "payout", F.col("client_seed").alias("__client_seed"),
-                             F.col("result").alias("__result"))
-    joined = (admitted.select("seq", "ts", "user_id", "game_id", "bet_amount", "status")
-              .join(outcome.unionByName(no_seed, allowMissingColumns=True), "seq", "left"))
-    ok = F.col("__stage") == "settled"
-    return joined.select(
-        "seq", "user_id", "game_id", "bet_amount",
-        F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("__stage")).alias("status"),
-        *[F.when(ok, F.col(c)).alias(c) for c in ("nonce", "server_seed", "is_win", "multiplier")],
-        F.when(ok, F.col("payout")).alias("payout"),
-        F.when(ok, F.col("__client_seed")).alias("client_seed"),
-        F.when(ok, F.col("__result")).alias("result"),
-        F.col("ts"),
-    )
+    seeded = seed_and_nonce(admitted.filter(F.col("status") == "ok"), seed_events, rounds)
+    playable = F.col("seed_status").isin("own", "shared")
+    settled = settle_rounds(seeded.filter(playable), catalog, nonce_mode)
+    no_seed = seeded.filter(~playable).select("seq", "ts", "user_id", "game_id", "bet_amount",
+                                              F.lit("no_seed").alias("status"))
+    rejected = admitted.filter(F.col("status") != "ok").select("seq", "ts", "user_id", "game_id", "bet_amount",
+                                                               "status")
+    ok = F.col("status") == "settled"
+    outcome = settled.select(
+        "seq", "ts", "user_id", "game_id", "bet_amount", "status",
+        *[F.when(ok, F.col(c)).alias(c) for c in ("nonce", "server_seed", "is_win", "multiplier", "payout",
+                                                   "client_seed", "result")])
+    return (outcome.unionByName(no_seed, allowMissingColumns=True)
+            .unionByName(rejected, allowMissingColumns=True)
+            .select(*BET_LOG_COLUMNS, "client_seed", "result", "ts"))
 
 
 def settled_round_rows(bet_log: DataFrame) -> DataFrame:

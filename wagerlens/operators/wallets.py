@@ -21,7 +21,7 @@ from wagerlens.functions import games, rules
 from wagerlens.functions.documents import config_int
 from wagerlens.functions.sizing import broadcast_if_small
 from wagerlens.operators.requests import admit_bets, parse_bet_requests
-from wagerlens.operators.seeds import resolve_seeds
+from wagerlens.operators.seeds import seed_and_nonce
 from wagerlens.session import ship_library
 
 OPENING_BALANCE = 10000
@@ -40,13 +40,15 @@ def wallet_events(requests: DataFrame, claims: DataFrame, players: DataFrame, ca
                   seed_events: DataFrame) -> DataFrame:
     """Bets and claims with every balance-independent verdict precomputed."""
     admitted = admit_bets(parse_bet_requests(requests), players, catalog, check_funds=False)
-    passed = admitted.filter(F.col("status") == "ok").select("seq", "user_id")
-    seeded = resolve_seeds(passed, seed_events).select("seq", "server_seed", "seed_status")
+    seeded = (seed_and_nonce(admitted.filter(F.col("status") == "ok"), seed_events)
+              .drop("seed_hash")
+              .unionByName(admitted.filter(F.col("status") != "ok")
+                           .withColumn("server_seed", F.lit(None).cast("string"))
+                           .withColumn("seed_status", F.lit(None).cast("string"))))
     config = broadcast_if_small(catalog.select(F.col("id").alias("__cfg_id"), F.col("config").alias("__config")))
     rows = config_int(F.col("__config"), "rows")
     grid = config_int(F.col("__config"), "grid_size")
-    bets = (admitted.join(seeded, "seq", "left")
-            .join(config, F.col("game_id") == F.col("__cfg_id"), "left")
+    bets = (seeded.join(config, F.col("game_id") == F.col("__cfg_id"), "left")
             .select("seq", "user_id", F.lit("bet").alias("kind"), F.col("status").alias("static_status"),
                     "bet_amount", F.lit(None).cast("date").alias("day"), "seed_status", "server_seed",
                     "client_seed", "game_id", "target", "condition", "choice", "risk", "mines", "clicks",

@@ -153,14 +153,9 @@ def house_daily_take(spark, folder):
 
 def settle_rounds(spark, folder):
     ok = _admitted(spark, folder, check_funds=False).filter(F.col("status") == "ok")
-    events = _t(spark, folder, "seed_events")
-    seeded = (ok.drop("status")
-              .join(seeds.resolve_seeds(ok.select("seq", "user_id"), events)
-                    .select("seq", "server_seed", "seed_status"), "seq")
-              .join(seeds.assign_nonces(ok.select("seq", "user_id"), _t(spark, folder, "game_rounds"))
-                    .select("seq", "nonce"), "seq")
-              .filter(F.col("seed_status").isin("own", "shared")))
-    return settlement.settle_rounds(seeded, _t(spark, folder, "game_catalog")).select(*settlement.SETTLED_COLUMNS)
+    seeded = seeds.seed_and_nonce(ok, _t(spark, folder, "seed_events"), _t(spark, folder, "game_rounds"))
+    playable = seeded.filter(F.col("seed_status").isin("own", "shared"))
+    return settlement.settle_rounds(playable, _t(spark, folder, "game_catalog")).select(*settlement.SETTLED_COLUMNS)
 
 
 def settle_cashouts(spark, folder):
