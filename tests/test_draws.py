@@ -81,10 +81,10 @@ def test_python_rules_match_spark_expressions(spark, mode):
               "condition string, choice string, risk string, mines int, clicks array<int>, rows int, grid int")
     data = _bets()
     df = spark.createDataFrame(data, schema)
-    o = game_outcome(F.col("game_id"), F.col("ss"), F.col("cs"), F.col("nonce"), F.col("target"),
-                     F.col("condition"), F.col("choice"), F.col("risk"), F.col("mines"), F.col("clicks"),
-                     F.col("rows"), F.col("grid"), mode)
-    got = (df.withColumn("o", o)
+    stage, o = game_outcome(F.col("game_id"), F.col("ss"), F.col("cs"), F.col("nonce"), F.col("target"),
+                            F.col("condition"), F.col("choice"), F.col("risk"), F.col("mines"), F.col("clicks"),
+                            F.col("rows"), F.col("grid"), mode)
+    got = (df.withColumns(stage).withColumn("o", o)
            .select(F.col("o.is_win").alias("w"), F.col("o.multiplier").alias("m"),
                    games.floored_payout(F.col("bet"), F.col("o.is_win"), F.col("o.multiplier")).alias("p"))
            .collect())

@@ -13,15 +13,14 @@ ROUND_RESULT_SCHEMA = (
     "picks array<int>, safePicks int, hitMine boolean, mineCount int, gridSize int"
 )
 
-# A play request body as the service receives it.
-BET_BODY_SCHEMA = (
-    "game_id string, bet_amount bigint, client_seed string, "
-    "game_data struct<target: double, condition: string, choice: string, risk: string, "
-    "mines: int, clicks: array<int>>"
-)
-
-# The three required parameters read as raw text, to test them for falsiness.
-BET_BODY_RAW_SCHEMA = "game_id string, bet_amount string, client_seed string"
+# A play request body read as raw text per top-level field (so any JSON value
+# is accepted and can be tested for falsiness), with a column that receives the
+# text of bodies that are not one JSON object.
+BET_BODY_SCHEMA = "game_id string, bet_amount string, client_seed string, game_data string, _malformed string"
+BET_BODY_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+
+# The game-specific inputs of a request.
+GAME_DATA_SCHEMA = "target double, condition string, choice string, risk string, mines int, clicks array<int>"
 
 RESULT_MESSAGE_SCHEMA = (
     "action string, result string, newBalance double"

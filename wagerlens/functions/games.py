@@ -39,9 +39,26 @@ DEFAULT_GRID_SIZE = 5
 
 @dataclass
 class Outcome:
+    """A game's result as columns.
+
+    ``stage`` holds the expensive intermediate columns (draw hashes, mined
+    tiles, plinko steps) by name; callers add them once with ``withColumns``
+    before selecting ``is_win``, ``multiplier`` and ``details``, which only
+    refer to those names.  Each hash is then computed once per row instead of
+    once per reference (or once per array element inside a lambda).
+    """
     is_win: Column
     multiplier: Column
     details: dict = field(default_factory=dict)
+    stage: dict = field(default_factory=dict)
+
+
+BASE_HASH = "__draw_hash"
+
+
+def base_stage(server_seed: Column, client_seed: Column, nonce: Column) -> dict:
+    """The round's base draw hash, shared by every game."""
+    return {BASE_HASH: draw_hash(server_seed, client_seed, nonce.cast("string"))}
 
 
 def floored_payout(bet_amount: Column, is_win: Column, multiplier: Column) -> Column:
@@ -54,11 +71,15 @@ def _double_array(values) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
+def _base():
+    h = F.col(BASE_HASH)
+    return h, unit_value(h)
+
+
 def dice(server_seed: Column, client_seed: Column, nonce: Column,
          target: Column, condition: Column) -> Outcome:
     """Roll 0..10000; ``under`` wins below the target, anything else above it."""
-    h = draw_hash(server_seed, client_seed, nonce.cast("string"))
-    u = unit_value(h)
+    h, u = _base()
     roll = F.floor(u * F.lit(10000.0))
     under = condition == F.lit("under")
     is_win = F.coalesce(F.when(under, roll < target).otherwise(roll > target), F.lit(False))
@@ -66,23 +87,23 @@ def dice(server_seed: Column, client_seed: Column, nonce: Column,
         under, F.try_divide(F.lit(9900.0), target.cast("double")) * F.lit(0.99)
     ).otherwise(F.try_divide(F.lit(9900.0), F.lit(9999.0) - target.cast("double")) * F.lit(0.99))
     return Outcome(is_win, multiplier, {
-        "roll": roll, "target": target, "condition": condition, "hash": h, "float": u})
+        "roll": roll, "target": target, "condition": condition, "hash": h, "float": u},
+        base_stage(server_seed, client_seed, nonce))
 
 
 def coinflip(server_seed: Column, client_seed: Column, nonce: Column, choice: Column) -> Outcome:
     """Heads below one half; wins when the side equals the choice exactly."""
-    h = draw_hash(server_seed, client_seed, nonce.cast("string"))
-    u = unit_value(h)
+    h, u = _base()
     roll = F.when(u < F.lit(0.5), F.lit("heads")).when(u.isNotNull(), F.lit("tails"))
     is_win = F.coalesce(roll == choice, F.lit(False))
-    return Outcome(is_win, F.lit(1.98), {"roll": roll, "choice": choice, "hash": h, "float": u})
+    return Outcome(is_win, F.lit(1.98), {"roll": roll, "choice": choice, "hash": h, "float": u},
+                   base_stage(server_seed, client_seed, nonce))
 
 
-def _slot_reel(server_seed, client_seed, nonce, i, nonce_mode):
-    h = draw_hash(server_seed, F.concat(client_seed, F.lit(f":{i}")), nonce_text(nonce, i, nonce_mode))
-    k = F.floor(unit_value(h) * F.lit(100.0))
+def _reel_index(hash_col: Column) -> Column:
+    k = F.floor(unit_value(hash_col) * F.lit(100.0))
     index = sum((k >= F.lit(c)).cast("int") for c in SLOT_CUTOFFS[:-1])
-    return F.when(k < F.lit(SLOT_CUTOFFS[-1]), index), h, unit_value(h)
+    return F.when(k < F.lit(SLOT_CUTOFFS[-1]), index)
 
 
 def slots(server_seed: Column, client_seed: Column, nonce: Column, nonce_mode: str = "add") -> Outcome:
@@ -91,23 +112,26 @@ def slots(server_seed: Column, client_seed: Column, nonce: Column, nonce_mode: s
     A draw of exactly 1 yields no symbol for that reel, so the round loses.
     The recorded hash and float are those of the third reel.
     """
-    reels = [_slot_reel(server_seed, client_seed, nonce, i, nonce_mode) for i in range(3)]
-    j0, j1, j2 = (r[0] for r in reels)
+    names = [f"__slots_reel{i}" for i in range(3)]
+    stage = {name: draw_hash(server_seed, F.concat(client_seed, F.lit(f":{i}")), nonce_text(nonce, i, nonce_mode))
+             for i, name in enumerate(names)}
+    j0, j1, j2 = (_reel_index(F.col(n)) for n in names)
     symbols = F.array(*[F.lit(s) for s in SLOT_SYMBOLS])
     shown = F.filter(F.array(*[F.get(symbols, j) for j in (j0, j1, j2)]), lambda s: s.isNotNull())
     is_win = F.coalesce((j0 == j1) & (j1 == j2), F.lit(False))
     multiplier = F.when(is_win, F.get(_double_array(SLOT_PAYS), j0) * F.lit(0.95)).otherwise(F.lit(0.0))
-    return Outcome(is_win, multiplier, {"reels": shown, "hash": reels[2][1], "float": reels[2][2]})
+    last = F.col(names[2])
+    return Outcome(is_win, multiplier, {"reels": shown, "hash": last, "float": unit_value(last)}, stage)
 
 
 def crash(server_seed: Column, client_seed: Column, nonce: Column) -> Outcome:
     """Crash point from one draw, capped at 1000; a round never wins by itself."""
-    h = draw_hash(server_seed, client_seed, nonce.cast("string"))
-    u = unit_value(h)
+    h, u = _base()
     point = (F.when(u < F.lit(0.01), F.lit(1.0))
              .when(u >= F.lit(1.0), F.lit(1000.0))
              .otherwise(F.least(F.floor(F.lit(100.0) / (F.lit(1.0) - u)) / F.lit(100.0), F.lit(1000.0))))
-    return Outcome(F.when(u.isNotNull(), F.lit(False)), point, {"crashPoint": point, "hash": h, "float": u})
+    return Outcome(F.when(u.isNotNull(), F.lit(False)), point, {"crashPoint": point, "hash": h, "float": u},
+                   base_stage(server_seed, client_seed, nonce))
 
 
 def plinko_table(risk: Column) -> Column:
@@ -121,20 +145,20 @@ def plinko_table(risk: Column) -> Column:
 def plinko(server_seed: Column, client_seed: Column, nonce: Column, rows: Column,
            risk: Column, nonce_mode: str = "add") -> Outcome:
     """One draw per row; each draw of at least one half moves the ball right."""
-    h = draw_hash(server_seed, client_seed, nonce.cast("string"))
-    u = unit_value(h)
-    table = plinko_table(risk)
+    h, u = _base()
     rights = F.when(rows > 0, F.size(F.filter(
         F.sequence(F.lit(0), rows - 1),
         lambda i: unit_draw(server_seed, F.concat(client_seed, F.lit(":"), i.cast("string")),
                             nonce_text(nonce, i, nonce_mode)) >= F.lit(0.5),
     ))).otherwise(F.lit(0))
+    stage = {**base_stage(server_seed, client_seed, nonce), "__plinko_rights": rights}
+    table = plinko_table(risk)
     max_pos = F.size(table) - 1
-    position = F.least(rights, max_pos)
+    position = F.least(F.col("__plinko_rights"), max_pos)
     multiplier = F.get(table, position) * F.lit(0.96)
     is_win = F.coalesce(multiplier > F.lit(1.0), F.lit(False))
     return Outcome(is_win, multiplier, {
-        "position": position, "maxPos": max_pos, "risk": risk, "rows": rows, "hash": h, "float": u})
+        "position": position, "maxPos": max_pos, "risk": risk, "rows": rows, "hash": h, "float": u}, stage)
 
 
 def mine_tiles(server_seed: Column, client_seed: Column, nonce: Column, tiles: Column,
@@ -154,10 +178,11 @@ def mine_tiles(server_seed: Column, client_seed: Column, nonce: Column, tiles: C
 def mines(server_seed: Column, client_seed: Column, nonce: Column, grid_size: Column,
           mine_count: Column, picks: Column, nonce_mode: str = "add") -> Outcome:
     """Any pick on a mine loses; off-grid and repeated picks count as safe."""
-    h = draw_hash(server_seed, client_seed, nonce.cast("string"))
-    u = unit_value(h)
+    h, u = _base()
     tiles = grid_size * grid_size
-    mined = mine_tiles(server_seed, client_seed, nonce, tiles, mine_count, nonce_mode)
+    stage = {**base_stage(server_seed, client_seed, nonce),
+             "__mines_tiles": mine_tiles(server_seed, client_seed, nonce, tiles, mine_count, nonce_mode)}
+    mined = F.col("__mines_tiles")
     picked = F.coalesce(picks, F.array().cast("array<int>"))
 
     def on_mine(p):
@@ -170,4 +195,17 @@ def mines(server_seed: Column, client_seed: Column, nonce: Column, grid_size: Co
     is_win = F.when(u.isNotNull(), ~hit)
     return Outcome(is_win, multiplier, {
         "picks": picks, "safePicks": safe, "hitMine": hit, "mineCount": mine_count,
-        "gridSize": grid_size, "hash": h, "float": u})
+        "gridSize": grid_size, "hash": h, "float": u}, stage)
+
+
+def gated_stage(outcomes: dict, game_id: Column) -> dict:
+    """The stage columns of several games, each computed only on its own rows
+    (the shared base hash on every row)."""
+    merged = {}
+    for game, outcome in outcomes.items():
+        for name, col in outcome.stage.items():
+            if name == BASE_HASH:
+                merged[name] = col
+            elif name not in merged:
+                merged[name] = F.when(game_id == F.lit(game), col)
+    return merged

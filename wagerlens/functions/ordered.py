@@ -35,7 +35,10 @@ def ordered_scan(df: DataFrame, key: str, order: str, sums: dict | None = None,
     """
     sums = sums or {}
     lasts = lasts or {}
-    b = df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(bucket_width)))
+    # One shuffle of the rows: the summary, the join and the in-bucket window
+    # all read this partitioning, so upstream work is not repeated per branch.
+    b = (df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(bucket_width)))
+         .repartition(key, _BUCKET))
     for i, (_, col) in enumerate(sums.items()):
         b = b.withColumn(f"__v{i}", F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(0)))
     for j, (_, col) in enumerate(lasts.items()):

@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are shipped to every task.
-BROADCAST_ROW_LIMIT = 100_000
+# Dimension tables whose estimated size is at most this are shipped to every task.
+BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most
-    ``max_rows`` rows; otherwise leave the join strategy to the planner (and to
-    adaptive execution, which re-checks sizes at run time)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and the plan;
+    no job runs).  It never underestimates a plain scan, filter or projection."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is within
+    ``max_bytes``; otherwise leave the join to the planner and to adaptive
+    execution, which re-checks actual sizes at run time and can still switch
+    to a broadcast or split skewed partitions."""
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlens.functions.documents import BET_BODY_RAW_SCHEMA, BET_BODY_SCHEMA, is_json_object
+from wagerlens.functions.documents import BET_BODY_OPTIONS, BET_BODY_SCHEMA, GAME_DATA_SCHEMA
 from wagerlens.functions.sizing import broadcast_if_small
 
 PARSED_COLUMNS = ["seq", "ts", "user_id", "game_id", "bet_amount", "client_seed", "target",
@@ -25,12 +25,15 @@ def _falsy(raw: Column) -> Column:
 
 def parse_bet_requests(requests: DataFrame) -> DataFrame:
     """Typed requests with the service's defaults; status malformed,
-    missing_params or ok.  Values are kept exactly as sent."""
-    body = F.col("body")
-    well_formed = is_json_object(body)
-    doc = F.from_json(body, BET_BODY_SCHEMA)
-    raw = F.from_json(body, BET_BODY_RAW_SCHEMA)
-    data = doc.getField("game_data")
+    missing_params or ok.  Values are kept exactly as sent.
+
+    Each body is parsed once: top-level fields as raw text (tested for
+    falsiness, then typed), the game inputs from the raw ``game_data`` object.
+    """
+    doc = F.from_json(F.col("body"), BET_BODY_SCHEMA, BET_BODY_OPTIONS)
+    well_formed = doc.isNotNull() & doc.getField("_malformed").isNull()
+    data = F.from_json(doc.getField("game_data"), GAME_DATA_SCHEMA)
+    game_id, amount, seed = (doc.getField(c) for c in ("game_id", "bet_amount", "client_seed"))
 
     def parsed(c: Column) -> Column:
         return F.when(well_formed, c)
@@ -38,14 +41,13 @@ def parse_bet_requests(requests: DataFrame) -> DataFrame:
     risk = data.getField("risk")
     mines = data.getField("mines")
     status = (F.when(~well_formed, F.lit("malformed"))
-              .when(_falsy(raw.getField("game_id")) | _falsy(raw.getField("bet_amount"))
-                    | _falsy(raw.getField("client_seed")), F.lit("missing_params"))
+              .when(_falsy(game_id) | _falsy(amount) | _falsy(seed), F.lit("missing_params"))
               .otherwise(F.lit("ok")))
     return requests.select(
         "seq", "ts", "user_id",
-        parsed(doc.getField("game_id")).alias("game_id"),
-        parsed(doc.getField("bet_amount")).alias("bet_amount"),
-        parsed(doc.getField("client_seed")).alias("client_seed"),
+        parsed(game_id).alias("game_id"),
+        parsed(amount.try_cast("bigint")).alias("bet_amount"),
+        parsed(seed).alias("client_seed"),
         parsed(data.getField("target")).alias("target"),
         parsed(data.getField("condition")).alias("condition"),
         parsed(data.getField("choice")).alias("choice"),

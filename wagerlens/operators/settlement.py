@@ -23,15 +23,24 @@ def _outcome_struct(outcome: games.Outcome) -> F.Column:
 
 
 def game_outcome(game_id, server_seed, client_seed, nonce, target, condition, choice, risk,
-                 mines, clicks, plinko_rows, grid_size, nonce_mode: str = "add") -> F.Column:
-    """One CASE over the game id; each game's draws run only in its own branch."""
+                 mines, clicks, plinko_rows, grid_size, nonce_mode: str = "add") -> tuple[dict, F.Column]:
+    """The stage columns to add first and one CASE over the game id returning
+    ``struct(is_win, multiplier, result)``; each game's draws run only on its
+    own rows."""
     ss, cs, n = server_seed, client_seed, nonce
-    return (F.when(game_id == "dice", _outcome_struct(games.dice(ss, cs, n, target, condition)))
-            .when(game_id == "coinflip", _outcome_struct(games.coinflip(ss, cs, n, choice)))
-            .when(game_id == "slots", _outcome_struct(games.slots(ss, cs, n, nonce_mode)))
-            .when(game_id == "crash", _outcome_struct(games.crash(ss, cs, n)))
-            .when(game_id == "plinko", _outcome_struct(games.plinko(ss, cs, n, plinko_rows, risk, nonce_mode)))
-            .when(game_id == "mines", _outcome_struct(games.mines(ss, cs, n, grid_size, mines, clicks, nonce_mode))))
+    outcomes = {
+        "dice": games.dice(ss, cs, n, target, condition),
+        "coinflip": games.coinflip(ss, cs, n, choice),
+        "slots": games.slots(ss, cs, n, nonce_mode),
+        "crash": games.crash(ss, cs, n),
+        "plinko": games.plinko(ss, cs, n, plinko_rows, risk, nonce_mode),
+        "mines": games.mines(ss, cs, n, grid_size, mines, clicks, nonce_mode),
+    }
+    case = None
+    for game, outcome in outcomes.items():
+        branch = _outcome_struct(outcome)
+        case = F.when(game_id == game, branch) if case is None else case.when(game_id == game, branch)
+    return games.gated_stage(outcomes, game_id), case
 
 
 def settle_rounds(bets: DataFrame, catalog: DataFrame, nonce_mode: str = "add") -> DataFrame:
@@ -46,7 +55,7 @@ def settle_rounds(bets: DataFrame, catalog: DataFrame, nonce_mode: str = "add")
     rows = config_int(F.col("__config"), "rows")
     grid = config_int(F.col("__config"), "grid_size")
     x = bets.join(config, F.col("game_id") == F.col("__cfg_id"), "left")
-    outcome = game_outcome(
+    stage, outcome = game_outcome(
         F.col("game_id"), F.col("server_seed"), F.col("client_seed"), F.col("nonce"),
         F.col("target"), F.col("condition"), F.col("choice"), F.col("risk"), F.col("mines"),
         F.col("clicks"),
@@ -55,7 +64,7 @@ def settle_rounds(bets: DataFrame, catalog: DataFrame, nonce_mode: str = "add")
         nonce_mode)
     error = (~F.coalesce(F.col("game_id").isin(*games.GAMES), F.lit(False))
              | ((F.col("game_id") == "plinko") & games.plinko_table(F.col("risk")).isNull()))
-    settled = x.withColumn("__o", F.when(~error, outcome)).withColumn(
+    settled = x.withColumns(stage).withColumn("__o", F.when(~error, outcome)).withColumn(
         "status", F.when(error, F.lit("error")).otherwise(F.lit("settled")))
     is_win = F.col("__o.is_win")
     multiplier = F.col("__o.multiplier")
@@ -64,11 +73,12 @@ def settle_rounds(bets: DataFrame, catalog: DataFrame, nonce_mode: str = "add")
         is_win.alias("is_win"), multiplier.alias("multiplier"),
         F.when(~error, games.floored_payout(F.col("bet_amount"), is_win, multiplier)).alias("payout"),
         F.col("__o.result").alias("result"),
-        "ts")
+        *[c for c in bets.columns if c not in SETTLED_COLUMNS])
 
 
 def settle_bet_log(requests: DataFrame, players: DataFrame, catalog: DataFrame,
-                   seed_events: DataFrame, rounds: DataFrame, nonce_mode: str = "add") -> DataFrame:
+                   seed_events: DataFrame, rounds: DataFrame, nonce_mode: str = "add",
+                   levels: int | None = None) -> DataFrame:
     """Raw requests to settled rounds, as the live service would, without the funds check.
 
     Stages: parse, admit (no funds check), resolve the seed and number the
@@ -81,13 +91,13 @@ def settle_bet_log(requests: DataFrame, players: DataFrame, catalog: DataFrame,
     ledger writers.
     """
     admitted = admit_bets(parse_bet_requests(requests), players, catalog, check_funds=False)
-    seeded = seed_and_nonce(admitted.filter(F.col("status") == "ok"), seed_events, rounds)
-    playable = F.col("seed_status").isin("own", "shared")
+    seeded = seed_and_nonce(admitted, seed_events, rounds, levels, active=F.col("status") == "ok")
+    playable = F.coalesce(F.col("seed_status").isin("own", "shared"), F.lit(False))
     settled = settle_rounds(seeded.filter(playable), catalog, nonce_mode)
-    no_seed = seeded.filter(~playable).select("seq", "ts", "user_id", "game_id", "bet_amount",
-                                              F.lit("no_seed").alias("status"))
-    rejected = admitted.filter(F.col("status") != "ok").select("seq", "ts", "user_id", "game_id", "bet_amount",
-                                                               "status")
+    no_seed = (seeded.filter((F.col("status") == "ok") & ~playable)
+               .select("seq", "ts", "user_id", "game_id", "bet_amount", F.lit("no_seed").alias("status")))
+    rejected = seeded.filter(F.col("status") != "ok").select("seq", "ts", "user_id", "game_id", "bet_amount",
+                                                             "status")
     ok = F.col("status") == "settled"
     outcome = settled.select(
         "seq", "ts", "user_id", "game_id", "bet_amount", "status",

@@ -37,14 +37,10 @@ _BEFORE_FUNDS = ("malformed", "missing_params", "user_not_found", "banned")
 
 
 def wallet_events(requests: DataFrame, claims: DataFrame, players: DataFrame, catalog: DataFrame,
-                  seed_events: DataFrame) -> DataFrame:
+                  seed_events: DataFrame, levels: int | None = None) -> DataFrame:
     """Bets and claims with every balance-independent verdict precomputed."""
     admitted = admit_bets(parse_bet_requests(requests), players, catalog, check_funds=False)
-    seeded = (seed_and_nonce(admitted.filter(F.col("status") == "ok"), seed_events)
-              .drop("seed_hash")
-              .unionByName(admitted.filter(F.col("status") != "ok")
-                           .withColumn("server_seed", F.lit(None).cast("string"))
-                           .withColumn("seed_status", F.lit(None).cast("string"))))
+    seeded = seed_and_nonce(admitted, seed_events, levels=levels, active=F.col("status") == "ok").drop("seed_hash")
     config = broadcast_if_small(catalog.select(F.col("id").alias("__cfg_id"), F.col("config").alias("__config")))
     rows = config_int(F.col("__config"), "rows")
     grid = config_int(F.col("__config"), "grid_size")
@@ -172,7 +168,7 @@ def fold_wallets(events: DataFrame, nonce_mode: str = "add", opening: int = OPEN
 
 
 def replay_wallets(requests: DataFrame, claims: DataFrame, players: DataFrame, catalog: DataFrame,
-                   seed_events: DataFrame, nonce_mode: str = "add") -> DataFrame:
+                   seed_events: DataFrame, nonce_mode: str = "add", levels: int | None = None) -> DataFrame:
     """Status, nonce, payout and balance after each bet and bonus claim."""
-    return fold_wallets(wallet_events(requests, claims, players, catalog, seed_events), nonce_mode)
+    return fold_wallets(wallet_events(requests, claims, players, catalog, seed_events, levels), nonce_mode)
 

@@ -118,9 +118,15 @@ def admit_bets(spark, folder):
     return _admitted(spark, folder).select(*requests.ADMITTED_COLUMNS)
 
 
+def _levels(spark, folder):
+    return seeds.axis_levels(_t(spark, folder, "bet_requests"), _t(spark, folder, "seed_events"),
+                             _t(spark, folder, "bonus_claims"))
+
+
 def resolve_seeds(spark, folder):
     ok = _admitted(spark, folder, check_funds=False).filter(F.col("status") == "ok")
-    return seeds.resolve_seeds(ok.select("seq", "user_id"), _t(spark, folder, "seed_events"))
+    return seeds.resolve_seeds(ok.select("seq", "user_id"), _t(spark, folder, "seed_events"),
+                               _levels(spark, folder))
 
 
 def seed_registry(spark, folder):
@@ -139,7 +145,7 @@ def next_nonces(spark, folder):
 def _bet_log(spark, folder):
     return settlement.settle_bet_log(
         _t(spark, folder, "bet_requests"), _t(spark, folder, "players"), _t(spark, folder, "game_catalog"),
-        _t(spark, folder, "seed_events"), _t(spark, folder, "game_rounds"))
+        _t(spark, folder, "seed_events"), _t(spark, folder, "game_rounds"), levels=_levels(spark, folder))
 
 
 def settle_bet_log(spark, folder):
@@ -153,7 +159,8 @@ def house_daily_take(spark, folder):
 
 def settle_rounds(spark, folder):
     ok = _admitted(spark, folder, check_funds=False).filter(F.col("status") == "ok")
-    seeded = seeds.seed_and_nonce(ok, _t(spark, folder, "seed_events"), _t(spark, folder, "game_rounds"))
+    seeded = seeds.seed_and_nonce(ok, _t(spark, folder, "seed_events"), _t(spark, folder, "game_rounds"),
+                                  _levels(spark, folder))
     playable = seeded.filter(F.col("seed_status").isin("own", "shared"))
     return settlement.settle_rounds(playable, _t(spark, folder, "game_catalog")).select(*settlement.SETTLED_COLUMNS)
 
@@ -268,7 +275,7 @@ def replay_wallets(spark, folder):
     from wagerlens.operators import wallets
     return wallets.replay_wallets(_t(spark, folder, "bet_requests"), _t(spark, folder, "bonus_claims"),
                                   _t(spark, folder, "players"), _t(spark, folder, "game_catalog"),
-                                  _t(spark, folder, "seed_events"))
+                                  _t(spark, folder, "seed_events"), levels=_levels(spark, folder))
 
 
 # Loading exports --------------------------------------------------------------
