@@ -25,16 +25,28 @@ def read_store(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.parquet(path)
 
 
-def append_by_id(spark: SparkSession, path: str, batch: DataFrame, key: str = "id",
-                 date_from: str = "created_at") -> int:
-    """Append the batch rows whose ``key`` is not stored yet, partitioned by the
-    UTC date of ``date_from``.  Repeated rows within the batch are exact copies
-    and count once, so replaying a batch adds nothing.  Returns rows added."""
-    rows = batch.dropDuplicates([key]).withColumn("date", F.to_date(F.col(date_from)))
+def append_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
+                  date_from: str = "created_at") -> int:
+    """Append the batch rows whose ``keys`` are not stored yet (null-safe key
+    equality), partitioned by the UTC date of ``date_from``.  Repeated rows
+    within the batch are exact copies and count once, so replaying a batch adds
+    nothing.
+
+    A stored copy of a row has the same date, so only the store partitions of
+    the batch's days are read for the duplicate check (the day list is bounded
+    by the calendar).  Returns the number of rows added.
+    """
+    rows = batch.dropDuplicates(keys).withColumn("date", F.to_date(F.col(date_from)))
     stored = read_store(spark, path)
     if stored is not None:
-        rows = rows.join(stored.select(key), key, "left_anti")
-    rows = rows.cache()
+        days = [r[0] for r in rows.select("date").distinct().collect()]
+        known = (stored.filter(F.col("date").isin(days) if days else F.lit(False))
+                 .select(*[F.col(k).alias(f"__known_{k}") for k in keys], F.col("date").alias("__known_date")))
+        same = F.col("date") == F.col("__known_date")
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"__known_{k}"))
+        rows = rows.join(known, same, "left_anti")
+    rows = rows.persist()
     added = rows.count()
     if added:
         rows.write.mode("append").partitionBy("date").parquet(path)
@@ -42,6 +54,12 @@ def append_by_id(spark: SparkSession, path: str, batch: DataFrame, key: str = "i
     return added
 
 
+def append_by_id(spark: SparkSession, path: str, batch: DataFrame, key: str = "id",
+                 date_from: str = "created_at") -> int:
+    """:func:`append_by_key` with a single key column."""
+    return append_by_key(spark, path, batch, [key], date_from)
+
+
 def append_rounds(spark: SparkSession, store_path: str, batch: DataFrame) -> int:
     """Append settled rounds to the round store (one row per id)."""
     return append_by_id(spark, store_path, batch.select(*ROUND_STORE_COLUMNS[:-1]))
