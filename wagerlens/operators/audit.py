@@ -15,10 +15,11 @@ OPENING_BALANCE = 10000
 
 
 def _commitments(seed_commits: DataFrame) -> DataFrame:
-    """One commitment per seed hash (the earliest registration if repeated)."""
-    return (seed_commits.groupBy("seed_hash")
-            .agg(F.min_by(F.struct("created_at", "revealed_at"), F.col("created_at")).alias("__c"))
-            .select("seed_hash", F.col("__c.created_at").alias("committed_at"),
+    """One commitment per seed hash: the earliest registration if repeated
+    (registrations without a time last), flagged ``registered``."""
+    first = F.min(F.struct(F.col("created_at").isNull().alias("undated"), "created_at", "revealed_at"))
+    return (seed_commits.groupBy("seed_hash").agg(first.alias("__c"))
+            .select("seed_hash", F.lit(True).alias("registered"), F.col("__c.created_at").alias("committed_at"),
                     F.col("__c.revealed_at").alias("revealed_at")))
 
 
@@ -34,7 +35,7 @@ def audit_commitments(rounds: DataFrame, seed_commits: DataFrame) -> DataFrame:
     with_hash = r.withColumn("seed_hash", F.sha2(F.col("server_seed"), 256))
     x = (with_hash.join(_commitments(seed_commits), "seed_hash", "left")
          .join(_seed_players(r), "server_seed", "left"))
-    registered = F.col("committed_at").isNotNull()
+    registered = F.coalesce(F.col("registered"), F.lit(False))
     before = F.when(registered, F.coalesce(F.col("committed_at") <= F.col("created_at"), F.lit(False)))
     unrevealed = F.when(registered, F.col("revealed_at").isNull()
                         | F.coalesce(F.col("revealed_at") > F.col("created_at"), F.lit(False)))
@@ -55,7 +56,7 @@ def seed_usage(rounds: DataFrame, seed_commits: DataFrame) -> DataFrame:
     return x.groupBy("server_seed", "seed_hash").agg(
         F.count_distinct("user_id").alias("players"), F.count(F.lit(1)).alias("rounds"),
         F.min("created_at").alias("first_used"), F.max("created_at").alias("last_used"),
-        F.max(F.col("committed_at").isNotNull()).alias("registered"),
+        F.coalesce(F.max("registered"), F.lit(False)).alias("registered"),
         F.max("revealed_at").alias("revealed_at"),
         F.count_if(F.col("created_at") > F.col("revealed_at")).alias("after_reveal"))
 
@@ -156,7 +157,9 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
 # Reference SQL (DuckDB) for the audits above.
 _COMMITS = """commits AS (
-  SELECT seed_hash, arg_min(created_at, created_at) AS committed_at, arg_min(revealed_at, created_at) AS revealed_at
+  SELECT seed_hash, true AS registered,
+         (list(created_at ORDER BY created_at NULLS LAST))[1] AS committed_at,
+         (list(revealed_at ORDER BY created_at NULLS LAST))[1] AS revealed_at
   FROM seed_commits GROUP BY seed_hash)"""
 
 AUDIT_COMMITMENTS_SQL = f"""
@@ -164,13 +167,13 @@ WITH r AS (SELECT DISTINCT id, user_id, server_seed, created_at FROM game_rounds
 {_COMMITS},
 sharing AS (SELECT server_seed, count(DISTINCT user_id) AS players FROM r
             WHERE server_seed IS NOT NULL AND user_id IS NOT NULL GROUP BY server_seed)
-SELECT r.id, r.user_id, c.committed_at IS NOT NULL AS registered,
-       CASE WHEN c.committed_at IS NULL THEN NULL ELSE coalesce(c.committed_at <= r.created_at, false) END
+SELECT r.id, r.user_id, coalesce(c.registered, false) AS registered,
+       CASE WHEN c.registered IS NULL THEN NULL ELSE coalesce(c.committed_at <= r.created_at, false) END
          AS committed_before,
-       CASE WHEN c.committed_at IS NULL THEN NULL
+       CASE WHEN c.registered IS NULL THEN NULL
             ELSE c.revealed_at IS NULL OR coalesce(c.revealed_at > r.created_at, false) END AS unrevealed_at_bet,
        coalesce(s.players > 1, false) AS shared,
-       c.committed_at IS NOT NULL AND coalesce(c.committed_at <= r.created_at, false)
+       coalesce(c.registered, false) AND coalesce(c.committed_at <= r.created_at, false)
          AND (c.revealed_at IS NULL OR coalesce(c.revealed_at > r.created_at, false))
          AND NOT coalesce(s.players > 1, false) AS ok
 FROM r LEFT JOIN commits c ON c.seed_hash = sha256(r.server_seed)
@@ -182,7 +185,7 @@ WITH r AS (SELECT DISTINCT id, user_id, server_seed, created_at FROM game_rounds
 {_COMMITS}
 SELECT r.server_seed, sha256(r.server_seed) AS seed_hash, count(DISTINCT r.user_id) AS players,
        count(*) AS rounds, min(r.created_at) AS first_used, max(r.created_at) AS last_used,
-       bool_or(c.committed_at IS NOT NULL) AS registered, max(c.revealed_at) AS revealed_at,
+       coalesce(bool_or(c.registered), false) AS registered, max(c.revealed_at) AS revealed_at,
        count(*) FILTER (WHERE r.created_at > c.revealed_at) AS after_reveal
 FROM r LEFT JOIN commits c ON c.seed_hash = sha256(r.server_seed)
 GROUP BY r.server_seed

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlens.operators import (audit, catalog, ledger, logins, parsing, players, replay, reports,
+from wagerlens.operators import (audit, catalog, insights, ledger, logins, parsing, players, replay, reports,
                                  requests, seeds, settlement)
 from wagerlens.session import ensure_utc
 from wagerlens.sources.tables import read_table
@@ -295,3 +295,17 @@ def load_tables(spark, folder, fmt: str = "parquet", dialect: str = "postgres"):
         parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns")))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# Further reports ----------------------------------------------------------------
+
+def cashout_rtp(spark, folder):
+    return insights.cashout_rtp(_t(spark, folder, "game_rounds"), _t(spark, folder, "cashouts"))
+
+
+def plinko_landing(spark, folder):
+    return insights.plinko_landing(_t(spark, folder, "game_rounds"))
+
+
+def seed_reuse_report(spark, folder):
+    return insights.seed_reuse_report(_t(spark, folder, "game_rounds"), _t(spark, folder, "seed_commits"))
