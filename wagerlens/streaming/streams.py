@@ -57,26 +57,33 @@ def daily_stats_stream(rounds: DataFrame, out: str, checkpoint: str, once: bool
 
     Each micro-batch drops ids already stored (repeats count once across
     batches and restarts), appends the new rounds to an id store partitioned by
-    day, and rewrites only the day rows it touched, recomputed from the store.
-    Rows behind the one-day watermark are not lost: their day is recomputed
-    from the store the same way, which is the batch repair of late days.
+    day and batch, and rewrites only the day rows it touched, recomputed from
+    those days of the store.  A stored copy of a round has the same day, so
+    both the duplicate check and the recompute read only the touched days
+    (bounded by the calendar), never the whole store.  Rows behind the one-day
+    watermark are not lost: their day is recomputed the same way, which is the
+    batch repair of late days.  A replayed micro-batch rewrites its own
+    ``(date, batch)`` partitions, so it adds nothing.
     """
     spark = rounds.sparkSession
     store_path = f"{out}/rounds"
     days_path = f"{out}/days"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("id", "created_at", "is_win", "bet_amount", "payout").dropDuplicates(["id"])
+        fresh = (batch.select("id", "created_at", "is_win", "bet_amount", "payout").dropDuplicates(["id"])
+                 .withColumn("date", F.to_date("created_at")).persist())
+        touched = [r[0] for r in fresh.select("date").distinct().collect()]
         stored = read_store(spark, store_path)
-        if stored is not None:
-            stored = stored.filter(F.col("batch") != F.lit(batch_id))
-            fresh = fresh.join(stored.select("id"), "id", "left_anti")
-        fresh = fresh.withColumn("date", F.to_date("created_at")).withColumn("batch", F.lit(batch_id))
-        fresh.write.mode("overwrite").partitionBy("batch").parquet(store_path)
-        everything = spark.read.parquet(store_path)
-        touched = everything.filter(F.col("batch") == batch_id).select("date").distinct()
-        recomputed = reports.day_totals(everything.join(F.broadcast(touched), "date", "left_semi"), "date")
-        recomputed.select(*reports.DAILY_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(days_path)
+        if stored is not None and touched:
+            earlier = stored.filter(F.col("date").isin(touched) & (F.col("batch") != F.lit(batch_id)))
+            fresh = fresh.join(earlier.select("id", "date"), ["id", "date"], "left_anti")
+        (fresh.withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(store_path))
+        if touched:
+            days = spark.read.parquet(store_path).filter(F.col("date").isin(touched))
+            (reports.day_totals(days, "date").select(*reports.DAILY_COLUMNS)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(days_path))
+        fresh.unpersist()
 
     stream = rounds.withWatermark("created_at", DAY_WATERMARK)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -110,15 +117,17 @@ def daily_bonus_stream(claims: DataFrame, players: DataFrame, out: str, checkpoi
               .dropDuplicatesWithinWatermark(["user_id", "day"]))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("user_id", "day", "ts").dropDuplicates(["user_id", "day"])
+        rows = batch.select("user_id", "day", "ts").dropDuplicates(["user_id", "day"]).persist()
+        days = [r[0] for r in rows.select("day").distinct().collect()]
         earlier = read_store(spark, f"{out}/grants")
-        if earlier is not None:
-            earlier = earlier.filter(F.col("batch") != F.lit(batch_id))
+        if earlier is not None and days:
+            earlier = earlier.filter(F.col("day").isin(days) & (F.col("batch") != F.lit(batch_id)))
             rows = rows.join(earlier.select("user_id", "day"), ["user_id", "day"], "left_anti")
         (rows.select("user_id", "day", F.lit(wallets.DAILY_BONUS).cast("bigint").alias("amount"),
                      F.lit("bonus").alias("type"), F.col("ts").alias("created_at"),
                      F.lit("Daily login bonus").alias("description"), F.lit(batch_id).alias("batch"))
-         .write.mode("overwrite").partitionBy("batch").parquet(f"{out}/grants"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(f"{out}/grants"))
+        rows.unpersist()
 
     writer = grants.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
