@@ -37,7 +37,7 @@ def test_seed_reuse_matches_direct_count(spark, odd):
             users_per_seed[r.server_seed].add(r.user_id)
     expect = defaultdict(lambda: [0, 0, 0, 0, 0])
     for r in distinct.values():
-        if r.user_id is None:
+        if r.user_id is None or r.created_at is None:
             continue
         c = commits.get(hashlib.sha256(r.server_seed.encode()).hexdigest()) if r.server_seed else None
         shared = len(users_per_seed.get(r.server_seed, ())) > 1
@@ -66,3 +66,14 @@ def test_cashout_rtp_totals(spark, medium):
             pays += math.floor(r.bet_amount * (c[1] if c[1] <= point else 0.0))
     total = got.agg(F.sum("paid"), F.sum("crash_rounds")).first()
     assert (total[0], total[1]) == (pays, len(crash))
+
+
+def test_approximate_active_users_within_bounds(spark, medium):
+    from wagerlens.operators import reports
+    rounds = read_table(spark, medium, "game_rounds")
+    exact = {r.date: r.active_users for r in reports.daily_users(read_table(spark, medium, "players"), rounds)
+             .filter(F.col("active_users") > 0).collect()}
+    approx = {r.date: r.active_users for r in reports.approx_daily_active_users(rounds).collect()}
+    assert set(approx) == set(exact)
+    for day, n in exact.items():
+        assert approx[day] == n if n < 100 else abs(approx[day] - n) <= 0.05 * n

@@ -72,3 +72,11 @@ def test_round_audit_writes_mismatches(spark, small, tmp_path):
     bad = spark.read.parquet(str(tmp_path / "mismatched_rounds"))
     assert bad.count() == audit.filter(~F.col("matches")).count()
     assert bad.filter(F.col("mismatch_reason").isNull()).count() == 0
+
+
+def test_round_store_handles_rounds_without_a_time(spark, odd, tmp_path):
+    rounds = read_table(spark, odd, "game_rounds")
+    path = str(tmp_path / "store")
+    store.append_rounds(spark, path, rounds)
+    assert store.append_rounds(spark, path, rounds) == 0
+    assert spark.read.parquet(path).count() == rounds.select("id").distinct().count()

@@ -15,7 +15,8 @@ from wagerlens.sources.tables import distinct_rounds
 def cashout_rtp(rounds: DataFrame, cashouts: DataFrame) -> DataFrame:
     """Per UTC day of crash rounds: how many rounds had a cash-out target, how
     many reached it, and the return once those cash-outs are paid."""
-    crash = (distinct_rounds(rounds.select("id", "game_id", "created_at")).filter(F.col("game_id") == "crash")
+    crash = (distinct_rounds(rounds.select("id", "game_id", "created_at"))
+             .filter((F.col("game_id") == "crash") & F.col("created_at").isNotNull())
              .select(F.col("id").alias("round_id"), F.to_date("created_at").alias("date")))
     settled = settle_cashouts(cashouts, rounds).join(crash, "round_id")
     bets = (distinct_rounds(rounds.select("id", "bet_amount")).select(F.col("id").alias("round_id"), "bet_amount"))
@@ -65,7 +66,7 @@ def seed_reuse_report(rounds: DataFrame, seed_commits: DataFrame) -> DataFrame:
     player, after its reveal, or never registered, and the stake on them."""
     audit = audit_commitments(rounds, seed_commits)
     bets = distinct_rounds(rounds.select("id", "bet_amount", "created_at"))
-    x = audit.join(bets, "id").filter(F.col("user_id").isNotNull())
+    x = audit.join(bets, "id").filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
     revealed_first = F.col("registered") & ~F.coalesce(F.col("unrevealed_at_bet"), F.lit(True))
     flagged = F.col("shared") | revealed_first | ~F.col("registered")
     return (x.groupBy("user_id", F.to_date("created_at").alias("date")).agg(

@@ -30,8 +30,9 @@ def day_totals(rounds: DataFrame, *keys) -> DataFrame:
 
 
 def daily_stats(rounds: DataFrame) -> DataFrame:
-    """Per UTC day of ``created_at``: bets, wins, wagered, paid, house profit."""
-    r = _rounds(rounds, "created_at", "is_win", "bet_amount", "payout")
+    """Per UTC day of ``created_at``: bets, wins, wagered, paid, house profit.
+    Rounds without a time have no day and are left out."""
+    r = _rounds(rounds, "created_at", "is_win", "bet_amount", "payout").filter(F.col("created_at").isNotNull())
     return day_totals(r.withColumn("date", F.to_date("created_at")), "date").select(*DAILY_COLUMNS)
 
 
@@ -43,7 +44,8 @@ def daily_from_settled(bet_log: DataFrame) -> DataFrame:
 
 def game_daily_stats(rounds: DataFrame) -> DataFrame:
     """Per UTC day and game: the daily counters and realised return to player."""
-    r = _rounds(rounds, "game_id", "created_at", "is_win", "bet_amount", "payout")
+    r = _rounds(rounds, "game_id", "created_at", "is_win", "bet_amount", "payout").filter(
+        F.col("created_at").isNotNull())
     return (day_totals(r.withColumn("date", F.to_date("created_at")), "date", "game_id")
             .withColumn("realised_rtp", F.try_divide(F.col("total_payout").cast("double"),
                                                      F.col("total_wagered").cast("double")))
@@ -103,7 +105,7 @@ def approx_daily_active_users(rounds: DataFrame, relative_sd: float = 0.01,
     pairs of that day only, so small days are exact and large days cost one
     sketch.  Repeated rounds do not change a distinct count, so no dedupe.
     """
-    bettors = (rounds.filter(F.col("user_id").isNotNull())
+    bettors = (rounds.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
                .select(F.to_date("created_at").alias("date"), "user_id"))
     sketch = bettors.groupBy("date").agg(F.approx_count_distinct("user_id", relative_sd).alias("estimate"))
     small = sketch.filter(F.col("estimate") < exact_below).select("date")
@@ -245,6 +247,7 @@ SELECT {_DAY} AS date, count(*) AS total_bets, count(*) FILTER (WHERE is_win) AS
        CAST(sum(bet_amount) AS BIGINT) AS total_wagered, CAST(sum(payout) AS BIGINT) AS total_payout,
        CAST(sum(bet_amount) - sum(payout) AS BIGINT) AS house_profit, count(*) AS games_played
 FROM (SELECT DISTINCT * FROM game_rounds) r
+WHERE created_at IS NOT NULL
 GROUP BY 1
 """
 
@@ -255,6 +258,7 @@ SELECT {_DAY} AS date, game_id, count(*) AS total_bets, count(*) FILTER (WHERE i
        CASE WHEN sum(bet_amount) = 0 THEN NULL ELSE CAST(sum(payout) AS DOUBLE) / CAST(sum(bet_amount) AS DOUBLE) END
          AS realised_rtp
 FROM (SELECT DISTINCT * FROM game_rounds) r
+WHERE created_at IS NOT NULL
 GROUP BY 1, 2
 """
 
@@ -332,7 +336,7 @@ WHERE position <= 50
 RECENT_DAYS_SQL = f"""
 WITH d AS (
   SELECT {_DAY} AS date, count(*) AS games_played, CAST(sum(bet_amount) - sum(payout) AS BIGINT) AS house_profit
-  FROM (SELECT DISTINCT * FROM game_rounds) r GROUP BY 1),
+  FROM (SELECT DISTINCT * FROM game_rounds) r WHERE created_at IS NOT NULL GROUP BY 1),
 a AS (
   SELECT {_DAY} AS date, count(DISTINCT user_id) AS active_users
   FROM game_rounds WHERE user_id IS NOT NULL GROUP BY 1)

@@ -40,9 +40,13 @@ def append_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     stored = read_store(spark, path)
     if stored is not None:
         days = [r[0] for r in rows.select("date").distinct().collect()]
-        known = (stored.filter(F.col("date").isin(days) if days else F.lit(False))
+        dated = [d for d in days if d is not None]
+        wanted = F.col("date").isin(dated) if dated else F.lit(False)
+        if len(dated) < len(days):
+            wanted = wanted | F.col("date").isNull()
+        known = (stored.filter(wanted)
                  .select(*[F.col(k).alias(f"__known_{k}") for k in keys], F.col("date").alias("__known_date")))
-        same = F.col("date") == F.col("__known_date")
+        same = F.col("date").eqNullSafe(F.col("__known_date"))
         for k in keys:
             same = same & F.col(k).eqNullSafe(F.col(f"__known_{k}"))
         rows = rows.join(known, same, "left_anti")

@@ -70,7 +70,8 @@ def daily_stats_stream(rounds: DataFrame, out: str, checkpoint: str, once: bool
     days_path = f"{out}/days"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        fresh = (batch.select("id", "created_at", "is_win", "bet_amount", "payout").dropDuplicates(["id"])
+        fresh = (batch.filter(F.col("created_at").isNotNull())
+                 .select("id", "created_at", "is_win", "bet_amount", "payout").dropDuplicates(["id"])
                  .withColumn("date", F.to_date("created_at")).persist())
         touched = [r[0] for r in fresh.select("date").distinct().collect()]
         stored = read_store(spark, store_path)
