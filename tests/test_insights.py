@@ -28,7 +28,8 @@ def test_plinko_expectation_sums_to_one(spark, medium):
 def test_seed_reuse_matches_direct_count(spark, odd):
     rounds = read_table(spark, odd, "game_rounds")
     commits = {}
-    for r in sorted(read_table(spark, odd, "seed_commits").collect(), key=lambda c: (c.created_at is None, c.created_at)):
+    registrations = read_table(spark, odd, "seed_commits").collect()
+    for r in sorted(registrations, key=lambda c: (c.created_at is None, c.created_at)):
         commits.setdefault(r.seed_hash, r)
     distinct = {r.id: r for r in rounds.collect()}
     users_per_seed = defaultdict(set)

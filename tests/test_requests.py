@@ -29,7 +29,8 @@ BODIES = [
 
 
 def _parsed(spark):
-    df = spark.createDataFrame([(s, TS, u, b) for s, u, b in BODIES], "seq bigint, ts timestamp, user_id bigint, body string")
+    df = spark.createDataFrame([(s, TS, u, b) for s, u, b in BODIES],
+                               "seq bigint, ts timestamp, user_id bigint, body string")
     return {r.seq: r for r in parse_bet_requests(df).collect()}
 
 

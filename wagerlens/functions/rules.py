@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 
-from wagerlens.functions.games import PLINKO_TABLES, SLOT_CUTOFFS, SLOT_PAYS, SLOT_SYMBOLS
+from wagerlens.functions.games import PLINKO_TABLES, SLOT_CUTOFFS, SLOT_PAYS
 
 UNIT_DENOMINATOR = 4294967295.0
 

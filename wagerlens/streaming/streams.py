@@ -78,12 +78,12 @@ def daily_stats_stream(rounds: DataFrame, out: str, checkpoint: str, once: bool
         if stored is not None and touched:
             earlier = stored.filter(F.col("date").isin(touched) & (F.col("batch") != F.lit(batch_id)))
             fresh = fresh.join(earlier.select("id", "date"), ["id", "date"], "left_anti")
-        (fresh.withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(store_path))
+        (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(store_path))
         if touched:
             days = spark.read.parquet(store_path).filter(F.col("date").isin(touched))
-            (reports.day_totals(days, "date").select(*reports.DAILY_COLUMNS)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(days_path))
+            (reports.day_totals(days, "date").select(*reports.DAILY_COLUMNS).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(days_path))
         fresh.unpersist()
 
     stream = rounds.withWatermark("created_at", DAY_WATERMARK)
@@ -127,7 +127,8 @@ def daily_bonus_stream(claims: DataFrame, players: DataFrame, out: str, checkpoi
         (rows.select("user_id", "day", F.lit(wallets.DAILY_BONUS).cast("bigint").alias("amount"),
                      F.lit("bonus").alias("type"), F.col("ts").alias("created_at"),
                      F.lit("Daily login bonus").alias("description"), F.lit(batch_id).alias("batch"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(f"{out}/grants"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(f"{out}/grants"))
         rows.unpersist()
 
     writer = grants.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
