@@ -19,6 +19,22 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes: start with many
+# shuffle partitions and let adaptive execution coalesce them to ~256 MB,
+# split skewed join partitions, read files in 256 MB splits, and keep
+# broadcasts to what the size estimate proves small.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "wagerlens", conf: dict | None = None) -> SparkSession:
     """A session with the settings every job assumes (UTC clock, AQE on)."""
