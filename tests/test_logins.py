@@ -53,3 +53,19 @@ def test_token_stays_out_of_plans(spark):
     df = spark.createDataFrame([(1, _at(1704153600), VALID)], "seq bigint, ts timestamp, init_data string")
     plan = audit_logins(df, TOKEN)._jdf.queryExecution().toString()
     assert TOKEN not in plan and login_secret(TOKEN).hex() not in plan.lower()
+
+
+def test_sessions_group_repeated_strings(spark):
+    from wagerlens.operators.logins import login_sessions
+    other = [("auth_date", "1704100000"), ("user", '{"id":8}')]
+    other_str = f"auth_date=1704100000&user={quote(other[1][1])}&hash={_sign(other)}"
+    df = spark.createDataFrame([
+        (1, _at(1704070000), VALID), (2, _at(1704080000), VALID), (3, _at(1704160000), VALID),
+        (4, _at(1704100500), other_str), (5, _at(1704100600), VALID.replace("hash=deb3", "hash=0000")),
+    ], "seq bigint, ts timestamp, init_data string")
+    got = {r.user_id: r for r in login_sessions(df, TOKEN).collect()}
+    assert set(got) == {7, 8}
+    assert (got[7].logins, got[7].after_expiry, got[7].first_seen, got[7].last_seen) == \
+        (3, 1, _at(1704070000), _at(1704160000))
+    assert got[7].signed_at == _at(1704067200)
+    assert (got[8].logins, got[8].after_expiry) == (1, 0)

@@ -83,3 +83,27 @@ def audit_logins(logins: DataFrame, token: str) -> DataFrame:
     user_id = F.from_json(F.col("__user"), "id bigint").getField("id")
     return staged.select("seq", status.alias("status"),
                          F.when(status == "ok", user_id).alias("user_id"))
+
+
+def login_sessions(logins: DataFrame, token: str) -> DataFrame:
+    """Sessions rebuilt from repeated signed login strings.
+
+    A mini-app sends the same signed string for the whole session, so the
+    validly signed arrivals of one string for one user form a session: first
+    and last arrival, number of arrivals, the signed time, and how many
+    arrivals came after the signature had expired (more than a day old).
+    """
+    audited = audit_logins(logins, token).select("seq", "status", "user_id")
+    signed = (logins.select("seq", "ts", "init_data").join(audited, "seq")
+              .filter(F.col("status").isin("ok", "expired") & F.col("init_data").isNotNull()))
+    pairs = F.filter(F.split(F.col("init_data"), "&"), lambda p: F.startswith(p, F.lit("auth_date=")))
+    auth = F.coalesce(F.substr(F.get(pairs, 0), F.lit(11)).try_cast("bigint"), F.lit(0))
+    users = (signed.filter(F.col("status") == "ok")
+             .groupBy("init_data").agg(F.max("user_id").alias("__user")))
+    return (signed.join(users, "init_data")
+            .withColumn("__auth", auth)
+            .groupBy(F.col("__user").alias("user_id"), F.sha2(F.col("init_data"), 256).alias("session"))
+            .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+                 F.count(F.lit(1)).alias("logins"),
+                 F.timestamp_seconds(F.max("__auth")).alias("signed_at"),
+                 F.count_if(F.col("status") == "expired").alias("after_expiry")))

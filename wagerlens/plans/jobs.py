@@ -309,3 +309,7 @@ def plinko_landing(spark, folder):
 
 def seed_reuse_report(spark, folder):
     return insights.seed_reuse_report(_t(spark, folder, "game_rounds"), _t(spark, folder, "seed_commits"))
+
+
+def login_sessions(spark, folder, token: str = DEFAULT_LOGIN_TOKEN):
+    return logins.login_sessions(_t(spark, folder, "login_log"), token)
