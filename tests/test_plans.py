@@ -47,3 +47,32 @@ def test_history_page_limits_groups_before_the_shuffle(spark, small):
 
 def test_leaderboard_is_a_single_top_k(spark, small):
     assert "TakeOrderedAndProject" in _plan(jobs.leaderboard(spark, small))
+
+
+# Jobs whose single-partition window runs over a table bounded by the calendar
+# (one row per day) or by a row limit, never over a fact table.
+BOUNDED_WINDOWS = {"daily_users", "recent_days", "leaderboard"}
+
+
+@pytest.mark.parametrize("name", JOB_NAMES)
+def test_no_single_partition_window_over_facts(spark, small, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Window [" in line and "partitionBy" not in line:
+            below = "\n".join(lines[i:i + 4])
+            if "SinglePartition" in below:
+                assert name in BOUNDED_WINDOWS, name
+
+
+def test_command_line_lists_and_runs(spark, small, tmp_path, capsys):
+    from wagerlens.__main__ import main
+    assert main(["--list"]) == 0
+    assert "house_daily_take" in capsys.readouterr().out
+    out = str(tmp_path / "daily")
+    assert main(["daily_stats", small, out]) == 0
+    assert spark.read.parquet(out).count() > 0
