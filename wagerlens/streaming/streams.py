@@ -268,13 +268,17 @@ WALLET_EVENT_DDL = ("seq bigint, user_id bigint, kind string, static_status stri
                     "clicks array<int>, plinko_rows int, grid_size int")
 
 
-def stream_wallets_job(spark: SparkSession, folder: str, nonce_mode: str = "add") -> DataFrame:
-    """Final wallet state per known player after streaming bets and claims."""
+def stream_wallets_job(spark: SparkSession, folder: str, nonce_mode: str = "add",
+                       max_files: int = 64) -> DataFrame:
+    """Final wallet state per known player after streaming bets and claims.
+    ``max_files`` bounds each fold micro-batch, and with it the rows a player
+    can bring to one state update."""
     root = run_folder(spark, "stream-wallets")
     _run(enrich_wallet_stream(read_stream(spark, folder, "bet_requests"), read_stream(spark, folder, "bonus_claims"),
                               read_table(spark, folder, "players"), read_table(spark, folder, "game_catalog"),
                               read_table(spark, folder, "seed_events"), f"{root}/events", f"{root}/cp-enrich"))
-    enriched = spark.readStream.schema(WALLET_EVENT_DDL).parquet(f"{root}/events")
+    enriched = (spark.readStream.schema(WALLET_EVENT_DDL).option("maxFilesPerTrigger", max_files)
+                .parquet(f"{root}/events"))
     _run(wallets_stream(enriched, f"{root}/statuses", f"{root}/cp-fold", nonce_mode))
     return wallet_state_table(spark.read.parquet(f"{root}/statuses"), spark.read.parquet(f"{root}/events"))
 
