@@ -70,3 +70,13 @@ def test_stab_best_matches_brute_force(spark):
     for pid, at in points:
         cover = [(s, t) for lo, hi, s, t in intervals if lo <= at <= hi]
         assert got[pid] == (max(cover) if cover else None)
+
+
+def test_running_max_matches_window(spark):
+    from wagerlens.functions.ordered import ordered_scan
+    df = _events(spark)
+    w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    expect = df.withColumn("m", F.max("v").over(w))
+    for width in (6, 1 << 22):
+        got = ordered_scan(df, "k", "o", maxes={"m": "v"}, inclusive=False, bucket_width=width)
+        assert rows(got.select("o", "m")) == rows(expect.select("o", "m"))

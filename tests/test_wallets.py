@@ -73,3 +73,22 @@ def test_final_state_agrees_with_statuses(spark, small):
     last = {r.user_id: r.b for r in statuses.filter(F.col("balance_after").isNotNull())
             .groupBy("user_id").agg(F.max_by("balance_after", "seq").alias("b")).collect()}
     assert {u: s.balance for u, s in state.items()} == last
+
+
+def test_fast_path_equals_sequential_fold(spark, medium, odd):
+    for folder in (medium, odd):
+        t = _tables(spark, folder)
+        events = wallets.wallet_events(t["bet_requests"], t["bonus_claims"], t["players"], t["game_catalog"],
+                                       t["seed_events"]).cache()
+        sequential = {r.seq: tuple(r) for r in wallets.fold_wallets(events).collect()}
+        fast = {r.seq: tuple(r) for r in wallets.replay_wallets_fast(events).collect()}
+        assert fast == sequential
+        assert any(r[3] == "insufficient_balance" for r in fast.values())
+
+
+def test_both_methods_of_the_job_agree(spark, small):
+    t = _tables(spark, small)
+    args = (t["bet_requests"], t["bonus_claims"], t["players"], t["game_catalog"], t["seed_events"])
+    folded = {tuple(r) for r in wallets.replay_wallets(*args, method="fold").collect()}
+    speculated = {tuple(r) for r in wallets.replay_wallets(*args, method="speculate").collect()}
+    assert folded == speculated

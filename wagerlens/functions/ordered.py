@@ -24,17 +24,19 @@ _BUCKET = "__bucket"
 
 def ordered_scan(df: DataFrame, key: str, order: str, sums: dict | None = None, lasts: dict | None = None,
                  inclusive: bool = True, base: DataFrame | None = None,
-                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add running sums and carried-forward values per ``key`` in ``order``.
+                 bucket_width: int = DEFAULT_BUCKET_WIDTH, maxes: dict | None = None) -> DataFrame:
+    """Add running sums, running maxima and carried-forward values per ``key`` in ``order``.
 
-    ``sums`` maps an output name to a column (nulls count as 0); ``lasts`` maps
-    an output name to a column whose latest non-null value is carried.  With
+    ``sums`` maps an output name to a column (nulls count as 0); ``maxes`` maps
+    an output name to a column whose running maximum is kept (nulls ignored);
+    ``lasts`` maps an output name to a column whose latest non-null value is carried.  With
     ``inclusive=False`` the current row is left out.  ``base`` (``key`` plus one
     column per sum output) adds a starting value per key; it is joined to the
     per-bucket summary, not to the rows.
     """
     sums = sums or {}
     lasts = lasts or {}
+    maxes = maxes or {}
     # One shuffle of the rows: the summary, the join and the in-bucket window
     # all read this partitioning, so upstream work is not repeated per branch.
     b = (df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(bucket_width)))
@@ -43,15 +45,19 @@ def ordered_scan(df: DataFrame, key: str, order: str, sums: dict | None = None,
         b = b.withColumn(f"__v{i}", F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(0)))
     for j, (_, col) in enumerate(lasts.items()):
         b = b.withColumn(f"__x{j}", F.col(col) if isinstance(col, str) else col)
+    for m, (_, col) in enumerate(maxes.items()):
+        b = b.withColumn(f"__y{m}", F.col(col) if isinstance(col, str) else col)
     summary = b.groupBy(key, _BUCKET).agg(
         *[F.sum(f"__v{i}").alias(f"__s{i}") for i in range(len(sums))],
+        *[F.max(f"__y{m}").alias(f"__m{m}") for m in range(len(maxes))],
         *[F.max_by(f"__x{j}", F.when(F.col(f"__x{j}").isNotNull(), F.col(order))).alias(f"__l{j}")
           for j in range(len(lasts))])
     before = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.select(
         key, _BUCKET,
         *[F.coalesce(F.sum(f"__s{i}").over(before), F.lit(0)).alias(f"__o{i}") for i in range(len(sums))],
-        *[F.last(f"__l{j}", ignorenulls=True).over(before).alias(f"__c{j}") for j in range(len(lasts))])
+        *[F.last(f"__l{j}", ignorenulls=True).over(before).alias(f"__c{j}") for j in range(len(lasts))],
+        *[F.max(f"__m{m}").over(before).alias(f"__p{m}") for m in range(len(maxes))])
     if base is not None:
         names = list(sums)
         offsets = offsets.join(base.select(key, *[F.col(n).alias(f"__b{i}") for i, n in enumerate(names)]),
@@ -66,8 +72,11 @@ def ordered_scan(df: DataFrame, key: str, order: str, sums: dict | None = None,
         out = out.withColumn(name, F.col(f"__o{i}") + F.coalesce(F.sum(f"__v{i}").over(inside), F.lit(0)))
     for j, name in enumerate(lasts):
         out = out.withColumn(name, F.coalesce(F.last(f"__x{j}", ignorenulls=True).over(inside), F.col(f"__c{j}")))
+    for m, name in enumerate(maxes):
+        out = out.withColumn(name, F.greatest(F.max(f"__y{m}").over(inside), F.col(f"__p{m}")))
     helpers = ([_BUCKET] + [f"__v{i}" for i in range(len(sums))] + [f"__o{i}" for i in range(len(sums))]
-               + [f"__x{j}" for j in range(len(lasts))] + [f"__c{j}" for j in range(len(lasts))])
+               + [f"__x{j}" for j in range(len(lasts))] + [f"__c{j}" for j in range(len(lasts))]
+               + [f"__y{m}" for m in range(len(maxes))] + [f"__p{m}" for m in range(len(maxes))])
     return out.drop(*helpers)
 
 

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from wagerlens.functions import games, rules
 from wagerlens.functions.documents import config_int
-from wagerlens.functions.sizing import broadcast_if_small
+from wagerlens.functions.ordered import ordered_scan
+from wagerlens.functions.sizing import broadcast_if_small, estimated_bytes
 from wagerlens.operators.requests import admit_bets, parse_bet_requests
 from wagerlens.operators.seeds import seed_and_nonce
-from wagerlens.session import ship_library
+from wagerlens.operators.settlement import game_outcome
+from wagerlens.session import checkpoint_root, ship_library
 
 OPENING_BALANCE = 10000
 DAILY_BONUS = 10000
@@ -66,9 +68,15 @@ def _fold(batches, nonce_mode: str, opening: int, bonus: int, emit_state: bool):
     current = None
     state = None
 
-    def fresh(uid):
-        return {"user_id": uid, "balance": opening, "last_nonce": 0, "total_wagered": 0, "total_won": 0,
-                "games_played": 0, "last_bonus_day": None, "last_seq": None, "events": 0}
+    def fresh(ev):
+        state = {"user_id": ev.user_id, "balance": opening, "last_nonce": 0, "total_wagered": 0, "total_won": 0,
+                 "games_played": 0, "last_bonus_day": None, "last_seq": None, "events": 0}
+        start_balance = _value(getattr(ev, "start_balance", None))
+        if start_balance is not None:
+            state["balance"] = int(start_balance)
+            state["last_nonce"] = int(_value(ev.start_nonce) or 0)
+            state["last_bonus_day"] = _as_date(getattr(ev, "start_bonus_day", None))
+        return state
 
     for pdf in batches:
         out = []
@@ -78,7 +86,7 @@ def _fold(batches, nonce_mode: str, opening: int, bonus: int, emit_state: bool):
                 if emit_state and state is not None and state["events"]:
                     states.append(state)
                 current = ev.user_id
-                state = fresh(ev.user_id)
+                state = fresh(ev)
             status, nonce, payout, after = _apply(ev, state, nonce_mode, bonus)
             out.append((ev.seq, ev.user_id, ev.kind, status, nonce, payout, after))
         if emit_state:
@@ -99,7 +107,7 @@ def _state_frame(states):
 
 def _as_date(v):
     """A ``datetime.date`` from whatever date type pandas hands over."""
-    if v is None or isinstance(v, float):
+    if v is None or isinstance(v, float) or v is pd.NaT:
         return None
     return v.date() if hasattr(v, "date") and callable(v.date) else v
 
@@ -167,8 +175,114 @@ def fold_wallets(events: DataFrame, nonce_mode: str = "add", opening: int = OPEN
     return ordered.mapInPandas(run, STATE_SCHEMA if final_state else EVENT_SCHEMA)
 
 
+def _speculate(events: DataFrame, nonce_mode: str, opening: int, bonus: int) -> DataFrame:
+    """Every event under the assumption that every playable bet is accepted.
+
+    Bonus grants do not depend on the balance: a known player's claim is
+    granted exactly when its day is later than every earlier claim day, so
+    they come from a running maximum.  With all playable bets accepted, the
+    nonce is a running count and the payouts are plain column expressions
+    (JVM side, in parallel); the balance before each event is a running sum.
+    The result is exact for each player up to the first playable bet that the
+    balance cannot cover.
+    """
+    bet = F.col("kind") == "bet"
+    error = (~F.coalesce(F.col("game_id").isin(*games.GAMES), F.lit(False))
+             | ((F.col("game_id") == "plinko") & games.plinko_table(F.col("risk")).isNull()))
+    playable = bet & (F.col("static_status") == "ok") & F.coalesce(
+        F.col("seed_status").isin("own", "shared"), F.lit(False)) & ~error
+    claim = (F.col("kind") == "bonus") & (F.col("static_status") == "ok")
+    first = ordered_scan(events.withColumn("__playable", playable).withColumn("__claim", claim),
+                         "user_id", "seq", sums={"__prior_bets": F.col("__playable").cast("int")},
+                         maxes={"__prior_day": F.when(F.col("__claim"), F.col("day"))}, inclusive=False)
+    first = first.withColumn("__nonce", F.col("__prior_bets") + 1)
+    stage, outcome = game_outcome(
+        F.col("game_id"), F.col("server_seed"), F.col("client_seed"), F.col("__nonce"), F.col("target"),
+        F.col("condition"), F.col("choice"), F.col("risk"), F.col("mines"), F.col("clicks"),
+        F.col("plinko_rows"), F.col("grid_size"), nonce_mode)
+    gated = {k: F.when(F.col("__playable"), v) for k, v in stage.items()}
+    settled = (first.withColumns(gated).withColumn("__o", F.when(F.col("__playable"), outcome))
+               .withColumn("__payout", games.floored_payout(F.col("bet_amount"), F.col("__o.is_win"),
+                                                            F.col("__o.multiplier")))
+               .drop("__o", *stage.keys()))
+    granted = F.col("__claim") & (F.col("__prior_day").isNull() | (F.col("day") > F.col("__prior_day")))
+    delta = (F.when(granted, F.lit(bonus))
+             .when(F.col("__playable"), F.col("__payout") - F.col("bet_amount"))
+             .otherwise(F.lit(0)))
+    scanned = ordered_scan(settled.withColumn("__granted", granted).withColumn("__delta", delta),
+                           "user_id", "seq", sums={"__before": F.col("__delta")}, inclusive=False)
+    return scanned.withColumn("__before", F.col("__before") + F.lit(opening))
+
+
+def replay_wallets_fast(events: DataFrame, nonce_mode: str = "add", opening: int = OPENING_BALANCE,
+                        bonus: int = DAILY_BONUS) -> DataFrame:
+    """The exact wallet fold, sequential only where it has to be.
+
+    :func:`_speculate` settles every player in parallel assuming funds never
+    run out.  Up to a player's first playable bet that the balance cannot
+    cover, that is the exact history.  From that bet on, the player's events
+    go through the ordered fold, started from the exact state there (balance,
+    last nonce, last bonus day).  Players who never run short need no fold.
+    The speculative table feeds three branches, so it is written once with a
+    reliable checkpoint under ``spark.checkpoint.dir`` (which also cuts its
+    lineage) instead of being recomputed per branch.
+    """
+    checkpoint_root(events.sparkSession)
+    spec = _speculate(events, nonce_mode, opening, bonus).checkpoint(eager=True)
+    short = F.col("__playable") & (F.col("__before") < F.col("bet_amount"))
+    breaks = (spec.filter(short).groupBy("user_id")
+              .agg(F.min_by(F.struct(F.col("seq").alias("seq"), F.col("__before").alias("balance"),
+                                     F.col("__prior_bets").alias("nonce"), F.col("__prior_day").alias("day")),
+                            F.col("seq")).alias("__break")))
+    x = spec.join(breaks, "user_id", "left")
+    head = x.filter(F.col("__break").isNull() | (F.col("seq") < F.col("__break.seq")))
+    tail = x.filter(F.col("__break").isNotNull() & (F.col("seq") >= F.col("__break.seq")))
+
+    unknown = F.col("static_status") == "user_not_found"
+    after = F.when(~unknown, F.col("__before") + F.col("__delta"))
+    bet_status = (F.when(F.col("static_status").isin(*_BEFORE_FUNDS), F.col("static_status"))
+                  .when(F.coalesce(F.col("__before") < F.col("bet_amount"), F.lit(False)),
+                        F.lit("insufficient_balance"))
+                  .when(F.col("static_status") != "ok", F.col("static_status"))
+                  .when(~F.coalesce(F.col("seed_status").isin("own", "shared"), F.lit(False)), F.lit("no_seed"))
+                  .when(~F.col("__playable"), F.lit("error"))
+                  .otherwise(F.lit("settled")))
+    status = (F.when(F.col("kind") == "bonus",
+                     F.when(unknown, F.lit("user_not_found"))
+                     .when(F.col("__granted"), F.lit("granted")).otherwise(F.lit("already_claimed")))
+              .otherwise(bet_status))
+    settled = status == "settled"
+    exact = head.select("seq", "user_id", "kind", status.alias("status"),
+                        F.when(settled, F.col("__nonce")).cast("bigint").alias("nonce"),
+                        F.when(settled, F.col("__payout")).cast("bigint").alias("payout"),
+                        after.cast("bigint").alias("balance_after"))
+    started = (tail.withColumn("start_balance", F.col("__break.balance"))
+               .withColumn("start_nonce", F.col("__break.nonce"))
+               .withColumn("start_bonus_day", F.col("__break.day"))
+               .select(*events.columns, "start_balance", "start_nonce", "start_bonus_day"))
+    return exact.unionByName(fold_wallets(started, nonce_mode, opening, bonus))
+
+
+# Request logs at least this large (optimizer estimate) settle players in
+# parallel first and fold only from each player's first shortfall; smaller
+# logs are folded directly, which costs fewer stages.
+SPECULATE_FROM_BYTES = 256 * 1024 * 1024
+
+
 def replay_wallets(requests: DataFrame, claims: DataFrame, players: DataFrame, catalog: DataFrame,
-                   seed_events: DataFrame, nonce_mode: str = "add", levels: int | None = None) -> DataFrame:
-    """Status, nonce, payout and balance after each bet and bonus claim."""
-    return fold_wallets(wallet_events(requests, claims, players, catalog, seed_events, levels), nonce_mode)
+                   seed_events: DataFrame, nonce_mode: str = "add", levels: int | None = None,
+                   method: str = "auto") -> DataFrame:
+    """Status, nonce, payout and balance after each bet and bonus claim.
 
+    ``method`` is ``fold`` (one ordered pass per player), ``speculate``
+    (:func:`replay_wallets_fast`) or ``auto``, which picks ``speculate`` for
+    request logs of at least :data:`SPECULATE_FROM_BYTES`.  Both are exact.
+    """
+    events = wallet_events(requests, claims, players, catalog, seed_events, levels)
+    if method == "auto":
+        method = "speculate" if estimated_bytes(requests) >= SPECULATE_FROM_BYTES else "fold"
+    if method == "speculate":
+        return replay_wallets_fast(events, nonce_mode)
+    if method == "fold":
+        return fold_wallets(events, nonce_mode)
+    raise ValueError(f"method must be auto, fold or speculate, got {method!r}")
