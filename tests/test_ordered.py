@@ -80,3 +80,12 @@ def test_running_max_matches_window(spark):
     for width in (6, 1 << 22):
         got = ordered_scan(df, "k", "o", maxes={"m": "v"}, inclusive=False, bucket_width=width)
         assert rows(got.select("o", "m")) == rows(expect.select("o", "m"))
+
+
+def test_stab_best_on_the_full_axis(spark):
+    top = (1 << 62) - 1
+    intervals = spark.createDataFrame([(1, top, 5), (10, 20, 9), (3, 3, 7)], "lo bigint, hi bigint, s int")
+    points = spark.createDataFrame([(1, 0), (2, 3), (3, 15), (4, top), (5, 1 << 40)], "pid bigint, at bigint")
+    got = {r.pid: r.best for r in stab_best(intervals.select("lo", "hi", F.col("s").alias("best")), "lo", "hi",
+                                            "best", points, "pid", "at", "best", 62).collect()}
+    assert got == {1: None, 2: 7, 3: 9, 4: 5, 5: 5}

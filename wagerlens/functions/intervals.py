@@ -35,13 +35,13 @@ def dyadic_blocks(intervals: DataFrame, lo: str, hi: str, levels: int) -> DataFr
                 .withColumn("__level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
                 .withColumn("__a", first_inside("__level"))
                 .withColumn("__b", last_inside("__level"))
-                .withColumn("__pa", first_inside("(__level + 1)"))
-                .withColumn("__pb", last_inside("(__level + 1)"))
+                .withColumn("__pa", F.when(lvl < levels, first_inside("(__level + 1)")))
+                .withColumn("__pb", F.when(lvl < levels, last_inside("(__level + 1)")))
                 .withColumn("__block", F.explode(F.array_distinct(F.array("__a", "__b")))))
     parent = F.expr("shiftright(__block, 1)")
     keep = ((F.col("__a") <= F.col("__b"))
             & (F.col("__block") >= F.col("__a")) & (F.col("__block") <= F.col("__b"))
-            & ((lvl == levels) | ~((parent >= F.col("__pa")) & (parent <= F.col("__pb")))))
+            & ((lvl == levels) | ~F.coalesce((parent >= F.col("__pa")) & (parent <= F.col("__pb")), F.lit(False))))
     return exploded.filter(keep).drop("__a", "__b", "__pa", "__pb")
 
 
@@ -51,7 +51,8 @@ def stab_best(intervals: DataFrame, lo: str, hi: str, best: str,
 
     ``best`` is usually a struct whose first fields order it and whose last
     fields carry the payload.  Points with no covering interval get null.
-    Intervals must satisfy ``0 <= lo`` and ``hi < 2^levels``.
+    Intervals must satisfy ``0 <= lo`` and ``hi < 2^levels``, with ``levels`` at
+    most 62 so every block bound fits a signed 64-bit integer.
     """
     block_best = (dyadic_blocks(intervals.select(lo, hi, best), lo, hi, levels)
                   .groupBy("__level", "__block").agg(F.max(best).alias("__best")))
