@@ -22,6 +22,11 @@ DEFAULT_BUCKET_WIDTH = 1 << 22
 _BUCKET = "__bucket"
 
 
+def _bucket_of(order: str, width: int) -> Column:
+    """Integer bucket of the order column (exact integer division)."""
+    return F.expr(f"`{order}` div {int(width)}")
+
+
 def ordered_scan(df: DataFrame, key: str, order: str, sums: dict | None = None, lasts: dict | None = None,
                  inclusive: bool = True, base: DataFrame | None = None,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH, maxes: dict | None = None) -> DataFrame:
@@ -39,8 +44,7 @@ def ordered_scan(df: DataFrame, key: str, order: str, sums: dict | None = None,
     maxes = maxes or {}
     # One shuffle of the rows: the summary, the join and the in-bucket window
     # all read this partitioning, so upstream work is not repeated per branch.
-    b = (df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(bucket_width)))
-         .repartition(key, _BUCKET))
+    b = df.withColumn(_BUCKET, _bucket_of(order, bucket_width)).repartition(key, _BUCKET)
     for i, (_, col) in enumerate(sums.items()):
         b = b.withColumn(f"__v{i}", F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(0)))
     for j, (_, col) in enumerate(lasts.items()):
@@ -98,7 +102,7 @@ def last_non_null(df: DataFrame, key: str, order: str, value: str, out: str,
 def previous_value(df: DataFrame, key: str, order: str, value: str, out: str,
                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add ``out``: ``value`` of the key's previous row by ``order`` (null for the first)."""
-    b = df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(bucket_width)))
+    b = df.withColumn(_BUCKET, _bucket_of(order, bucket_width))
     last = b.groupBy(key, _BUCKET).agg(
         F.max_by(F.struct(F.col(value).alias("v")), F.col(order)).alias("__last"),
         F.min(order).alias("__first_order"))
