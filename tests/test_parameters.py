@@ -58,3 +58,22 @@ def test_replays_in_text_nonce_mode_disagree_with_added_nonces(spark, small):
     added = replay.replay_game(rounds, "plinko").filter("matches").count()
     text = replay.replay_game(rounds, "plinko", nonce_mode="concat").filter("matches").count()
     assert added > text
+
+
+def test_seed_catalog_and_house_account_are_insert_if_absent(spark, small, tmp_path):
+    games = read_table(spark, small, "game_catalog")
+    seeded = catalog.seed_catalog(games)
+    assert seeded.count() == games.count()
+    assert sorted(map(tuple, catalog.seed_catalog(seeded).collect()), key=repr) == \
+        sorted(map(tuple, seeded.collect()), key=repr)
+    partial = games.filter(F.col("id") != "dice")
+    refilled = {r.id: r for r in catalog.seed_catalog(partial).collect()}
+    assert refilled["dice"].is_active and refilled["dice"].min_bet == 100
+    assert refilled["roulette"].is_active is False
+    people = read_table(spark, small, "players")
+    without_house = people.filter(F.col("id") != catalog.HOUSE_ACCOUNT_ID)
+    assert catalog.seed_players(people).count() == people.count()
+    restored = catalog.seed_players(without_house).filter(F.col("id") == catalog.HOUSE_ACCOUNT_ID).first()
+    assert restored is not None and restored.is_admin
+    catalog.write_seeded(games, people, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "game_catalog")).count() == games.count()
