@@ -38,3 +38,18 @@ def test_round_results_read_by_field_name(spark):
     assert (got[1].roll, got[1].target, got[1].condition, got[1].reels) == ("8360", 2253.0, "under", None)
     assert got[2].reels == ["\U0001F352", "7️⃣", "⭐"]
     assert (got[3].picks, got[3].hit_mine, got[3].safe_picks, got[3].grid_size) == ([7, 2, 24], True, 2, 5)
+
+
+def test_incomplete_seed_triples(spark):
+    import hashlib
+
+    from wagerlens.operators.replay import recompute_draws, verify_hmac_draws
+    rows = [(1, "s", "c", 0), (2, None, "c", 1), (3, "s", None, 1), (4, "s", "c", None), (4, "s", "c", None)]
+    df = (spark.createDataFrame(rows, "id bigint, server_seed string, client_seed string, nonce bigint")
+          .selectExpr("*", "'{}' AS result"))
+    got = {r.id: r for r in recompute_draws(df).collect()}
+    assert len(got) == 4
+    h = hashlib.sha256(b"s:c:0").hexdigest()
+    assert (got[1].hash, got[1].complete, got[1].u) == (h, True, int(h[:8], 16) / 4294967295)
+    assert all(not got[i].complete and got[i].hash is None and got[i].u is None for i in (2, 3, 4))
+    assert [r.id for r in verify_hmac_draws(df).collect()] == [1]
