@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -57,13 +59,17 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a laptop or a test) is a fresh local
-    folder made and registered, so that jobs can still cut lineage.
+    Only in local mode (a laptop or a test) is a fresh local folder made and
+    registered when the setting is absent.  On a cluster the setting is
+    required: executors cannot see a folder on the driver's machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if master.split("[")[0] != "local":
+            raise ValueError(f"spark.checkpoint.dir must name a shared folder when the master is {master}")
         root = tempfile.mkdtemp(prefix="wagerlens-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -76,33 +82,29 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make ``wagerlens`` importable in Python workers (once per context).
-
-    Jobs that run Python on executors (the wallet fold, login signing) call
-    this.  Clusters that install the package on every executor do not need
-    it; elsewhere the package is zipped into a new folder under the checkpoint
-    root and added with ``addPyFile``.
-    """
-    import os
-    import zipfile
-
+def library_archive() -> str:
+    """Zip the package into a new temporary folder of this machine."""
     import wagerlens
 
-    sc = spark.sparkContext
-    if getattr(sc, "_wagerlens_shipped", False):
-        return
     package_dir = os.path.dirname(os.path.abspath(wagerlens.__file__))
-    folder = run_folder(spark, "pyfiles")
-    if folder.startswith("file:"):
-        folder = folder[len("file:"):]
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "wagerlens.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="wagerlens-py-"), "wagerlens.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    return archive
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``wagerlens`` importable in Python workers (once per context).
+
+    The archive lies in a temporary folder of the driver; ``addPyFile`` serves
+    it to the executors, so no shared folder is involved.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_wagerlens_shipped", False):
+        return
+    sc.addPyFile(library_archive())
     sc._wagerlens_shipped = True
