@@ -1,8 +1,9 @@
 """Groups of texts whose sets of word n-grams overlap, by an exact similarity join.
 
-Only texts that share one of their rarest n-grams can be similar enough.  Texts
-connected over such n-grams form candidate families, and each text's set is
-sent once, to the tasks of its family.  A task keeps an index list for every
+The corpus-wide count of every n-gram leaves out each text that shares too few
+with any other.  Of the rest, only texts of like size that share one of their
+rarest n-grams can be similar enough.  Texts connected over such n-grams form
+candidate families, and each text's set is sent once, to the tasks of its family.  A task keeps an index list for every
 n-gram, ordered by set size.  A set's overlaps are read from the lists of its
 n-grams, skipping the blocks of positions whose sets are too small or too
 large.  A set much like one already answered takes over that set's overlaps and
@@ -11,6 +12,7 @@ only corrects them by the lists of the n-grams in which the two differ.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +23,12 @@ from pyspark.sql import functions as F
 from wagerlens.llm.components import components
 from wagerlens.llm.staging import written
 from wagerlens.llm.tally import asked, in_order, in_parts, merged, replies, request
-from wagerlens.llm.textbytes import LOWER, mix, shingles, slices, span_hashes, text_bytes, words
+from wagerlens.llm.textbytes import LOWER, mix, shingles, span_hashes, text_bytes, words
 from wagerlens.session import ship_library
 
-# Cells of the table that estimates how common an n-gram is.
-CELLS = 1 << 17
 # Sets that a task compares; larger families are dealt out as pairs of blocks.
 SETS_PER_TASK = 2000
-SETS = "doc_id long, n_shingles long, first long, second long, grams binary, leaders array<long>"
+SETS = "doc_id long, n_shingles long, first long, second long, grams binary, rarest array<long>"
 
 
 def text_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,22 +44,6 @@ def text_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], who[new]
 
 
-def commonness(docs: DataFrame, width: int) -> np.ndarray:
-    """For each cell of the hash space, how full it is, in quarters of the mean."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                total += np.bincount((text_sets(part.column("text"), width)[0] % np.uint64(CELLS)).astype(np.int64),
-                                     minlength=CELLS)
-        yield pa.record_batch([pa.array(np.arange(CELLS)), pa.array(total)], names=["cell", "n"])
-
-    total = np.zeros(CELLS)
-    for cell, n in docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
-        total[cell] = n
-    return np.minimum(total / max(total.mean(), 1e-9) * 4, 255).astype(np.uint64)
-
-
 class Index:
     """Index lists over the sets of one task, which come in order of size."""
 
@@ -116,46 +100,33 @@ def group_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """
     ship_library(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    common = docs.sparkSession.sparkContext.broadcast(commonness(docs, width))
-    named = docs.filter("doc_id is not null")
-    dealt, parts = in_parts(named)
-
-    def rare_first(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """N-grams with the rarest of each text first, their texts, the sets' sizes, and which can decide a link."""
-        grams, who = text_sets(texts, width)
-        grams = (common.value[(grams % np.uint64(CELLS)).astype(np.int64)] << np.uint64(56)) | (grams >> np.uint64(8))
-        grams = grams[np.lexsort((grams, who))]
-        n = np.bincount(who, minlength=len(texts))
-        place = np.arange(len(who)) - (np.cumsum(n) - n)[who]
-        return grams, who, n, place <= (n - -(-n * percent // 100))[who]
+    dealt, parts = in_parts(docs.filter("doc_id is not null"))
 
     def ask(part: int, table: pa.Table) -> Iterator[dict]:
-        grams, who, _, deciding = rare_first(table.column("text"))
-        ids = table.column("doc_id").to_numpy()[who[deciding]]
-        keys = mix(grams[deciding])
-        order = np.lexsort((ids, keys))
-        keys, first, count = np.unique(keys[order], return_index=True, return_counts=True)
-        yield from request(part, 0, keys, np.stack([count, ids[order][first]]), parts)
+        grams, count = np.unique(text_sets(table.column("text"), width)[0], return_counts=True)
+        yield from request(part, 0, grams, count[None].astype(np.int32), parts)
 
     def collect(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         table = in_order(table)
-        grams, who, n, deciding = rare_first(table.column("text"))
-        _, at = np.unique(mix(grams[deciding]), return_inverse=True)
-        count, leader = replies(answers, 0, np.int64, 2)[:, at]
-        shared, owner = count > 1, who[deciding]
-        pairs = np.unique(np.stack([owner[shared], leader[shared]]), axis=1)
-        cuts = np.searchsorted(pairs[0], np.arange(len(table) + 1))
-        ends = np.cumsum(n)
+        grams, who = text_sets(table.column("text"), width)
+        count = replies(answers, 0, np.int32, 1)[0][np.unique(grams, return_inverse=True)[1]]
+        n = np.bincount(who, minlength=len(table))
+        least = -(-n * percent // 100)
+        able = (np.bincount(who[count > 1], minlength=len(table)) >= least) & (n > 0)
         prints = [np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)]
         for out, salt in zip(prints, (1, 2)):
             np.add.at(out, who, mix(grams + np.uint64(salt)))
-        sets = [grams[e - m: e].tobytes() if a < b else None for e, m, a, b in zip(ends, n, cuts[:-1], cuts[1:])]
-        leaders = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(pairs[1].astype(np.int64)))
+        sets, rarest = [None] * len(n), [None] * len(n)
+        for i in np.flatnonzero(able):
+            own = slice(*np.searchsorted(who, (i, i + 1)))
+            sets[i] = grams[own].tobytes()
+            first = np.lexsort((grams[own], count[own]))[:n[i] - least[i] + 1]
+            rarest[i] = grams[own][first][count[own][first] > 1].view(np.int64)
         return pa.table([table.column("doc_id"), pa.array(n.astype(np.int64)), *(pa.array(p.view(np.int64)) for p in prints),
-                         pa.array(sets, pa.binary()), leaders],
-                        names=["doc_id", "n_shingles", "first", "second", "grams", "leaders"])
+                         pa.array(sets, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))],
+                        names=["doc_id", "n_shingles", "first", "second", "grams", "rarest"])
 
-    totals = merged(asked(dealt, ask), np.int64, ("sum", "min")).filter("part >= 0")
+    totals = merged(asked(dealt, ask), np.int32, ("sum",)).filter("part >= 0")
     sets = written(dealt.groupBy("part").cogroup(totals.groupBy("part")).applyInArrow(collect, SETS), "text-sets")
 
     # Equal sets are compared once.
@@ -163,7 +134,12 @@ def group_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     known = sets.filter("grams is not null")
     owners = written(known.groupBy(copies).agg(F.min("doc_id").alias("id")), "distinct-sets")
     distinct = known.join(owners.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-    families = written(components(distinct.select(F.col("doc_id").alias("a"), F.explode("leaders").alias("b"))), "families")
+    # Sizes of linked sets lie in the same or in neighbouring steps of 1 / similarity.
+    step = F.floor(F.log("n_shingles") / F.lit(-math.log(percent / 100 - 1e-9)))
+    places = (distinct.select(F.col("doc_id").alias("a"), F.explode("rarest").alias("gram"), step.alias("step"))
+              .withColumn("step", F.explode(F.array("step", F.col("step") + 1))))
+    lowest = places.groupBy("gram", "step").agg(F.min("a").alias("b"))
+    families = written(components(places.join(lowest, ["gram", "step"]).select("a", "b")), "families")
     sizes = families.groupBy("component_id").agg(F.ceil(F.count(F.lit(1)) / SETS_PER_TASK).alias("blocks"))
     tasks = max(1, families.count() // SETS_PER_TASK)
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -24,10 +25,11 @@ from wagerlens.session import ship_library
 
 LENGTH, GRAM = 200, 100
 SPAN = LENGTH - GRAM + 1
-# Anchors with more places than this are split by the whole string, which keeps their tasks small.
-COMMON = 50_000
-# Suffixes sorted at a time.
-SUFFIXES = 200_000
+# Strings under anchors with more places than this are compared one by one, as
+# 128-bit hashes, which keeps any one anchor from filling a task.
+COMMON = 5_000
+# Suffixes sorted, neighbours compared and bytes hashed at a time.
+SUFFIXES, NEIGHBOURS, SLICE = 100_000, 20_000, 1 << 20
 LAST = np.uint64(2**64 - 1)
 SEGMENTS = "part long, bucket long, row binary, start binary, strings binary, anchor binary, text binary"
 SPANS = "part long, row binary, start binary, end binary"
@@ -52,8 +54,20 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all anchor places; and of each segment its start, number of strings and anchor."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes of all anchor places; and of each segment its start, number of strings and anchor.
+
+    Texts are taken about ``SLICE`` bytes at a time, to bound working memory."""
+    cuts = np.unique(np.searchsorted(offsets, np.append(np.arange(0, offsets[-1], SLICE), offsets[-1])))
+    cuts = np.unique(np.concatenate([[0], cuts, [len(offsets) - 1]]))
+    found = [(places, starts + offsets[a], strings, anchor) for a, b in zip(cuts[:-1], cuts[1:])
+             for places, starts, strings, anchor in [text_anchors(data[offsets[a]: offsets[b]],
+                                                                  offsets[a: b + 1] - offsets[a])]]
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def text_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``anchors`` of a few texts."""
     grams = gram_hashes(data)
     least = sliding_least(grams, SPAN)
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) >= LENGTH
@@ -67,6 +81,23 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return grams[(~over == grams) & (over != LAST)], starts, np.diff(np.append(begin, len(at))), least[starts]
 
 
+def sort_directly(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Positions ``at`` in order of the LENGTH bytes from there on: by eight
+    bytes first, then in batches that keep equal beginnings together."""
+    head = eight_bytes(data)[at].byteswap()
+    order = np.argsort(head, kind="stable")
+    at, head = at[order], head[order]
+    width = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(LENGTH, np.uint8)]), LENGTH)
+    new = np.append(np.flatnonzero(head[1:] != head[:-1]) + 1, len(at))
+    start = 0
+    while start < len(at):
+        stop = new[min(np.searchsorted(new, start + NEIGHBOURS), len(new) - 1)]
+        own = at[start:stop]
+        at[start:stop] = own[np.argsort(np.ascontiguousarray(width[own]).view(f"S{LENGTH}").ravel(), kind="stable")]
+        start = stop
+    return at
+
+
 def suffix_array(data: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """``wanted`` positions in order of the LENGTH bytes from there on.
 
@@ -87,10 +118,7 @@ def suffix_array(data: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.n
     change = np.bincount(wanted, minlength=n + 1) - np.bincount(until + 1, minlength=n + 2)[:n + 1]
     needed = np.cumsum(change)[:n] > 0
 
-    direct = np.flatnonzero(needed & smaller)
-    padded = np.concatenate([data, np.zeros(LENGTH, np.uint8)])
-    width = np.lib.stride_tricks.sliding_window_view(padded, LENGTH)
-    direct = direct[np.argsort(np.ascontiguousarray(width[direct]).view(f"S{LENGTH}").ravel(), kind="stable")]
+    direct = sort_directly(data, np.flatnonzero(needed & smaller))
     cuts = np.searchsorted(data[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     order: list[np.ndarray] = []
@@ -129,8 +157,8 @@ def repeated(data: np.ndarray, starts: np.ndarray, strings: np.ndarray) -> np.nd
     array = suffix_array(data, ends, wanted)
     width = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
     same = np.zeros(len(array) + 1, bool)
-    for at in range(1, len(array), SUFFIXES):
-        stop = min(at + SUFFIXES, len(array))
+    for at in range(1, len(array), NEIGHBOURS):
+        stop = min(at + NEIGHBOURS, len(array))
         # The common prefix of neighbours is whole when no byte differs.
         same[at:stop] = (width[array[at:stop]] == width[array[at - 1: stop - 1]]).all(1)
     flag = np.zeros(len(data), bool)
@@ -179,7 +207,7 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     all copies go.  Strings never cross texts and are judged on the input.
     Added columns: ``remaining`` (binary; a cut can fall inside a character),
     ``n_bytes, n_removed, n_spans`` (removed runs).  Null texts count as empty.
-    Anchors with more than ``common`` places are split by whole strings.
+    ``common`` bounds how much text one anchor brings together.
     """
     ship_library(docs.sparkSession)
     made = ["remaining", "n_bytes", "n_removed", "n_spans"]
@@ -200,33 +228,52 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
         split = count > common
         single = np.repeat(starts[split] - (np.cumsum(strings[split]) - strings[split]), strings[split])
         single = single + np.arange(len(single))
-        starts = np.concatenate([starts[~split], single])
-        anchor = np.concatenate([anchor[~split], span_hashes(data, single, np.full(len(single), LENGTH))])
-        strings = np.concatenate([strings[~split], np.ones(len(single), np.int64)])
-        order = np.argsort(anchor, kind="stable")
-        starts, strings, anchor = starts[order], strings[order], anchor[order]
-        row = np.searchsorted(offsets, starts, side="right") - 1
-        rows, cuts = [], bucket_cuts(anchor, parts)
-        for b in np.flatnonzero(np.diff(cuts)):
-            own = slice(cuts[b], cuts[b + 1])
-            sizes = strings[own] + LENGTH - 1
-            at = np.repeat(starts[own] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-            rows.append((key[0].as_py(), int(b), row[own].astype(np.int32).tobytes(),
-                         (starts - offsets[row])[own].astype(np.int32).tobytes(), strings[own].astype(np.int32).tobytes(),
-                         anchor[own].tobytes(), data[at].tobytes()))
+        whole = span_hashes(data, single, np.full(len(single), LENGTH))
+        rows = []
+        for begin, number, keys in ((starts[~split], strings[~split], anchor[~split]),
+                                    (single, np.zeros(len(single), np.int64), whole)):
+            order = np.argsort(keys, kind="stable")
+            begin, number, keys = begin[order], number[order], keys[order]
+            row, cuts = np.searchsorted(offsets, begin, side="right") - 1, bucket_cuts(keys, parts)
+            for b in np.flatnonzero(np.diff(cuts)):
+                own = slice(cuts[b], cuts[b + 1])
+                if number[own][0]:
+                    sizes = number[own] + LENGTH - 1
+                    at = np.repeat(begin[own] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+                    text = data[at].tobytes()
+                else:
+                    text = span_hashes(data, begin[own] + 1, np.full(len(begin[own]), LENGTH - 1)).tobytes()
+                rows.append((key[0].as_py(), int(b), row[own].astype(np.int32).tobytes(),
+                             (begin - offsets[row])[own].astype(np.int32).tobytes(),
+                             number[own].astype(np.int32).tobytes(), keys[own].tobytes(), text))
         columns = list(zip(*rows)) or [[]] * 7
         return pa.table([pa.array(c, pa.int64() if i < 2 else pa.binary()) for i, c in enumerate(columns)],
                         names=[c.split()[0] for c in SEGMENTS.split(", ")])
 
-    def compare(table: pa.Table) -> pa.Table:
-        def joined(name: str, dtype: type) -> np.ndarray:
-            return np.concatenate([np.frombuffer(x.as_py(), dtype) for x in table.column(name)])
-
-        strings, start, row = (joined(c, np.int32).astype(np.int64) for c in ("strings", "start", "row"))
-        flags = find_repeats(strings, joined("anchor", np.uint64), joined("text", np.uint8))
-        counts = [len(x.as_py()) // 4 for x in table.column("row")]
-        ends, at, out = np.cumsum(strings), 0, []
-        for part, n in zip(table.column("part").to_pylist(), counts):
+    def joined(table: pa.Table, name: str, dtype: type) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x.as_py(), dtype) for x in table.column(name)])
+
+    def common_strings(table: pa.Table) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+        """Spans of single strings whose two hashes occur again."""
+        keys = np.stack([joined(table, "anchor", np.uint64), joined(table, "text", np.uint64)])
+        order = np.lexsort(keys)
+        same = (keys[:, order[1:]] == keys[:, order[:-1]]).all(0)
+        again = np.zeros(len(order), bool)
+        again[order[1:]] = same
+        again[order[:-1]] |= same
+        at = 0
+        for part, row, start in zip(*(table.column(c) for c in ("part", "row", "start"))):
+            row, start = (np.frombuffer(x.as_py(), np.int32) for x in (row, start))
+            own = again[at: at + len(row)]
+            yield part.as_py(), row[own].tobytes(), start[own].tobytes(), (start[own] + np.int32(LENGTH)).tobytes()
+            at += len(row)
+
+    def segment_strings(table: pa.Table) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+        """Spans of repeated strings in segments."""
+        strings, start, row = (joined(table, c, np.int32).astype(np.int64) for c in ("strings", "start", "row"))
+        flags = find_repeats(strings, joined(table, "anchor", np.uint64), joined(table, "text", np.uint8))
+        ends, at = np.cumsum(strings), 0
+        for part, n in zip(table.column("part").to_pylist(), [len(x.as_py()) // 4 for x in table.column("row")]):
             own = slice(at, at + n)
             first = ends[at] - strings[at]
             # A gap after each segment keeps runs of neighbours apart.
@@ -237,10 +284,15 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
             begin = np.cumsum(strings[own] + 1) - strings[own] - 1
             which = np.searchsorted(begin, a, side="right") - 1
             shift = start[own][which] - begin[which]
-            out.append((part, row[own][which].astype(np.int32).tobytes(), (a + shift).astype(np.int32).tobytes(),
-                        (b + shift + LENGTH - 1).astype(np.int32).tobytes()))
+            yield (part, row[own][which].astype(np.int32).tobytes(), (a + shift).astype(np.int32).tobytes(),
+                   (b + shift + LENGTH - 1).astype(np.int32).tobytes())
             at += n
-        return pa.table([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*out))],
+
+    def compare(table: pa.Table) -> pa.Table:
+        single = pa.array([x.as_py()[:4] == bytes(4) for x in table.column("strings")])
+        found = [span for own, spans in ((table.filter(single), common_strings), (table.filter(pc.invert(single)), segment_strings))
+                 if len(own) for span in spans(own)]
+        return pa.table([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*found))],
                         names=["part", "row", "start", "end"])
 
     schema = StructType([*kept.schema.fields, StructField("remaining", BinaryType()),
