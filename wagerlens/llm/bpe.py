@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A piece costs the recursion its length squared; longer ones take a heap.
 LONGEST_IN_SQL = 64
 # Pieces whose ids a worker keeps from one batch to the next.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 SLICE_TEXT = 1 << 20
 DECODED_ROWS = 256
 

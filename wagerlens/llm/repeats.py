@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -28,6 +27,8 @@ SPAN = LENGTH - GRAM + 1
 # Strings under anchors with more places than this are compared one by one, as
 # 128-bit hashes, which keeps any one anchor from filling a task.
 COMMON = 5_000
+# Rows of a part: segments take several times the memory of their texts.
+ROWS_PER_PART = 768
 # Suffixes sorted, neighbours compared and bytes hashed at a time.
 SUFFIXES, NEIGHBOURS, SLICE = 100_000, 20_000, 1 << 20
 LAST = np.uint64(2**64 - 1)
@@ -199,6 +200,20 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
+def one_of_each(data: np.ndarray, at: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """Of the strings at ``at``: an index and the hash of each distinct one, and
+    the sorted positions of those that occur more than once."""
+    hashes = span_hashes(data, at, np.full(len(at), LENGTH))
+    found, first, same, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    return (first, found), np.sort(at[count[same] > 1])
+
+
+def runs_of(at: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of successive positions in one row."""
+    new = np.flatnonzero((np.diff(at) != 1) | (np.diff(row) != 0))
+    return np.concatenate([[0], new + 1]), np.append(new, len(at) - 1)
+
+
 def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """Cut repeated passages out of ``docs (doc_id, text, ...)``.
 
@@ -212,7 +227,7 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     ship_library(docs.sparkSession)
     made = ["remaining", "n_bytes", "n_removed", "n_spans"]
     kept = docs.drop("part", "tie", *made)
-    dealt, parts = in_parts(kept)
+    dealt, parts = in_parts(kept, ROWS_PER_PART)
 
     def ask(part: int, table: pa.Table) -> Iterator[dict]:
         keys, count = np.unique(anchors(*text_bytes(table.column("text")))[0], return_counts=True)
@@ -228,8 +243,16 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
         split = count > common
         single = np.repeat(starts[split] - (np.cumsum(strings[split]) - strings[split]), strings[split])
         single = single + np.arange(len(single))
-        whole = span_hashes(data, single, np.full(len(single), LENGTH))
+        whole, local = one_of_each(data, single)
         rows = []
+        if len(local):
+            # Strings that this part alone repeats are settled; their spans only pass through.
+            row = np.searchsorted(offsets, local, side="right") - 1
+            a, b = runs_of(local, row)
+            rows.append((key[0].as_py(), key[0].as_py() % parts, row[a].astype(np.int32).tobytes(),
+                         (local[a] - offsets[row[a]]).astype(np.int32).tobytes(), b"", b"",
+                         (local[b] - offsets[row[a]] + LENGTH).astype(np.int32).tobytes()))
+        single, whole = single[whole[0]], whole[1]
         for begin, number, keys in ((starts[~split], strings[~split], anchor[~split]),
                                     (single, np.zeros(len(single), np.int64), whole)):
             order = np.argsort(keys, kind="stable")
@@ -253,6 +276,9 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     def joined(table: pa.Table, name: str, dtype: type) -> np.ndarray:
         return np.concatenate([np.frombuffer(x.as_py(), dtype) for x in table.column(name)])
 
+    def settled(table: pa.Table) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+        yield from zip(*(table.column(c).to_pylist() for c in ("part", "row", "start", "text")))
+
     def common_strings(table: pa.Table) -> Iterator[tuple[int, bytes, bytes, bytes]]:
         """Spans of single strings whose two hashes occur again."""
         keys = np.stack([joined(table, "anchor", np.uint64), joined(table, "text", np.uint64)])
@@ -289,9 +315,9 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
             at += n
 
     def compare(table: pa.Table) -> pa.Table:
-        single = pa.array([x.as_py()[:4] == bytes(4) for x in table.column("strings")])
-        found = [span for own, spans in ((table.filter(single), common_strings), (table.filter(pc.invert(single)), segment_strings))
-                 if len(own) for span in spans(own)]
+        kinds = np.array([1 if not x.as_py() else 2 if x.as_py()[:4] == bytes(4) else 3 for x in table.column("strings")])
+        found = [span for kind, spans in ((1, settled), (2, common_strings), (3, segment_strings)) if (kinds == kind).any()
+                 for span in spans(table.filter(pa.array(kinds == kind)))]
         return pa.table([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*found))],
                         names=["part", "row", "start", "end"])
 
