@@ -74,3 +74,15 @@ def test_admission_order(spark):
     unfunded = {r.seq: r.status for r in admit_bets(parse_bet_requests(req), players, games,
                                                       check_funds=False).collect()}
     assert unfunded[3] == "game_not_found" and unfunded[9] == "ok"
+
+
+def test_bodies_are_read_strictly_and_by_json_type(spark):
+    start = '{"game_id": "dice", "bet_amount": 100, "client_seed": '
+    bodies = [start + '"0"}', start + '"false"}', start + '0}', start + 'false}', start + '""}', start + 'null}',
+              start + '"a"} junk', start + '"a"}{}', "{'game_id': 'dice', 'bet_amount': 1, 'client_seed': 'a'}",
+              '{"game_id": "mines", "bet_amount": 1e3, "client_seed": "a", "game_data": {"mines": 5.0, "target": "50"}}']
+    rows = [(i, None, 1, body) for i, body in enumerate(bodies)]
+    found = parse_bet_requests(spark.createDataFrame(rows, "seq long, ts timestamp, user_id long, body string"))
+    found = found.orderBy("seq").collect()
+    assert [r.status for r in found] == ["ok"] * 2 + ["missing_params"] * 4 + ["malformed"] * 3 + ["ok"]
+    assert (found[-1].bet_amount, found[-1].mines, found[-1].target) == (1000, 5, 50.0)

@@ -17,10 +17,11 @@ ROUND_RESULT_SCHEMA = (
 # is accepted and can be tested for falsiness), with a column that receives the
 # text of bodies that are not one JSON object.
 BET_BODY_SCHEMA = "game_id string, bet_amount string, client_seed string, game_data string, _malformed string"
-BET_BODY_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+BET_BODY_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed",
+                    "allowSingleQuotes": "false"}
 
 # The game-specific inputs of a request.
-GAME_DATA_SCHEMA = "target double, condition string, choice string, risk string, mines int, clicks array<int>"
+GAME_DATA_SCHEMA = "target string, condition string, choice string, risk string, mines string, clicks array<int>"
 
 RESULT_MESSAGE_SCHEMA = (
     "action string, result string, newBalance double"
@@ -30,7 +31,17 @@ RESULT_MESSAGE_INNER_SCHEMA = "isWin boolean, payout double"
 
 def is_json_object(text: Column) -> Column:
     """True when the text (white space around it allowed) is one JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    # The parser stops at the end of a value; inside an array, text after it is an error.
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first, second = (F.try_variant_get(values, f"$[{i}]", "variant") for i in (0, 1))
+    return F.coalesce(F.schema_of_variant(first).startswith("OBJECT") & second.isNull()
+                      & text.rlike(r"\}\s*$"), F.lit(False))
+
+
+def whole_number(text: Column) -> Column:
+    """The integer a number stands for, also when it is written like 100.0 or 1e2; else null."""
+    number = text.try_cast("double")
+    return F.coalesce(text.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
 
 
 def parse_round_result(result: Column) -> Column:

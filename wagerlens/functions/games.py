@@ -20,7 +20,7 @@ from wagerlens.functions.draws import draw_hash, nonce_text, unit_draw, unit_val
 GAMES = ("dice", "coinflip", "slots", "crash", "plinko", "mines")
 
 # Slot symbols in weight order: cherry, lemon, orange, grapes, star, seven.
-SLOT_SYMBOLS = ["\U0001F352", "\U0001F34B", "\U0001F34A", "\U0001F347", "⭐", "7️⃣"]
+SLOT_SYMBOLS = ["🍒", "🍋", "🍊", "🍇", "⭐", "7️⃣"]
 # Reel weights 30, 25, 20, 15, 7, 3 as cumulative cut-offs out of 100.
 SLOT_CUTOFFS = [30, 55, 75, 90, 97, 100]
 # Three-alike pay multipliers per symbol, before the 0.95 house factor.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlens.functions.documents import BET_BODY_OPTIONS, BET_BODY_SCHEMA, GAME_DATA_SCHEMA
+from wagerlens.functions.documents import (BET_BODY_OPTIONS, BET_BODY_SCHEMA, GAME_DATA_SCHEMA, is_json_object,
+                                           whole_number)
 from wagerlens.functions.sizing import broadcast_if_small
 
 PARSED_COLUMNS = ["seq", "ts", "user_id", "game_id", "bet_amount", "client_seed", "target",
@@ -17,10 +18,14 @@ ADMISSION_STATUSES = ("malformed", "missing_params", "user_not_found", "banned",
                       "insufficient_balance", "game_not_found", "bet_out_of_range", "ok")
 
 
-def _falsy(raw: Column) -> Column:
-    """A required parameter is missing when absent, null, false, empty or 0."""
-    return (raw.isNull() | raw.isin("", "false")
-            | F.coalesce(raw.try_cast("double") == F.lit(0.0), F.lit(False)))
+def _falsy(body: Column, field: str) -> Column:
+    """A required parameter is missing when absent, null, false, empty or the
+    number 0; the texts "0" and "false" are values."""
+    value = F.try_variant_get(F.try_parse_json(body), f"$.{field}", "variant")
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    number = F.coalesce(text.try_cast("double") == F.lit(0.0), F.lit(False))
+    return (F.coalesce(kind, F.lit("VOID")) == "VOID") | (F.coalesce(text, F.lit("-")) == "") | (
+        (kind == "BOOLEAN") & (text == "false")) | (~kind.isin("STRING", "BOOLEAN") & number)
 
 
 def parse_bet_requests(requests: DataFrame) -> DataFrame:
@@ -31,7 +36,7 @@ def parse_bet_requests(requests: DataFrame) -> DataFrame:
     falsiness, then typed), the game inputs from the raw ``game_data`` object.
     """
     doc = F.from_json(F.col("body"), BET_BODY_SCHEMA, BET_BODY_OPTIONS)
-    well_formed = doc.isNotNull() & doc.getField("_malformed").isNull()
+    well_formed = doc.isNotNull() & doc.getField("_malformed").isNull() & is_json_object(F.col("body"))
     data = F.from_json(doc.getField("game_data"), GAME_DATA_SCHEMA)
     game_id, amount, seed = (doc.getField(c) for c in ("game_id", "bet_amount", "client_seed"))
 
@@ -39,16 +44,17 @@ def parse_bet_requests(requests: DataFrame) -> DataFrame:
         return F.when(well_formed, c)
 
     risk = data.getField("risk")
-    mines = data.getField("mines")
+    mines = whole_number(data.getField("mines")).try_cast("int")
     status = (F.when(~well_formed, F.lit("malformed"))
-              .when(_falsy(game_id) | _falsy(amount) | _falsy(seed), F.lit("missing_params"))
+              .when(_falsy(F.col("body"), "game_id") | _falsy(F.col("body"), "bet_amount")
+                    | _falsy(F.col("body"), "client_seed"), F.lit("missing_params"))
               .otherwise(F.lit("ok")))
     return requests.select(
         "seq", "ts", "user_id",
         parsed(game_id).alias("game_id"),
-        parsed(amount.try_cast("bigint")).alias("bet_amount"),
+        parsed(whole_number(amount)).alias("bet_amount"),
         parsed(seed).alias("client_seed"),
-        parsed(data.getField("target")).alias("target"),
+        parsed(data.getField("target").try_cast("double")).alias("target"),
         parsed(data.getField("condition")).alias("condition"),
         parsed(data.getField("choice")).alias("choice"),
         parsed(F.when(risk.isNull() | (risk == ""), F.lit("medium")).otherwise(risk)).alias("risk"),

@@ -22,7 +22,6 @@ from wagerlens.sources.store import read_store
 from wagerlens.sources.tables import read_table
 
 DAY_WATERMARK = "1 day"
-BONUS_LATENESS = "36 hours"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -100,27 +99,27 @@ def stream_daily_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Daily bonus --------------------------------------------------------------------
 
+GRANT_DDL = ("user_id bigint, amount bigint, type string, created_at timestamp, description string, day date, "
+             "batch bigint")
+
+
 def daily_bonus_stream(claims: DataFrame, players: DataFrame, out: str, checkpoint: str, once: bool = True):
     """One grant per known player and UTC day, never emitted twice.
 
-    A stream-static semi join keeps known players; ``dropDuplicatesWithinWatermark``
-    on ``(user_id, day)`` keeps state only while claims may still arrive (the
-    watermark trails the latest claim time by 36 hours; claims later than that
-    are dropped).  Each micro-batch writes its grants to its own folder, so a replayed
+    A stream-static semi join keeps known players.  A claim counts however late
+    it arrives, since repeats are found in the stored grants of its day.  Each micro-batch writes its grants to its own folder, so a replayed
     batch overwrites instead of duplicating; a grant already written by an
     earlier batch is skipped.
     """
     spark = claims.sparkSession
     known = players.select(F.col("id").alias("user_id")).distinct()
     grants = (claims.join(known, "user_id", "left_semi")
-              .withColumn("day", F.to_date("ts"))
-              .withWatermark("ts", BONUS_LATENESS)
-              .dropDuplicatesWithinWatermark(["user_id", "day"]))
+              .withColumn("day", F.to_date("ts")))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", "day", "ts").dropDuplicates(["user_id", "day"]).persist()
         days = [r[0] for r in rows.select("day").distinct().collect()]
-        earlier = read_store(spark, f"{out}/grants")
+        earlier = read_store(spark, f"{out}/grants", GRANT_DDL)
         if earlier is not None and days:
             earlier = earlier.filter(F.col("day").isin(days) & (F.col("batch") != F.lit(batch_id)))
             rows = rows.join(earlier.select("user_id", "day"), ["user_id", "day"], "left_anti")
@@ -140,7 +139,7 @@ def stream_daily_bonus_job(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream-daily-bonus")
     _run(daily_bonus_stream(read_stream(spark, folder, "bonus_claims"), read_table(spark, folder, "players"),
                             f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out/grants").select("user_id", "day", "amount")
+    return spark.read.schema(GRANT_DDL).parquet(f"{root}/out/grants").select("user_id", "day", "amount")
 
 
 # Bet requests -------------------------------------------------------------------
@@ -268,17 +267,16 @@ WALLET_EVENT_DDL = ("seq bigint, user_id bigint, kind string, static_status stri
                     "clicks array<int>, plinko_rows int, grid_size int")
 
 
-def stream_wallets_job(spark: SparkSession, folder: str, nonce_mode: str = "add",
-                       max_files: int = 64) -> DataFrame:
+def stream_wallets_job(spark: SparkSession, folder: str, nonce_mode: str = "add") -> DataFrame:
     """Final wallet state per known player after streaming bets and claims.
-    ``max_files`` bounds each fold micro-batch, and with it the rows a player
-    can bring to one state update."""
+
+    All enriched events are folded in one micro-batch: their files are not in
+    order of ``seq``, so a limit on files would fold later events first."""
     root = run_folder(spark, "stream-wallets")
     _run(enrich_wallet_stream(read_stream(spark, folder, "bet_requests"), read_stream(spark, folder, "bonus_claims"),
                               read_table(spark, folder, "players"), read_table(spark, folder, "game_catalog"),
                               read_table(spark, folder, "seed_events"), f"{root}/events", f"{root}/cp-enrich"))
-    enriched = (spark.readStream.schema(WALLET_EVENT_DDL).option("maxFilesPerTrigger", max_files)
-                .parquet(f"{root}/events"))
+    enriched = spark.readStream.schema(WALLET_EVENT_DDL).parquet(f"{root}/events")
     _run(wallets_stream(enriched, f"{root}/statuses", f"{root}/cp-fold", nonce_mode))
     return wallet_state_table(spark.read.parquet(f"{root}/statuses"), spark.read.parquet(f"{root}/events"))
 
