@@ -79,7 +79,9 @@ def text_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     new[1:] = (np.diff(at) != 1) | (least[at[1:]] != least[at[:-1]])
     begin = np.flatnonzero(new)
     starts = at[begin]
-    return grams[(~over == grams) & (over != LAST)], starts, np.diff(np.append(begin, len(at))), least[starts]
+    # Least hashes crowd at the low end; mixed again, they spread evenly over the buckets.
+    return (mix(~grams[(~over == grams) & (over != LAST)]), starts, np.diff(np.append(begin, len(at))),
+            mix(~least[starts]))
 
 
 def sort_directly(data: np.ndarray, at: np.ndarray) -> np.ndarray:
