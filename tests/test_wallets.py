@@ -22,6 +22,7 @@ def test_every_transition_is_consistent(spark, odd):
                                    t["seed_events"])
     out = wallets.fold_wallets(events).join(events.select("seq", "bet_amount", "server_seed", "client_seed",
                                                           "game_id"), "seq")
+    known = {r.id for r in t["players"].select("id").collect()}
     parsed = {r.seq: r for r in parse_bet_requests(t["bet_requests"]).collect()}
     per_user = defaultdict(list)
     for r in out.collect():
@@ -30,7 +31,7 @@ def test_every_transition_is_consistent(spark, odd):
     for user, evs in per_user.items():
         balance, nonce = wallets.OPENING_BALANCE, 0
         for e in sorted(evs, key=lambda x: x.seq):
-            if e.status == "user_not_found":
+            if user not in known:
                 assert e.balance_after is None
                 continue
             if e.status == "granted":
@@ -86,9 +87,19 @@ def test_fast_path_equals_sequential_fold(spark, medium, odd):
         assert any(r[3] == "insufficient_balance" for r in fast.values())
 
 
-def test_both_methods_of_the_job_agree(spark, small):
+def test_bonus_days_and_unknown_players(spark, small):
+    """Made-up claims: late ones count for their own day; unknown players have no balance."""
     t = _tables(spark, small)
-    args = (t["bet_requests"], t["bonus_claims"], t["players"], t["game_catalog"], t["seed_events"])
-    folded = {tuple(r) for r in wallets.replay_wallets(*args, method="fold").collect()}
-    speculated = {tuple(r) for r in wallets.replay_wallets(*args, method="speculate").collect()}
-    assert folded == speculated
+    player = t["players"].filter(~F.col("is_banned")).first().id
+    claims = spark.createDataFrame(
+        [(1, "2026-04-03 10:00:00", player), (2, "2026-04-01 10:00:00", player), (3, "2026-04-01 09:00:00", player),
+         (4, "2026-04-03 11:00:00", player), (5, "2026-04-03 11:00:00", -5)],
+        "seq bigint, ts string, user_id bigint").withColumn("ts", F.col("ts").cast("timestamp"))
+    requests = spark.createDataFrame([(6, None, -5, "{}"), (7, None, player, "junk")],
+                                     "seq bigint, ts timestamp, user_id bigint, body string")
+    events = wallets.wallet_events(requests, claims, t["players"], t["game_catalog"], t["seed_events"])
+    expected = {1: ("granted", 20000), 2: ("granted", 30000), 3: ("already_claimed", 30000),
+                4: ("already_claimed", 30000), 5: ("user_not_found", None), 6: ("missing_params", None),
+                7: ("malformed", 30000)}
+    for out in (wallets.fold_wallets(events), wallets.replay_wallets_fast(events)):
+        assert {r.seq: (r.status, r.balance_after) for r in out.collect()} == expected

@@ -6,7 +6,7 @@ not depend on the balance (parsing, static admission checks, the seed in
 force, the claim's day, the game settings) is computed first with DataFrame
 operations; then events are hash-partitioned by player, sorted by seq inside
 each partition, and one pass over the sorted stream carries each player's
-state (balance, nonce, counters, last bonus day) across Arrow batches.  A
+state (balance, nonce, counters, bonus days) across Arrow batches.  A
 player's events are streamed, never materialised as one group; players fold in
 parallel across partitions.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wagerlens.functions import games, rules
 from wagerlens.functions.documents import config_int
 from wagerlens.functions.ordered import ordered_scan
-from wagerlens.functions.sizing import broadcast_if_small, estimated_bytes
+from wagerlens.functions.sizing import broadcast_if_small
 from wagerlens.operators.requests import admit_bets, parse_bet_requests
 from wagerlens.operators.seeds import seed_and_nonce
 from wagerlens.operators.settlement import game_outcome
@@ -40,26 +40,33 @@ _BEFORE_FUNDS = ("malformed", "missing_params", "user_not_found", "banned")
 
 def wallet_events(requests: DataFrame, claims: DataFrame, players: DataFrame, catalog: DataFrame,
                   seed_events: DataFrame, levels: int | None = None) -> DataFrame:
-    """Bets and claims with every balance-independent verdict precomputed."""
+    """Bets and claims with every balance-independent verdict precomputed.
+
+    ``known`` tells whether the player exists.  Of a known player's claims in
+    one UTC day the first by seq is ``ok``, the others ``already_claimed``.
+    """
+    known = players.select(F.col("id").alias("user_id"), F.lit(True).alias("__known")).distinct()
+    is_known = F.col("__known").isNotNull()
     admitted = admit_bets(parse_bet_requests(requests), players, catalog, check_funds=False)
     seeded = seed_and_nonce(admitted, seed_events, levels=levels, active=F.col("status") == "ok").drop("seed_hash")
     config = broadcast_if_small(catalog.select(F.col("id").alias("__cfg_id"), F.col("config").alias("__config")))
     rows = config_int(F.col("__config"), "rows")
     grid = config_int(F.col("__config"), "grid_size")
-    bets = (seeded.join(config, F.col("game_id") == F.col("__cfg_id"), "left")
-            .select("seq", "user_id", F.lit("bet").alias("kind"), F.col("status").alias("static_status"),
+    bets = (seeded.join(config, F.col("game_id") == F.col("__cfg_id"), "left").join(known, "user_id", "left")
+            .select("seq", "user_id", F.lit("bet").alias("kind"), is_known.alias("known"), F.col("status").alias("static_status"),
                     "bet_amount", F.lit(None).cast("date").alias("day"), "seed_status", "server_seed",
                     "client_seed", "game_id", "target", "condition", "choice", "risk", "mines", "clicks",
                     F.when(F.coalesce(rows, F.lit(0)) != 0, rows).otherwise(F.lit(games.DEFAULT_PLINKO_ROWS))
                     .alias("plinko_rows"),
                     F.when(F.coalesce(grid, F.lit(0)) != 0, grid).otherwise(F.lit(games.DEFAULT_GRID_SIZE))
                     .alias("grid_size")))
-    known = players.select(F.col("id").alias("user_id"), F.lit(True).alias("__known")).distinct()
-    bonus = (claims.join(known, "user_id", "left")
-             .select("seq", "user_id", F.lit("bonus").alias("kind"),
-                     F.when(F.col("__known").isNull(), F.lit("user_not_found")).otherwise(F.lit("ok"))
-                     .alias("static_status"),
-                     F.lit(None).cast("bigint").alias("bet_amount"), F.to_date("ts").alias("day")))
+    taps = claims.select("seq", "user_id", F.to_date("ts").alias("day")).dropDuplicates(["seq"])
+    first = taps.groupBy("user_id", "day").agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("__first"))
+    bonus = (taps.join(known, "user_id", "left").join(first, "seq", "left")
+             .select("seq", "user_id", F.lit("bonus").alias("kind"), is_known.alias("known"),
+                     F.when(~is_known, F.lit("user_not_found")).when(F.col("__first"), F.lit("ok"))
+                     .otherwise(F.lit("already_claimed")).alias("static_status"),
+                     F.lit(None).cast("bigint").alias("bet_amount"), "day"))
     return bets.unionByName(bonus, allowMissingColumns=True)
 
 
@@ -70,12 +77,11 @@ def _fold(batches, nonce_mode: str, opening: int, bonus: int, emit_state: bool):
 
     def fresh(ev):
         state = {"user_id": ev.user_id, "balance": opening, "last_nonce": 0, "total_wagered": 0, "total_won": 0,
-                 "games_played": 0, "last_bonus_day": None, "last_seq": None, "events": 0}
+                 "games_played": 0, "last_bonus_day": None, "last_seq": None, "bonus_days": [], "events": 0}
         start_balance = _value(getattr(ev, "start_balance", None))
         if start_balance is not None:
             state["balance"] = int(start_balance)
             state["last_nonce"] = int(_value(ev.start_nonce) or 0)
-            state["last_bonus_day"] = _as_date(getattr(ev, "start_bonus_day", None))
         return state
 
     for pdf in batches:
@@ -120,15 +126,17 @@ def _apply(ev, state, nonce_mode, bonus):
     """Apply one event to a player's state; return its status, nonce, payout
     and the balance after it (null for unknown players)."""
     static = ev.static_status
-    if static == "user_not_found":
+    if not ev.known:
         return static, None, None, None
     state["events"] += 1
     state["last_seq"] = int(ev.seq)
     if ev.kind == "bonus":
         day = _as_date(ev.day)
-        last = state["last_bonus_day"]
-        if last is None or day > last:
-            state["last_bonus_day"] = day
+        number = day.toordinal() if day else 0
+        # Earlier runs of a stream may have granted the day.
+        if static == "ok" and number not in state["bonus_days"]:
+            state["bonus_days"].append(number)
+            state["last_bonus_day"] = max(filter(None, (state["last_bonus_day"], day)), default=None)
             state["balance"] += bonus
             return "granted", None, None, state["balance"]
         return "already_claimed", None, None, state["balance"]
@@ -178,9 +186,7 @@ def fold_wallets(events: DataFrame, nonce_mode: str = "add", opening: int = OPEN
 def _speculate(events: DataFrame, nonce_mode: str, opening: int, bonus: int) -> DataFrame:
     """Every event under the assumption that every playable bet is accepted.
 
-    Bonus grants do not depend on the balance: a known player's claim is
-    granted exactly when its day is later than every earlier claim day, so
-    they come from a running maximum.  With all playable bets accepted, the
+    Bonus grants do not depend on the balance.  With all playable bets accepted, the
     nonce is a running count and the payouts are plain column expressions
     (JVM side, in parallel); the balance before each event is a running sum.
     The result is exact for each player up to the first playable bet that the
@@ -191,10 +197,8 @@ def _speculate(events: DataFrame, nonce_mode: str, opening: int, bonus: int) ->
              | ((F.col("game_id") == "plinko") & games.plinko_table(F.col("risk")).isNull()))
     playable = bet & (F.col("static_status") == "ok") & F.coalesce(
         F.col("seed_status").isin("own", "shared"), F.lit(False)) & ~error
-    claim = (F.col("kind") == "bonus") & (F.col("static_status") == "ok")
-    first = ordered_scan(events.withColumn("__playable", playable).withColumn("__claim", claim),
-                         "user_id", "seq", sums={"__prior_bets": F.col("__playable").cast("int")},
-                         maxes={"__prior_day": F.when(F.col("__claim"), F.col("day"))}, inclusive=False)
+    first = ordered_scan(events.withColumn("__playable", playable), "user_id", "seq",
+                         sums={"__prior_bets": F.col("__playable").cast("int")}, inclusive=False)
     first = first.withColumn("__nonce", F.col("__prior_bets") + 1)
     stage, outcome = game_outcome(
         F.col("game_id"), F.col("server_seed"), F.col("client_seed"), F.col("__nonce"), F.col("target"),
@@ -205,7 +209,7 @@ def _speculate(events: DataFrame, nonce_mode: str, opening: int, bonus: int) ->
                .withColumn("__payout", games.floored_payout(F.col("bet_amount"), F.col("__o.is_win"),
                                                             F.col("__o.multiplier")))
                .drop("__o", *stage.keys()))
-    granted = F.col("__claim") & (F.col("__prior_day").isNull() | (F.col("day") > F.col("__prior_day")))
+    granted = (F.col("kind") == "bonus") & (F.col("static_status") == "ok")
     delta = (F.when(granted, F.lit(bonus))
              .when(F.col("__playable"), F.col("__payout") - F.col("bet_amount"))
              .otherwise(F.lit(0)))
@@ -222,7 +226,7 @@ def replay_wallets_fast(events: DataFrame, nonce_mode: str = "add", opening: int
     run out.  Up to a player's first playable bet that the balance cannot
     cover, that is the exact history.  From that bet on, the player's events
     go through the ordered fold, started from the exact state there (balance,
-    last nonce, last bonus day).  Players who never run short need no fold.
+    last nonce).  Players who never run short need no fold.
     The speculative table feeds three branches, so it is written once with a
     reliable checkpoint under ``spark.checkpoint.dir`` (which also cuts its
     lineage) instead of being recomputed per branch.
@@ -232,14 +236,13 @@ def replay_wallets_fast(events: DataFrame, nonce_mode: str = "add", opening: int
     short = F.col("__playable") & (F.col("__before") < F.col("bet_amount"))
     breaks = (spec.filter(short).groupBy("user_id")
               .agg(F.min_by(F.struct(F.col("seq").alias("seq"), F.col("__before").alias("balance"),
-                                     F.col("__prior_bets").alias("nonce"), F.col("__prior_day").alias("day")),
+                                     F.col("__prior_bets").alias("nonce")),
                             F.col("seq")).alias("__break")))
     x = spec.join(breaks, "user_id", "left")
     head = x.filter(F.col("__break").isNull() | (F.col("seq") < F.col("__break.seq")))
     tail = x.filter(F.col("__break").isNotNull() & (F.col("seq") >= F.col("__break.seq")))
 
-    unknown = F.col("static_status") == "user_not_found"
-    after = F.when(~unknown, F.col("__before") + F.col("__delta"))
+    after = F.when(F.col("known"), F.col("__before") + F.col("__delta"))
     bet_status = (F.when(F.col("static_status").isin(*_BEFORE_FUNDS), F.col("static_status"))
                   .when(F.coalesce(F.col("__before") < F.col("bet_amount"), F.lit(False)),
                         F.lit("insufficient_balance"))
@@ -248,8 +251,7 @@ def replay_wallets_fast(events: DataFrame, nonce_mode: str = "add", opening: int
                   .when(~F.col("__playable"), F.lit("error"))
                   .otherwise(F.lit("settled")))
     status = (F.when(F.col("kind") == "bonus",
-                     F.when(unknown, F.lit("user_not_found"))
-                     .when(F.col("__granted"), F.lit("granted")).otherwise(F.lit("already_claimed")))
+                     F.when(F.col("__granted"), F.lit("granted")).otherwise(F.col("static_status")))
               .otherwise(bet_status))
     settled = status == "settled"
     exact = head.select("seq", "user_id", "kind", status.alias("status"),
@@ -258,31 +260,11 @@ def replay_wallets_fast(events: DataFrame, nonce_mode: str = "add", opening: int
                         after.cast("bigint").alias("balance_after"))
     started = (tail.withColumn("start_balance", F.col("__break.balance"))
                .withColumn("start_nonce", F.col("__break.nonce"))
-               .withColumn("start_bonus_day", F.col("__break.day"))
-               .select(*events.columns, "start_balance", "start_nonce", "start_bonus_day"))
+               .select(*events.columns, "start_balance", "start_nonce"))
     return exact.unionByName(fold_wallets(started, nonce_mode, opening, bonus))
 
 
-# Request logs at least this large (optimizer estimate) settle players in
-# parallel first and fold only from each player's first shortfall; smaller
-# logs are folded directly, which costs fewer stages.
-SPECULATE_FROM_BYTES = 256 * 1024 * 1024
-
-
 def replay_wallets(requests: DataFrame, claims: DataFrame, players: DataFrame, catalog: DataFrame,
-                   seed_events: DataFrame, nonce_mode: str = "add", levels: int | None = None,
-                   method: str = "auto") -> DataFrame:
-    """Status, nonce, payout and balance after each bet and bonus claim.
-
-    ``method`` is ``fold`` (one ordered pass per player), ``speculate``
-    (:func:`replay_wallets_fast`) or ``auto``, which picks ``speculate`` for
-    request logs of at least :data:`SPECULATE_FROM_BYTES`.  Both are exact.
-    """
-    events = wallet_events(requests, claims, players, catalog, seed_events, levels)
-    if method == "auto":
-        method = "speculate" if estimated_bytes(requests) >= SPECULATE_FROM_BYTES else "fold"
-    if method == "speculate":
-        return replay_wallets_fast(events, nonce_mode)
-    if method == "fold":
-        return fold_wallets(events, nonce_mode)
-    raise ValueError(f"method must be auto, fold or speculate, got {method!r}")
+                   seed_events: DataFrame, nonce_mode: str = "add", levels: int | None = None) -> DataFrame:
+    """Status, nonce, payout and balance after each bet and bonus claim."""
+    return replay_wallets_fast(wallet_events(requests, claims, players, catalog, seed_events, levels), nonce_mode)

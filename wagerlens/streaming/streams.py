@@ -193,19 +193,19 @@ def stream_login_audit_job(spark: SparkSession, folder: str, token: str | None =
 
 def _wallet_state_fn(nonce_mode: str, opening: int, bonus: int):
     state_cols = ["balance", "last_nonce", "total_wagered", "total_won", "games_played", "last_bonus_day",
-                  "last_seq"]
+                  "last_seq", "bonus_days"]
 
     def step(key, frames, state):
         (user_id,) = key
         if state.exists:
             values = dict(zip(state_cols, state.get))
-            current = {"user_id": user_id, **values, "events": 1}
+            current = {"user_id": user_id, **values, "bonus_days": list(values["bonus_days"]), "events": 1}
             if current["last_bonus_day"] is not None and not hasattr(current["last_bonus_day"], "year"):
                 current["last_bonus_day"] = pd.Timestamp(current["last_bonus_day"]).date()
         else:
             current = {"user_id": user_id, "balance": opening, "last_nonce": 0, "total_wagered": 0,
                        "total_won": 0, "games_played": 0, "last_bonus_day": None, "last_seq": None,
-                       "events": 0}
+                       "bonus_days": [], "events": 0}
         batch = pd.concat(list(frames)).sort_values("seq")
         out = []
         for ev in batch.itertuples(index=False):
@@ -227,12 +227,13 @@ def wallets_stream(events: DataFrame, out: str, checkpoint: str, nonce_mode: str
 
     Rows reach the state function unordered, so each player's rows are sorted
     by seq first; an event at or below the player's last processed seq is
-    ``late`` and changes nothing.  State (balance, nonce, counters, last bonus
-    day, last seq) lives in the checkpoint and survives a restart.
+    ``late`` and changes nothing.  State (balance, nonce, counters, bonus
+    days, last seq) lives in the checkpoint and survives a restart.
     """
     ship_library(events.sparkSession)
     state_schema = ("balance bigint, last_nonce bigint, total_wagered bigint, total_won bigint, "
-                    "games_played bigint, last_bonus_day date, last_seq bigint")
+                    "games_played bigint, last_bonus_day date, last_seq bigint, "
+                    "bonus_days array<int>")
     statuses = (events.groupBy("user_id").applyInPandasWithState(
         _wallet_state_fn(nonce_mode, opening, bonus), wallets.EVENT_SCHEMA, state_schema, "append",
         GroupStateTimeout.NoTimeout))
@@ -261,7 +262,7 @@ def enrich_wallet_stream(requests: DataFrame, claims: DataFrame, players: DataFr
     return writer.start()
 
 
-WALLET_EVENT_DDL = ("seq bigint, user_id bigint, kind string, static_status string, bet_amount bigint, "
+WALLET_EVENT_DDL = ("seq bigint, user_id bigint, kind string, known boolean, static_status string, bet_amount bigint, "
                     "day date, seed_status string, server_seed string, client_seed string, game_id string, "
                     "target double, condition string, choice string, risk string, mines int, "
                     "clicks array<int>, plinko_rows int, grid_size int")
