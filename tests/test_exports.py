@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
-from wagerlens.sources.exports import CANONICAL, canonicalise, load_tables
+from wagerlens.sources.exports import CANONICAL, canonicalise, column_report, load_tables
 from wagerlens.sources.tables import read_table
 
 
@@ -33,3 +33,14 @@ def test_missing_columns_take_defaults(spark):
     df = spark.createDataFrame([(1, "amy")], "id bigint, username string")
     row = canonicalise(df, "players").first()
     assert (row.balance, row.language_code, row.is_banned, row.games_played) == (10000, "en", False, 0)
+
+
+def test_stored_nulls_stay_and_unreadable_values_are_counted(spark):
+    """Made-up players with a null language and a balance that is no number."""
+    df = spark.createDataFrame([(1, None, "oops"), (2, "de", "250")], "id bigint, language_code string, balance string")
+    assert [(r.language_code, r.balance) for r in canonicalise(df, "players").orderBy("id").collect()] == [
+        (None, None), ("de", 250)]
+    report = {r.column_name: (r.rows, r.nulls, r.unreadable) for r in column_report(df, "players").collect()}
+    assert len(report) == len(CANONICAL["players"])
+    assert report["balance"] == (2, 1, 1) and report["language_code"] == (2, 1, 0)
+    assert report["is_banned"] == (2, 0, 0) and report["username"] == (2, 2, 0)

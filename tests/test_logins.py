@@ -69,3 +69,12 @@ def test_sessions_group_repeated_strings(spark):
         (3, 1, _at(1704070000), _at(1704160000))
     assert got[7].signed_at == _at(1704067200)
     assert (got[8].logins, got[8].after_expiry) == (1, 0)
+
+
+def test_strings_seen_only_after_expiry_form_sessions(spark):
+    """Made-up logins, signed with the test token."""
+    from wagerlens.operators.logins import login_sessions
+    pairs = [("auth_date", "1704067200"), ("user", '{"id":9}')]
+    text = f"auth_date=1704067200&user={quote(pairs[1][1])}&hash={_sign(pairs)}"
+    df = spark.createDataFrame([(1, _at(1704160000), text)], "seq bigint, ts timestamp, init_data string")
+    assert [(r.user_id, r.logins, r.after_expiry) for r in login_sessions(df, TOKEN).collect()] == [(9, 1, 1)]

@@ -92,15 +92,16 @@ def login_sessions(logins: DataFrame, token: str) -> DataFrame:
     validly signed arrivals of one string for one user form a session: first
     and last arrival, number of arrivals, the signed time, and how many
     arrivals came after the signature had expired (more than a day old).
+    Strings that name no user form no session.
     """
     audited = audit_logins(logins, token).select("seq", "status", "user_id")
     signed = (logins.select("seq", "ts", "init_data").join(audited, "seq")
               .filter(F.col("status").isin("ok", "expired") & F.col("init_data").isNotNull()))
     pairs = F.filter(F.split(F.col("init_data"), "&"), lambda p: F.startswith(p, F.lit("auth_date=")))
     auth = F.coalesce(F.substr(F.get(pairs, 0), F.lit(11)).try_cast("bigint"), F.lit(0))
-    users = (signed.filter(F.col("status") == "ok")
-             .groupBy("init_data").agg(F.max("user_id").alias("__user")))
-    return (signed.join(users, "init_data")
+    named = F.get(F.filter(_pairs(F.col("init_data")), lambda p: p.getField("k") == "user"), 0).getField("v")
+    return (signed.withColumn("__user", F.from_json(named, "id bigint").getField("id"))
+            .filter(F.col("__user").isNotNull())
             .withColumn("__auth", auth)
             .groupBy(F.col("__user").alias("user_id"), F.sha2(F.col("init_data"), 256).alias("session"))
             .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),

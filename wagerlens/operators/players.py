@@ -33,9 +33,10 @@ def upsert_users(players: DataFrame, updates: DataFrame, opening: int = OPENING_
     merged = u.groupBy(F.col("user_id").alias("id")).agg(
         last_set("username"), last_set("first_name"), last_set("last_name"),
         F.max_by("language_code", "seq").alias("__lang"),
-        F.min("ts").alias("__first_ts"), F.max("ts").alias("__last_ts"))
+        F.min_by("ts", "seq").alias("__first_ts"), F.max_by("ts", "seq").alias("__last_ts"),
+        F.lit(True).alias("__seen"))
     x = players.withColumn("__stored", F.lit(True)).join(merged, "id", "full")
-    seen = F.col("__last_ts").isNotNull()
+    seen = F.col("__seen").isNotNull()
     known = F.col("__stored").isNotNull()
     lang = F.when(F.coalesce(F.col("__lang"), F.lit("")) == "", F.lit("en")).otherwise(F.col("__lang"))
 

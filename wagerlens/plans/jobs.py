@@ -334,17 +334,14 @@ EXPORTED_TABLES = ("players", "game_catalog", "game_rounds", "wallet_ledger", "s
 
 
 def load_tables(spark, folder, fmt: str = "parquet", dialect: str = "postgres"):
-    """Load each exported table into its canonical schema and report its size."""
+    """Load each exported table into its canonical schema and report every column's nulls and unreadable values."""
     from functools import reduce
 
-    from wagerlens.sources.exports import load_tables as load
+    from wagerlens.sources.exports import column_report, read_export
     ensure_utc(spark)
-    parts = []
-    for name in EXPORTED_TABLES:
-        df = load(spark, f"{folder.rstrip('/')}/{name}.{fmt}", name, fmt, dialect)
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return reduce(DataFrame.unionByName, [
+        column_report(read_export(spark, f"{folder.rstrip('/')}/{name}.{fmt}", fmt, dialect), name)
+        for name in EXPORTED_TABLES])
 
 
 # Further reports ----------------------------------------------------------------

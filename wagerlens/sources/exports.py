@@ -2,12 +2,14 @@
 
 PostgreSQL exports carry native types.  SQLite exports carry booleans as 0/1,
 timestamps as text and decimals as REAL; CSV and JSON exports carry text.  Every
-column is cast to its canonical type, and columns absent from an export get
-the DDL default.
+column is cast to its canonical type.  Columns absent from an export get the
+DDL default; stored nulls stay null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,34 +65,52 @@ def _canonical(c: Column, type_name: str) -> Column:
     return F.coalesce(text.try_cast(type_name), text.try_cast("double").try_cast(type_name))
 
 
-def canonicalise(df: DataFrame, table: str) -> DataFrame:
-    """Cast an export of ``table`` to the canonical schema with DDL defaults."""
+def canonicalise(df: DataFrame, table: str, also: Sequence[str] = ()) -> DataFrame:
+    """Cast an export of ``table`` to the canonical schema; absent columns get DDL defaults.
+
+    Nulls stay null, and values that cannot be read as the column's type become null.  ``also`` names further columns to keep."""
     present = set(df.columns)
     cols = []
     for name, type_name, default in CANONICAL[table]:
         if name in present:
             value = _canonical(F.col(name), type_name)
-            if default is not None:
-                value = F.coalesce(value, F.lit(default).cast(type_name))
         else:
             value = F.lit(default).cast(type_name)
         cols.append(value.alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *also)
+
+
+def column_report(raw: DataFrame, table: str) -> DataFrame:
+    """Per canonical column of an export: rows, nulls after loading, and values that could not be read."""
+    stored = {name: F.col(name) if name in raw.columns else F.lit(None) for name, _, _ in CANONICAL[table]}
+    both = canonicalise(raw.withColumns({f"__{name}": c.isNotNull() for name, c in stored.items()}), table,
+                        [f"__{name}" for name in stored])
+    counts = [F.struct(F.lit(name).alias("column_name"), F.count_if(F.col(name).isNull()).alias("nulls"),
+                       F.count_if(F.col(name).isNull() & F.col(f"__{name}")).alias("unreadable")) for name in stored]
+    return (both.agg(F.count(F.lit(1)).alias("rows"), F.array(*counts).alias("counts"))
+            .select(F.lit(table).alias("table_name"), "rows", F.inline("counts"))
+            .select("table_name", "column_name", "rows", "nulls", "unreadable"))
 
 
 def load_tables(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
                 dialect: str = "postgres") -> DataFrame:
     """Read an export of ``table`` (Parquet, CSV with a header, or JSON lines)
     from either dialect into the canonical schema."""
-    if table not in CANONICAL:
-        table = {v: k for k, v in SOURCE_NAMES.items()}.get(table, table)
+    return canonicalise(read_export(spark, path, fmt, dialect), canonical_name(table))
+
+
+def canonical_name(table: str) -> str:
+    """The table's name here, also when given the source system's."""
+    return {v: k for k, v in SOURCE_NAMES.items()}.get(table, table)
+
+
+def read_export(spark: SparkSession, path: str, fmt: str = "parquet", dialect: str = "postgres") -> DataFrame:
+    """An export as it is stored."""
     if fmt not in FORMATS or dialect not in DIALECTS:
         raise ValueError(f"format must be one of {FORMATS} and dialect one of {DIALECTS}")
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
-    elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    else:
-        raw = spark.read.option("primitivesAsString", True).json(path)
-    return canonicalise(raw, table)
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return spark.read.option("primitivesAsString", True).json(path)
