@@ -1,4 +1,4 @@
-"""Further reports over rounds: cash-out returns, plinko landings, seed reuse."""
+"""Further reports over rounds: cash-out returns, plinko landings, seed reuse, retention."""
 
 from __future__ import annotations
 
@@ -75,3 +75,37 @@ def seed_reuse_report(rounds: DataFrame, seed_commits: DataFrame) -> DataFrame:
         F.count_if(revealed_first).alias("after_reveal"),
         F.count_if(~F.col("registered")).alias("unregistered"),
         F.coalesce(F.sum(F.when(flagged, F.col("bet_amount"))), F.lit(0)).alias("stake_at_risk")))
+
+
+def player_retention(players: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Per weekly sign-up cohort and later week: how many of its players bet.
+
+    Weeks start on Monday, UTC; week 0 is the sign-up week.  Rounds from before
+    a player's cohort week, and players or rounds without a time, are left out.
+    """
+    week = F.date_trunc("week", "created_at").cast("date")
+    cohorts = (players.filter(F.col("created_at").isNotNull())
+               .select(F.col("id").alias("user_id"), week.alias("cohort_week")))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (rounds.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+              .select("user_id", week.alias("__week")).distinct())
+    number = F.expr("datediff(__week, cohort_week) div 7").cast("int")
+    return (active.join(cohorts, "user_id").filter(F.col("__week") >= F.col("cohort_week"))
+            .groupBy("cohort_week", number.alias("week_number")).agg(F.count(F.lit(1)).alias("active_players"))
+            .join(sizes, "cohort_week")
+            .select("cohort_week", "week_number", "cohort_size", "active_players",
+                    (F.col("active_players") / F.col("cohort_size")).alias("retention")))
+
+
+# Reference SQL (DuckDB) for weekly retention by sign-up cohort.
+PLAYER_RETENTION_SQL = """
+WITH p AS (SELECT id, CAST(date_trunc('week', timezone('UTC', created_at)) AS DATE) AS cohort_week FROM players
+           WHERE created_at IS NOT NULL),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM p GROUP BY cohort_week)
+SELECT cohort_week, CAST((CAST(date_trunc('week', timezone('UTC', r.created_at)) AS DATE) - cohort_week) // 7 AS INT) AS week_number,
+       any_value(cohort_size) AS cohort_size, count(DISTINCT p.id) AS active_players,
+       count(DISTINCT p.id) / any_value(cohort_size) AS retention
+FROM game_rounds r JOIN p ON p.id = r.user_id JOIN sizes USING (cohort_week)
+WHERE date_trunc('week', timezone('UTC', r.created_at)) >= cohort_week
+GROUP BY ALL
+"""

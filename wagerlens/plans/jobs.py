@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wagerlens.operators import (audit, catalog, insights, ledger, logins, parsing, players, replay, reports,
                                  requests, seeds, settlement)
-from wagerlens.session import ensure_utc
+from wagerlens.session import ensure_utc, run_folder
 from wagerlens.sources.tables import read_table
 
 # Made-up signing token of the bundled login logs; real deployments pass theirs.
@@ -364,3 +364,23 @@ def seed_reuse_report(spark, folder):
 def login_sessions(spark, folder, token: str = DEFAULT_LOGIN_TOKEN):
     """Sessions rebuilt from repeated signed login strings."""
     return logins.login_sessions(_t(spark, folder, "login_log"), token)
+
+
+def player_retention(spark, folder):
+    """Per weekly sign-up cohort, how many players still bet in each later week."""
+    return insights.player_retention(_t(spark, folder, "players"), _t(spark, folder, "game_rounds"))
+
+
+def wallet_state_audit(spark, folder):
+    """Stored balances and counters against those replayed from the raw logs."""
+    from wagerlens.operators import books
+    return books.wallet_state_audit(_t(spark, folder, "players"), _t(spark, folder, "bet_requests"),
+                                    replay_wallets(spark, folder))
+
+
+def rebuild_books(spark, folder):
+    """Rounds, ledger, player balances and daily totals rebuilt from the raw logs; returns the ledger."""
+    from wagerlens.operators import books
+    return books.rebuild_books(spark, run_folder(spark, "books"), *(
+        _t(spark, folder, name) for name in ("bet_requests", "bonus_claims", "players", "game_catalog", "seed_events")),
+        levels=_levels(spark, folder))
