@@ -25,8 +25,10 @@ from wagerlens.session import ship_library
 
 # At cosine 0.98, one table finds 99.9 % of the pairs with these values.
 TABLES, CELL, PROBES = 3, 0.2, 10
-# Entries that one task compares at a time; fuller cells are dealt to several tasks.
-CELL_SHARE, BLOCK = 20_000, 1024
+# Inhabitants and askers of a cell that one task compares; fuller cells are dealt to several tasks.
+CELL_SHARE = 20_000
+# Vectors compared at a time, so that even a block in which all are alike has few pairs.
+BLOCK = 512
 ENTRIES_PER_TASK = 50_000
 
 
@@ -100,6 +102,37 @@ def first_meeting(cells: np.ndarray, table: int, asker: np.ndarray, host: np.nda
     return ~before
 
 
+def cell_links(raw: np.ndarray, unit: np.ndarray, ids: np.ndarray, weight: np.ndarray, asks: np.ndarray,
+               home: np.ndarray, table: int, threshold: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the vectors of one share of a cell: the weight of their links that are
+    first met here, and a vector that each is connected to by those.
+
+    Pairs are counted block by block and not kept."""
+    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    cells, known = np.empty((len(ids), TABLES, PROBES + 1), np.int64), np.zeros(len(ids), bool)
+    askers, hosts = np.flatnonzero(asks), np.flatnonzero(home)
+    for i, j in product(range(0, len(askers), BLOCK), range(0, len(hosts), BLOCK)):
+        asking, hosting = askers[i: i + BLOCK], hosts[j: j + BLOCK]
+        a, b = np.nonzero(unit[asking] @ unit[hosting].T >= threshold)
+        a, b = asking[a], hosting[b]
+        a, b = a[a != b], b[a != b]
+        if not len(a):
+            continue
+        new = np.zeros(len(ids), bool)
+        new[a] = new[b] = True
+        new &= ~known
+        if new.any():
+            cells[new], known[new] = lattice_cells(raw[new], seed), True
+        first = first_meeting(cells, table, a, b, ids)
+        a, b = a[first], b[first]
+        np.add.at(links, a, weight[b])
+        np.add.at(links, b, weight[a])
+        apart = root[a] != root[b]
+        if apart.any():
+            root = smallest_linked(len(ids), root[a[apart]], root[b[apart]])[root]
+    return links, root
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.98, seed: int = 5) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors (vec_id, embedding, label)``.
 
@@ -137,45 +170,44 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, seed: int = 5) ->
 
     schema = "label int, v array<double>, id long, weight long, table long, home boolean, cell long"
     entries = groups.select(F.col("label").cast("int").alias("label"), "v", "id", "weight").mapInArrow(hash_cells, schema)
-    full = written(entries.filter("home").groupBy("label", "cell").agg(F.count(F.lit(1)).alias("__n"))
-                   .filter(F.col("__n") > CELL_SHARE)
-                   .select("label", "cell", F.ceil(F.col("__n") / CELL_SHARE).alias("__shares")), "full-cells")
-    shares = F.coalesce("__shares", F.lit(1))
-    # Inhabitants of a full cell are dealt out; those that ask visit every share.
+    full = written(entries.groupBy("label", "cell").agg(F.count(F.lit(1)).alias("__ask"), F.count_if("home").alias("__host"))
+                   .filter((F.col("__ask") > CELL_SHARE) & (F.col("__host") > 0))
+                   .select("label", "cell", F.ceil(F.col("__ask") / CELL_SHARE).alias("__asking"),
+                           F.ceil(F.col("__host") / CELL_SHARE).alias("__hosting")), "full-cells")
+    asking, hosting = (F.coalesce(c, F.lit(1).cast("long")) for c in ("__asking", "__hosting"))
+    # A full cell is a grid of shares: those that ask are dealt to its rows, its inhabitants to its columns too.
+    row, column = F.pmod(F.xxhash64("id", F.lit(1)), asking), F.pmod(F.xxhash64("id"), hosting)
+    along = F.sequence(row * hosting, row * hosting + hosting - 1)
+    down = F.sequence(column, column + (asking - 1) * hosting, hosting)
     dealt = (entries.join(full, ["label", "cell"], "left")
-             .withColumn("own", F.when(F.col("home"), F.pmod(F.xxhash64("id"), shares)).otherwise(-1))
-             .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))))
+             .withColumn("share", F.explode(F.when(F.col("home"), F.array_union(along, down)).otherwise(along)))
+             .withColumn("asks", F.floor(F.col("share") / hosting) == row)
+             .withColumn("home", F.col("home") & (F.col("share") % hosting == column)))
     buckets = max(1, groups.count() * TABLES * (PROBES + 1) // ENTRIES_PER_TASK)
-    dealt = dealt.select("id", "weight", "v", "label", "table", "cell", "share", (F.col("own") == F.col("share")).alias("home"),
+    dealt = dealt.select("id", "weight", "v", "label", "table", "cell", "share", "asks", "home",
                          F.pmod(F.xxhash64("label", "cell", "share"), F.lit(buckets)).alias("bucket"))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, weight, home = (table.column(c).to_numpy() for c in ("id", "weight", "home"))
+        ids, weight, asks, home = (table.column(c).to_numpy() for c in ("id", "weight", "asks", "home"))
         keys = np.stack([table.column(c).to_numpy() for c in ("share", "cell", "label")])
         order = np.lexsort(keys)
         cuts = np.flatnonzero(np.concatenate([[True], (np.diff(keys[:, order]) != 0).any(0)]))
         raw, tables = matrix(table.column("v")), table.column("table").to_numpy()
         v = raw / np.sqrt(np.einsum("ij,ij->i", raw, raw))[:, None]
-        found: list[tuple[np.ndarray, np.ndarray]] = []
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for rows in np.split(order, cuts[1:]):
-            hosts = rows[home[rows]]
-            for start in range(0, len(rows) if len(hosts) else 0, BLOCK):
-                asking = rows[start: start + BLOCK]
-                a, b = np.nonzero(v[asking] @ v[hosts].T >= threshold)
-                a, b = asking[a], hosts[b]
-                a, b = a[ids[a] != ids[b]], b[ids[a] != ids[b]]
-                if len(a):
-                    some, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-                    cells = lattice_cells(raw[some], seed)
-                    new = first_meeting(cells, tables[a[0]], at[:len(a)], at[len(a):], ids[some])
-                    found.append((a[new], b[new]))
-        a, b = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 2
-        nodes, at = np.unique(np.concatenate([ids[a], ids[b]]), return_inverse=True)
-        left, right = at[:len(a)], at[len(a):]
-        links = np.bincount(left, weight[b], len(nodes)) + np.bincount(right, weight[a], len(nodes))
-        return pa.table([pa.array(nodes.astype(np.int64)), pa.array(links.astype(np.int64)),
-                         pa.array(nodes[smallest_linked(len(nodes), left, right)].astype(np.int64))],
-                        names=["id", "links", "root"])
+            if len(rows) > 1 and home[rows].any():
+                links[rows], first = cell_links(raw[rows], v[rows], ids[rows], weight[rows], asks[rows], home[rows],
+                                                tables[rows[0]], threshold, seed)
+                root[rows] = rows[first]
+        some = np.flatnonzero(links)
+        nodes, at = np.unique(ids, return_inverse=True)
+        total = np.zeros(len(nodes), np.int64)
+        np.add.at(total, at, links)
+        low = smallest_linked(len(nodes), at[some], at[root[some]])
+        linked = total > 0
+        nodes, links, low = nodes[linked], total[linked], nodes[low[linked]]
+        return pa.table([pa.array(nodes), pa.array(links), pa.array(low)], names=["id", "links", "root"])
 
     linked = written(dealt.groupBy("bucket").applyInArrow(compare, "id long, links long, root long"), "vector-links")
     counts = linked.groupBy("id").agg(F.sum("links").alias("links"))
