@@ -14,6 +14,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,9 +140,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, seed: int = 5) ->
     Two vectors link when their labels are equal and not null and their cosine
     in double precision is at least ``threshold``.  ``n_links`` counts a
     vector's links, ``component_id`` is the smallest vec_id reachable over
-    links, and the vector of that id is kept.  Vectors that are null, empty,
-    zero or hold null or non-finite components, and vectors of another width
-    than the first, link with nothing.  vec_id must be unique.
+    links, and the vector of that id is kept.  Vectors of each width
+    are compared among themselves.  Vectors that are null, empty, zero or hold
+    null or non-finite components link with nothing.  vec_id must be unique.
     """
     spark = vectors.sparkSession
     ship_library(spark)
@@ -149,8 +150,6 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, seed: int = 5) ->
     fine = (F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
             & F.exists("embedding", lambda v: v != 0) & F.col("label").isNotNull())
     able = vectors.filter(F.col("embedding").isNotNull() & fine).select("vec_id", "label", wide.alias("v"))
-    first = able.select(F.size("v")).first()
-    able = able.filter(F.size("v") == (first[0] if first else 0))
     # Equal vectors are compared once, with their number as weight.
     groups = written(able.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight")),
                      "distinct-vectors")
@@ -159,8 +158,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, seed: int = 5) ->
     def hash_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), BLOCK):
-                part = batch.slice(start, BLOCK)
-                if len(part):
+                block = batch.slice(start, BLOCK)
+                widths = pc.list_value_length(block.column("v"))
+                for width in widths.unique():
+                    part = block.filter(pc.equal(widths, width))
                     cells = lattice_cells(matrix(part.column("v")), seed)
                     row, table, probe = (x.ravel() for x in np.indices(cells.shape))
                     once = part.take(pa.array(row))
@@ -184,7 +185,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, seed: int = 5) ->
              .withColumn("asks", F.floor(F.col("share") / hosting) == row)
              .withColumn("home", F.col("home") & (F.col("share") % hosting == column)))
     buckets = max(1, groups.count() * TABLES * (PROBES + 1) // ENTRIES_PER_TASK)
-    dealt = dealt.select("id", "weight", "v", "label", "table", "cell", "share", "asks", "home",
+    dealt = dealt.select("id", "weight", "v", F.size("v").alias("width"), "label", "table", "cell", "share", "asks", "home",
                          F.pmod(F.xxhash64("label", "cell", "share"), F.lit(buckets)).alias("bucket"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -209,7 +210,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, seed: int = 5) ->
         nodes, links, low = nodes[linked], total[linked], nodes[low[linked]]
         return pa.table([pa.array(nodes), pa.array(links), pa.array(low)], names=["id", "links", "root"])
 
-    linked = written(dealt.groupBy("bucket").applyInArrow(compare, "id long, links long, root long"), "vector-links")
+    linked = written(dealt.groupBy("width", "bucket").applyInArrow(compare, "id long, links long, root long"), "vector-links")
     counts = linked.groupBy("id").agg(F.sum("links").alias("links"))
     roots = components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")))
     known = members.join(counts, "id", "left").join(roots, "id", "left").select(
