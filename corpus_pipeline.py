@@ -28,9 +28,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates (five-word shingles, Jaccard 0.8 or more)."""
-    others = group_texts(docs, width=5, percent=80).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(written(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates (five-word shingles, Jaccard 0.8 or more).
+
+    Rows that share a doc_id or have none count as documents of their own."""
+    if docs.agg(F.count(F.lit(1)) == F.count_distinct("doc_id")).first()[0]:
+        numbered = docs.withColumn("__row", F.col("doc_id"))
+    else:
+        numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = group_texts(numbered.select(F.col("__row").alias("doc_id"), "text"), width=5, percent=80)
+    others = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("__row"))
+    return numbered.join(written(others, "near-duplicates"), "__row", "left_anti").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

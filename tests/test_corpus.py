@@ -1,0 +1,19 @@
+"""Stages of the corpus pipeline in a row, on made-up documents."""
+
+import random
+
+from corpus_pipeline import one_of_each, without_repeats
+
+
+def words(seed, n=80):
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+
+
+def test_one_row_of_repeated_and_nameless_documents_survives(spark):
+    texts = {name: words(name) for name in ("repeated", "nameless", "shared", "other", "single")}
+    rows = [(1, texts["repeated"]), (1, texts["repeated"]), (None, texts["nameless"]), (None, texts["nameless"]),
+            (2, texts["shared"]), (2, texts["other"]), (3, texts["single"])]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = without_repeats(spark, one_of_each(spark, docs, ""), "")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted({(i or 0, t) for i, t in rows})
