@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+from wagerlens.llm import jaccard_join
 from wagerlens.llm.bpe import PATTERN, decode_ids, encode_texts, read_ranks
 from wagerlens.llm.jaccard_join import group_texts
 from wagerlens.llm.language_model import score_texts
@@ -113,3 +114,20 @@ def test_empty_tables_give_empty_results(nothing, spark):
     for result in (remove_repeats(nothing), group_texts(nothing), score_texts(nothing, "true", "false"),
                    encode_texts(nothing, ranks), mix_sources(nothing), select_quality(nothing, labels)):
         assert result.count() == 0
+
+
+def test_families_of_long_texts_are_dealt_out_by_their_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GRAMS_PER_TASK", 2000, raising=False)
+    loads, written = [], jaccard_join.written
+
+    def watched(df, name):
+        out = written(df, name)
+        if name == "family-sizes":
+            loads.extend(r.load for r in out.collect())
+        return out
+
+    monkeypatch.setattr(jaccard_join, "written", watched)
+    body = [f"w{i}" for i in range(1000)]
+    near = spark.createDataFrame([(i, " ".join([f"new{i}", *body])) for i in range(8)], "doc_id long, text string")
+    assert {r.component_id for r in group_texts(near).collect()} == {0}
+    assert max(loads) > 3

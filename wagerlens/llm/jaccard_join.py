@@ -26,8 +26,8 @@ from wagerlens.llm.tally import asked, in_order, in_parts, merged, replies, requ
 from wagerlens.llm.textbytes import LOWER, mix, shingles, span_hashes, text_bytes, words
 from wagerlens.session import ship_library
 
-# Sets that a task compares; larger families are dealt out as pairs of blocks.
-SETS_PER_TASK = 2000
+# Sets that a task compares, and n-grams in them; larger families are dealt out as pairs of blocks.
+SETS_PER_TASK, GRAMS_PER_TASK = 2000, 2_500_000
 SETS = "doc_id long, n_shingles long, first long, second long, grams binary, rarest array<long>"
 
 
@@ -140,8 +140,12 @@ def group_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
               .withColumn("step", F.explode(F.array("step", F.col("step") + 1))))
     lowest = places.groupBy("gram", "step").agg(F.min("a").alias("b"))
     families = written(components(places.join(lowest, ["gram", "step"]).select("a", "b")), "families")
-    sizes = families.groupBy("component_id").agg(F.ceil(F.count(F.lit(1)) / SETS_PER_TASK).alias("blocks"))
-    tasks = max(1, families.count() // SETS_PER_TASK)
+    # How many tasks' worth of sets or n-grams, whichever is more.
+    load = F.greatest(F.count(F.lit(1)) / SETS_PER_TASK, F.sum("n_shingles") / GRAMS_PER_TASK)
+    weighed = families.join(owners.select("id", "n_shingles"), "id")
+    sizes = written(weighed.groupBy("component_id").agg(load.alias("load")), "family-sizes")
+    tasks = max(1, int(sizes.agg(F.sum("load")).first()[0] or 0))
+    sizes = sizes.select("component_id", F.ceil("load").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     visits = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = (families.join(sizes, "component_id").withColumn("own", own).withColumn("other", visits)
