@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.llm.alignment import align_tokens
+from wagerlens.llm.boilerplate import extract_articles
 from wagerlens.llm.bpe import encode_texts, read_ranks
 from wagerlens.llm.jaccard_join import group_texts
 from wagerlens.llm.language_model import score_texts
@@ -18,6 +19,7 @@ from wagerlens.llm.repeats import remove_repeats
 from wagerlens.llm.topk import top_inner_products
 from wagerlens.llm.url_filter import judge_urls
 from wagerlens.llm.warc import read_archive, write_archive
+from wagerlens.llm.whitening import whiten
 from wagerlens.session import run_folder
 
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -107,3 +109,16 @@ def align_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest=True).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four strongest principal components, one row per component."""
+    white = whiten(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return white.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_articles(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
