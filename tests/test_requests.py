@@ -25,6 +25,11 @@ BODIES = [
     (12, 7, '{"game_id":"coinflip","bet_amount":100,"client_seed":"x"}'),
     (13, 7, ''),
     (14, 7, '{"game_id":"dice","bet_amount":100,"client_seed":null}'),
+    (15, 7, '{"game_id":"dice","game_id":"mines","bet_amount":1e2,"client_seed":"x","game_data":{"mines":4,"mines":2.0}}'),
+    (16, 7, '{"game_id":"mines","bet_amount":"0","client_seed":"false","game_data":{"clicks":[1,2.0,"3",null,"x",4.5]}}'),
+    (17, 7, '{"game_id":"mines","bet_amount":0.0,"client_seed":"x"}'),
+    (18, 7, '{"game_id":"mines","bet_amount":5,"client_seed":"x","game_data":[1]} {}'),
+    (19, 7, '{"game_id":"mines","bet_amount":5,"client_seed":7.50,"game_data":"text"}'),
 ]
 
 
@@ -44,6 +49,10 @@ def test_parse_statuses_and_defaults(spark):
     assert p[7].risk == "medium" and p[8].risk == "medium"
     assert p[9].mines == 3 and p[9].clicks == [1, 1, 30]
     assert p[11].client_seed == " x "
+    assert (p[15].status, p[15].game_id, p[15].bet_amount, p[15].mines) == ("ok", "mines", 100, 2)
+    assert (p[16].status, p[16].bet_amount, p[16].clicks) == ("ok", 0, [1, 2, 3, None, None, None])
+    assert (p[17].status, p[18].status) == ("missing_params", "malformed")
+    assert (p[19].status, p[19].client_seed, p[19].risk, p[19].clicks) == ("ok", "7.5", "medium", [])
     assert p[12].status == "ok" and p[12].choice is None and p[12].target is None
 
 

@@ -9,6 +9,7 @@ from wagerlens.functions import rules
 from wagerlens.operators import reports, settlement
 from wagerlens.operators.requests import parse_bet_requests
 from wagerlens.operators.replay import audit_round_log
+from wagerlens.plans import jobs
 from wagerlens.sources.tables import read_table
 
 STATUSES = {"malformed", "missing_params", "user_not_found", "banned", "game_not_found", "bet_out_of_range",
@@ -49,16 +50,19 @@ def test_settled_rounds_replay_cleanly(spark, medium):
     assert audit.filter(~F.col("verified_by_game")).count() == 0
 
 
-def test_nonces_per_player_are_consecutive(spark, medium):
-    log, t = _log(spark, medium)
-    prior = {r.user_id: r.m for r in t["game_rounds"].groupBy("user_id").agg(F.max("nonce").alias("m")).collect()}
+def test_nonces_are_consecutive_and_the_same_in_every_job(spark, medium):
+    first = {r.user_id: r.next_nonce for r in jobs.next_nonces(spark, medium).collect()}
+    given = {r.seq: (r.user_id, r.nonce) for r in jobs.assign_nonces(spark, medium).collect()}
     per_user = defaultdict(list)
-    for r in log.filter(F.col("status") == "settled").select("user_id", "seq", "nonce").collect():
-        per_user[r.user_id].append((r.seq, r.nonce))
-    for user, items in per_user.items():
-        nonces = [n for _, n in sorted(items)]
-        assert nonces == sorted(nonces) and len(set(nonces)) == len(nonces)
-        assert nonces[0] > (prior.get(user) or 0)
+    for seq in sorted(given):
+        per_user[given[seq][0]].append(given[seq][1])
+    for user, nonces in per_user.items():
+        assert nonces == list(range(first[user], first[user] + len(nonces)))
+    rounds = jobs.settle_rounds(spark, medium).collect()
+    assert {r.seq: (r.user_id, r.nonce) for r in rounds if r.status == "settled"} == given
+    assert [r.nonce for r in rounds if r.status == "error"] == [None] * (len(rounds) - len(given)) != []
+    log = jobs.settle_bet_log(spark, medium).collect()
+    assert {r.seq: (r.user_id, r.nonce) for r in log if r.status == "settled"} == given
 
 
 def test_house_daily_take_sums_settled_rows(spark, small):

@@ -13,29 +13,26 @@ ROUND_RESULT_SCHEMA = (
     "picks array<int>, safePicks int, hitMine boolean, mineCount int, gridSize int"
 )
 
-# A play request body read as raw text per top-level field (so any JSON value
-# is accepted and can be tested for falsiness), with a column that receives the
-# text of bodies that are not one JSON object.
-BET_BODY_SCHEMA = "game_id string, bet_amount string, client_seed string, game_data string, _malformed string"
-BET_BODY_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed",
-                    "allowSingleQuotes": "false"}
-
-# The game-specific inputs of a request.
-GAME_DATA_SCHEMA = "target string, condition string, choice string, risk string, mines string, clicks array<int>"
-
-RESULT_MESSAGE_SCHEMA = (
-    "action string, result string, newBalance double"
-)
-RESULT_MESSAGE_INNER_SCHEMA = "isWin boolean, payout double"
+def parsed_in_list(text: Column) -> Column:
+    """The text's JSON value as the only entry of a list; null if it does not parse.
+
+    The parser stops at the end of a value, but inside a list text after it is
+    an error.  Of a repeated key the last value counts once
+    :func:`wagerlens.session.ensure_utc` has set the session up."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def is_object(parsed: Column, text: Column) -> Column:
+    """True when ``text``, given with its :func:`parsed_in_list`, is one JSON object (white space around it allowed)."""
+    return F.coalesce(parsed.isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+                      & F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.lit(False))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text (white space around it allowed) is one JSON object."""
-    # The parser stops at the end of a value; inside an array, text after it is an error.
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first, second = (F.try_variant_get(values, f"$[{i}]", "variant") for i in (0, 1))
-    return F.coalesce(F.schema_of_variant(first).startswith("OBJECT") & second.isNull()
-                      & text.rlike(r"\}\s*$"), F.lit(False))
+def is_missing(text: Column, parsed: Column, path: str) -> Column:
+    """Whether a field, given as ``text``, is absent, null, false, empty or the number 0; the texts "0" and "false" are values."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    zero_or_false = (text == "false") | F.coalesce(text.try_cast("double") == F.lit(0.0), F.lit(False))
+    return text.isNull() | (text == "") | F.when(zero_or_false, kind != "STRING").otherwise(F.lit(False))
 
 
 def whole_number(text: Column) -> Column:

@@ -142,6 +142,12 @@ def plinko_table(risk: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), risk)
 
 
+def can_settle(game_id: Column, risk: Column) -> Column:
+    """Whether a bet names one of the six games and, for plinko, a known risk."""
+    return (F.coalesce(game_id.isin(*GAMES), F.lit(False))
+            & ((game_id != "plinko") | plinko_table(risk).isNotNull()))
+
+
 def plinko(server_seed: Column, client_seed: Column, nonce: Column, rows: Column,
            risk: Column, nonce_mode: str = "add") -> Outcome:
     """One draw per row; each draw of at least one half moves the ball right."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlens.functions.documents import is_json_object, parse_round_result
+from wagerlens.functions.documents import is_object, parse_round_result, parsed_in_list
+from wagerlens.session import ensure_utc
 from wagerlens.sources.tables import distinct_rounds
 
 ROUND_COLUMNS = ["id", "user_id", "game_id", "bet_amount", "result", "payout", "is_win", "server_seed",
@@ -34,19 +35,24 @@ def parse_round_results(rounds: DataFrame) -> DataFrame:
 def parse_result_messages(messages: DataFrame) -> DataFrame:
     """Well-formed ``play_game`` messages with win flag, payout and new balance.
 
-    Fields are read as text and converted, so one odd value never blanks the
-    rest of the message.
+    Each message is parsed once and its fields are converted one by one, so one
+    odd value never blanks the rest of the message.
     """
-    top = F.from_json(F.col("data"), "action string, result string, newBalance string")
-    inner = F.from_json(top.getField("result"), "isWin string, payout string")
-    keep = (is_json_object(F.col("data")) & (top.getField("action") == "play_game")
-            & F.coalesce(is_json_object(top.getField("result")), F.lit(False)))
-    win = inner.getField("isWin")
-    return (messages.dropDuplicates(["seq"]).filter(keep)
+    ensure_utc(messages.sparkSession)
+    doc = F.col("__doc")
+
+    def text(path: str) -> Column:
+        return F.try_variant_get(doc, f"$[0].{path}", "string")
+
+    has_result = F.schema_of_variant(F.try_variant_get(doc, "$[0].result", "variant")).startswith("OBJECT")
+    keep = is_object(doc, F.col("data")) & (text("action") == "play_game") & F.coalesce(has_result, F.lit(False))
+    win = text("result.isWin")
+    return (messages.withColumn("__doc", parsed_in_list(F.col("data"))).filter(keep)
             .select("seq", "ts", "user_id",
                     F.when(win == "true", F.lit(True)).when(win == "false", F.lit(False)).alias("is_win"),
-                    inner.getField("payout").try_cast("double").alias("payout"),
-                    top.getField("newBalance").try_cast("double").alias("new_balance")))
+                    text("result.payout").try_cast("double").alias("payout"),
+                    text("newBalance").try_cast("double").alias("new_balance"))
+            .dropDuplicates(["seq"]))
 
 
 # Reference SQL (DuckDB) for the de-duplicated round table.

@@ -2,66 +2,62 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlens.functions.documents import (BET_BODY_OPTIONS, BET_BODY_SCHEMA, GAME_DATA_SCHEMA, is_json_object,
-                                           whole_number)
+from wagerlens.functions.documents import is_missing, is_object, parsed_in_list, whole_number
 from wagerlens.functions.sizing import broadcast_if_small
+from wagerlens.session import ensure_utc
 
 PARSED_COLUMNS = ["seq", "ts", "user_id", "game_id", "bet_amount", "client_seed", "target",
                   "condition", "choice", "risk", "mines", "clicks", "status"]
 ADMITTED_COLUMNS = ["seq", "user_id", "game_id", "bet_amount", "status"]
 
+# A play request body and its game inputs; text holds any kind of JSON value.
+BET_BODY = "struct<game_id: string, bet_amount: string, client_seed: string, game_data: variant>"
+GAME_DATA = "struct<target: string, condition: string, choice: string, risk: string, mines: string, clicks: variant>"
+
 # Admission verdicts in the order they are checked.
 ADMISSION_STATUSES = ("malformed", "missing_params", "user_not_found", "banned",
                       "insufficient_balance", "game_not_found", "bet_out_of_range", "ok")
 
 
-def _falsy(body: Column, field: str) -> Column:
-    """A required parameter is missing when absent, null, false, empty or the
-    number 0; the texts "0" and "false" are values."""
-    value = F.try_variant_get(F.try_parse_json(body), f"$.{field}", "variant")
-    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
-    number = F.coalesce(text.try_cast("double") == F.lit(0.0), F.lit(False))
-    return (F.coalesce(kind, F.lit("VOID")) == "VOID") | (F.coalesce(text, F.lit("-")) == "") | (
-        (kind == "BOOLEAN") & (text == "false")) | (~kind.isin("STRING", "BOOLEAN") & number)
-
-
 def parse_bet_requests(requests: DataFrame) -> DataFrame:
     """Typed requests with the service's defaults; status malformed,
     missing_params or ok.  Values are kept exactly as sent.
 
-    Each body is parsed once: top-level fields as raw text (tested for
-    falsiness, then typed), the game inputs from the raw ``game_data`` object.
+    Each body is parsed once, into a variant from which every field is read.
+    Of a repeated key the last value counts, as in the service.  Clicks are
+    read one by one, so a click sent as ``2.0`` or ``"2"`` is tile 2 and an
+    unreadable one is null.
     """
-    doc = F.from_json(F.col("body"), BET_BODY_SCHEMA, BET_BODY_OPTIONS)
-    well_formed = doc.isNotNull() & doc.getField("_malformed").isNull() & is_json_object(F.col("body"))
-    data = F.from_json(doc.getField("game_data"), GAME_DATA_SCHEMA)
-    game_id, amount, seed = (doc.getField(c) for c in ("game_id", "bet_amount", "client_seed"))
-
-    def parsed(c: Column) -> Column:
-        return F.when(well_formed, c)
-
-    risk = data.getField("risk")
-    mines = whole_number(data.getField("mines")).try_cast("int")
-    status = (F.when(~well_formed, F.lit("malformed"))
-              .when(_falsy(F.col("body"), "game_id") | _falsy(F.col("body"), "bet_amount")
-                    | _falsy(F.col("body"), "client_seed"), F.lit("missing_params"))
+    ensure_utc(requests.sparkSession)
+    doc, top, game = F.col("__doc"), F.col("__top"), F.col("__game")
+    risk, mines = game.getField("risk"), whole_number(game.getField("mines")).try_cast("int")
+    clicks = F.transform(F.try_variant_get(game.getField("clicks"), "$", "array<string>"),
+                         lambda c: whole_number(c).try_cast("int"))
+    fields = {
+        "game_id": top.getField("game_id"),
+        "bet_amount": whole_number(top.getField("bet_amount")),
+        "client_seed": top.getField("client_seed"),
+        "target": game.getField("target").try_cast("double"),
+        "condition": game.getField("condition"),
+        "choice": game.getField("choice"),
+        "risk": F.when(risk.isNull() | (risk == ""), F.lit("medium")).otherwise(risk),
+        "mines": F.when(mines.isNull() | (mines == 0), F.lit(3)).otherwise(mines),
+        "clicks": F.coalesce(clicks, F.array().cast("array<int>")),
+    }
+    missing = reduce(Column.__or__, [is_missing(top.getField(name), doc, f"$[0].{name}")
+                                     for name in ("game_id", "bet_amount", "client_seed")])
+    status = (F.when(~F.col("__object"), F.lit("malformed")).when(missing, F.lit("missing_params"))
               .otherwise(F.lit("ok")))
-    return requests.select(
-        "seq", "ts", "user_id",
-        parsed(game_id).alias("game_id"),
-        parsed(whole_number(amount)).alias("bet_amount"),
-        parsed(seed).alias("client_seed"),
-        parsed(data.getField("target").try_cast("double")).alias("target"),
-        parsed(data.getField("condition")).alias("condition"),
-        parsed(data.getField("choice")).alias("choice"),
-        parsed(F.when(risk.isNull() | (risk == ""), F.lit("medium")).otherwise(risk)).alias("risk"),
-        parsed(F.when(mines.isNull() | (mines == 0), F.lit(3)).otherwise(mines)).alias("mines"),
-        parsed(F.coalesce(data.getField("clicks"), F.array().cast("array<int>"))).alias("clicks"),
-        status.alias("status"),
-    )
+    return (requests.withColumn("__doc", parsed_in_list(F.col("body")))
+            .withColumns({"__object": is_object(doc, F.col("body")), "__top": F.try_variant_get(doc, "$[0]", BET_BODY)})
+            .withColumn("__game", F.try_variant_get(top.getField("game_data"), "$", GAME_DATA))
+            .select("seq", "ts", "user_id", *[F.when(F.col("__object"), c).alias(name) for name, c in fields.items()],
+                    status.alias("status")))
 
 
 def admit_bets(parsed: DataFrame, players: DataFrame, catalog: DataFrame,

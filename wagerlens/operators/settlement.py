@@ -49,7 +49,8 @@ def settle_rounds(bets: DataFrame, catalog: DataFrame, nonce_mode: str = "add")
     ``bets`` carries the parsed request columns plus ``nonce`` and
     ``server_seed``.  Plinko rows and the mines grid come from the game's
     catalog config (16 and 5 when absent or 0).  An unknown game or plinko risk
-    gives status ``error`` and a null outcome, as the service rolls back.
+    gives status ``error`` and a null outcome, as the service rolls back; so does
+    a null nonce, which only such bets have.
     """
     config = broadcast_if_small(catalog.select(F.col("id").alias("__cfg_id"), F.col("config").alias("__config")))
     rows = config_int(F.col("__config"), "rows")
@@ -62,9 +63,8 @@ def settle_rounds(bets: DataFrame, catalog: DataFrame, nonce_mode: str = "add")
         F.when(F.coalesce(rows, F.lit(0)) != 0, rows).otherwise(F.lit(games.DEFAULT_PLINKO_ROWS)),
         F.when(F.coalesce(grid, F.lit(0)) != 0, grid).otherwise(F.lit(games.DEFAULT_GRID_SIZE)),
         nonce_mode)
-    error = (~F.coalesce(F.col("game_id").isin(*games.GAMES), F.lit(False))
-             | ((F.col("game_id") == "plinko") & games.plinko_table(F.col("risk")).isNull()))
-    settled = x.withColumns(stage).withColumn("__o", F.when(~error, outcome)).withColumn(
+    error = F.col("nonce").isNull() | ~games.can_settle(F.col("game_id"), F.col("risk"))
+    settled = x.withColumns({name: F.when(~error, c) for name, c in stage.items()}).withColumn("__o", F.when(~error, outcome)).withColumn(
         "status", F.when(error, F.lit("error")).otherwise(F.lit("settled")))
     is_win = F.col("__o.is_win")
     multiplier = F.col("__o.multiplier")
@@ -85,27 +85,24 @@ def settle_bet_log(requests: DataFrame, players: DataFrame, catalog: DataFrame,
     nonce from the stored rounds (one ordered pass per player), settle.
     ``status`` is the first non-ok verdict: the parse or admission status,
     ``no_seed`` when the seed is revealed or missing, ``error`` from
-    settlement, else ``settled``.  One row per request seq; rows flow through
-    the stages with all their columns, so no stage joins back on seq.  The
+    settlement, else ``settled``.  One row per request seq; all rows flow through
+    the stages in one stream with all their columns, so nothing upstream is
+    repeated and no stage joins back on seq.  The
     internal columns ``ts``, ``client_seed`` and ``result`` feed the round and
     ledger writers.
     """
     admitted = admit_bets(parse_bet_requests(requests), players, catalog, check_funds=False)
-    seeded = seed_and_nonce(admitted, seed_events, rounds, levels, active=F.col("status") == "ok")
-    playable = F.coalesce(F.col("seed_status").isin("own", "shared"), F.lit(False))
-    settled = settle_rounds(seeded.filter(playable), catalog, nonce_mode)
-    no_seed = (seeded.filter((F.col("status") == "ok") & ~playable)
-               .select("seq", "ts", "user_id", "game_id", "bet_amount", F.lit("no_seed").alias("status")))
-    rejected = seeded.filter(F.col("status") != "ok").select("seq", "ts", "user_id", "game_id", "bet_amount",
-                                                             "status")
+    seeded = seed_and_nonce(admitted, seed_events, rounds, levels, active=F.col("status") == "ok",
+                            settles=games.can_settle(F.col("game_id"), F.col("risk")))
+    has_seed = F.coalesce(F.col("seed_status").isin("own", "shared"), F.lit(False))
+    settled = settle_rounds(seeded.withColumnRenamed("status", "__admission"), catalog, nonce_mode)
+    status = (F.when(F.col("__admission") != "ok", F.col("__admission")).when(~has_seed, F.lit("no_seed"))
+              .otherwise(F.col("status")))
     ok = F.col("status") == "settled"
-    outcome = settled.select(
-        "seq", "ts", "user_id", "game_id", "bet_amount", "status",
+    return settled.withColumn("__status", status).select(
+        "seq", "user_id", "game_id", "bet_amount", F.col("__status").alias("status"),
         *[F.when(ok, F.col(c)).alias(c) for c in ("nonce", "server_seed", "is_win", "multiplier", "payout",
-                                                   "client_seed", "result")])
-    return (outcome.unionByName(no_seed, allowMissingColumns=True)
-            .unionByName(rejected, allowMissingColumns=True)
-            .select(*BET_LOG_COLUMNS, "client_seed", "result", "ts"))
+                                                  "client_seed", "result")], "ts")
 
 
 def settled_round_rows(bet_log: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagerlens.functions.games import can_settle
 from wagerlens.operators import (audit, catalog, insights, ledger, logins, parsing, players, replay, reports,
                                  requests, seeds, settlement)
 from wagerlens.session import ensure_utc, run_folder
@@ -155,10 +156,16 @@ def seed_registry(spark, folder):
     return seeds.seed_registry(_t(spark, folder, "seed_events")).select(*seeds.REGISTRY_COLUMNS)
 
 
-def assign_nonces(spark, folder):
-    """Nonces of each player's admitted bets, continuing from the stored rounds."""
+def _seeded(spark, folder):
+    """Admitted bets with their seeds; those that are accepted have a nonce."""
     ok = _admitted(spark, folder, check_funds=False).filter(F.col("status") == "ok")
-    return seeds.assign_nonces(ok.select("seq", "user_id"), _t(spark, folder, "game_rounds"))
+    return seeds.seed_and_nonce(ok, _t(spark, folder, "seed_events"), _t(spark, folder, "game_rounds"),
+                                _levels(spark, folder), settles=can_settle(F.col("game_id"), F.col("risk")))
+
+
+def assign_nonces(spark, folder):
+    """Nonces of each player's accepted bets, continuing from the stored rounds."""
+    return _seeded(spark, folder).filter(F.col("nonce").isNotNull()).select("seq", "user_id", "nonce")
 
 
 def next_nonces(spark, folder):
@@ -184,10 +191,7 @@ def house_daily_take(spark, folder):
 
 def settle_rounds(spark, folder):
     """Admitted, seeded bets of all six games settled into round rows."""
-    ok = _admitted(spark, folder, check_funds=False).filter(F.col("status") == "ok")
-    seeded = seeds.seed_and_nonce(ok, _t(spark, folder, "seed_events"), _t(spark, folder, "game_rounds"),
-                                  _levels(spark, folder))
-    playable = seeded.filter(F.col("seed_status").isin("own", "shared"))
+    playable = _seeded(spark, folder).filter(F.col("seed_status").isin("own", "shared"))
     return settlement.settle_rounds(playable, _t(spark, folder, "game_catalog")).select(*settlement.SETTLED_COLUMNS)
 
 

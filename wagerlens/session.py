@@ -52,8 +52,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Days are UTC calendar days everywhere; pin the session clock."""
+    """Days are UTC calendar days everywhere: pin the session clock.  Of a
+    repeated key in a JSON document the last value counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
