@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.functions.games import can_settle
-from wagerlens.operators import (audit, catalog, insights, ledger, logins, parsing, players, replay, reports,
+from wagerlens.operators import (audit, catalog, insights, integrity, ledger, logins, parsing, players, replay, reports,
                                  requests, seeds, settlement)
 from wagerlens.session import ensure_utc, run_folder
 from wagerlens.sources.tables import read_table
@@ -388,3 +388,20 @@ def rebuild_books(spark, folder):
     return books.rebuild_books(spark, run_folder(spark, "books"), *(
         _t(spark, folder, name) for name in ("bet_requests", "bonus_claims", "players", "game_catalog", "seed_events")),
         levels=_levels(spark, folder))
+
+
+# Game integrity -----------------------------------------------------------------
+
+def improbable_wins(spark, folder):
+    """Players who win a game more often than its rules allow by chance."""
+    return integrity.improbable_wins(_t(spark, folder, "game_rounds"))
+
+
+def seed_rings(spark, folder):
+    """Groups of players tied by server seeds that they used in common."""
+    return integrity.seed_rings(_t(spark, folder, "game_rounds"))
+
+
+def rtp_drift(spark, folder):
+    """Per game, the round from which its return to player changed most."""
+    return integrity.rtp_drift(_t(spark, folder, "game_rounds"))
