@@ -15,7 +15,9 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,10 @@ SLICE_TEXT = 1 << 20
 # A part is closed at this many pairs of text and linked ids, or texts.
 PAIRS_PER_PART, TEXTS_PER_PART = 2_000_000, 20_000
 RUNS_AT_ONCE = 64
+# A byte-level tokenizer never joins text across a space that a word follows.
+WORD_BREAK = re.compile(r" (?=\S)")
+# Words, and ids of words, that a worker keeps from one batch to the next.
+WORDS_KEPT, IDS_KEPT = 500_000, 10_000_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 CORPUS = ["n_best", "count_sum"]
 REPLY = "__part long, __bucket long, __totals binary"
@@ -80,12 +86,38 @@ class Tokenizers:
                                  else names.get(i, "").encode() for i in range(max(names) + 1)])
         self.second = Vocabulary([bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                                   for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]])
+        self.by_word = self.a.normalizer is None and type(self.a.pre_tokenizer).__name__ == "ByteLevel"
+        self.forget()
         # Decimal ids, each with room for the sign that follows it.
         self.decimals = Vocabulary([b"%d," % i for i in range(max(len(self.first.lengths), len(self.second.lengths)))])
 
+    def forget(self) -> None:
+        """Drop the words kept from earlier batches."""
+        self.known: dict[str, int] = {}
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def encode_first(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text by the byte-level tokenizer, which sees each distinct word once."""
+        if not self.by_word:
+            return [np.array(e.ids, np.int64) for e in self.a.encode_batch(texts, add_special_tokens=False)]
+        split = [WORD_BREAK.split(t) for t in texts]
+        if len(self.known) > WORDS_KEPT or len(self.ids) > IDS_KEPT:
+            self.forget()
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        # A text that begins with a word leaves an empty piece before it.
+        found = [e.ids for e in self.a.encode_batch([w if not w or w[0] == " " else f" {w}" for w in new], add_special_tokens=False)]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64)])
+        count = np.fromiter(map(len, split), np.int64, len(split))
+        rows = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, count.sum())
+        sizes = self.sizes[rows]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat((np.cumsum(self.sizes) - self.sizes)[rows] - (ends - sizes), sizes) + np.arange(sizes.sum())]
+        return np.split(ids, ends[np.cumsum(count) - 1][:-1]) if texts else []
+
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        a = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
-        return ([np.array(e.ids, np.int64) for e in a],
+        return (self.encode_first([" " + t for t in texts]),
                 [np.array(ids, np.int64) for ids in self.b.encode(texts, num_threads=1)])
 
     def align(self, texts: list[str | None], digest: bool) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
