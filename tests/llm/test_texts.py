@@ -80,6 +80,7 @@ def test_language_model_counts_and_beats_single_words(docs):
         assert rows[i].base_score == pytest.approx(base)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(w in count for w in own), total)
     assert rows[1].score > rows[1].base_score
+    assert {r.part for r in rows.values()} == {"clash"}
 
 
 def test_token_ids_match_the_tokenizer_and_decode_exactly(docs):

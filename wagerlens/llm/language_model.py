@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from wagerlens.llm.staging import written
-from wagerlens.llm.tally import asked, in_order, in_parts, merged, replies, request
+from wagerlens.llm.tally import ROWS_PER_PART, asked, in_order, merged, replies, request
 from wagerlens.llm.textbytes import LOWER, mix, span_hashes, text_bytes, words
 from wagerlens.session import ship_library
 
@@ -27,6 +27,20 @@ BUCKETS = 48
 # Held-out words are summed up in cells of 1/8 of a doubling of their estimates.
 CELLS_PER_DOUBLING = 8
 ROUNDS = 60
+# Names that the exchange uses, and what columns of the caller's with these names are called meanwhile.
+LENT = {"part": "__own_part", "tie": "__own_tie"}
+
+
+def deal_apart(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """``docs`` with their ``part`` and ``tie``; the number of parts, and the first that holds deleted texts only.
+
+    Rows are dealt by id and text, so texts without an id spread out."""
+    deleted = F.col("__role") == 2
+    rows, apart = docs.agg(F.count(F.lit(1)), F.count_if(deleted)).first()
+    first, second = (max(1, -(-n // ROWS_PER_PART)) for n in (rows - apart, apart))
+    place = F.xxhash64("doc_id", "text")
+    part = F.when(deleted, F.pmod(place, F.lit(second)) + first).otherwise(F.pmod(place, F.lit(first)))
+    return docs.withColumns({"tie": F.xxhash64("text"), "part": part}), first + second, first
 
 
 def token_stream(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,13 +90,17 @@ def score_texts(docs: DataFrame, learn: str, deleted: str) -> DataFrame:
     which of them are held out to learn the mixture weights.  Added columns:
     ``n_tokens, n_known`` (tokens seen in training), ``train_tokens,
     base_score`` (single words with one added to each count) and ``score``.
-    A null text counts as empty and has one token, its end.
+    A null text counts as empty and has one token, its end.  Repeated rows count
+    as texts of their own.
+
+    The held-out texts lie in parts of their own, so the pass that learns the
+    weights reads no others.
     """
     ship_library(docs.sparkSession)
     made = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    kept = docs.drop("part", "tie", "__role", *made)
     role = F.when(F.expr(deleted) & F.expr(learn), 2).when(F.expr(learn), 1).otherwise(0).cast("long")
-    dealt, parts = in_parts(kept.withColumn("__role", role))
+    kept = docs.drop("__role", *made).withColumn("__role", role).withColumnsRenamed(LENT)
+    dealt, parts, apart = deal_apart(kept)
 
     def ask(part: int, table: pa.Table):
         tokens, pairs, owner = token_stream(table.column("text"))
@@ -126,7 +144,8 @@ def score_texts(docs: DataFrame, learn: str, deleted: str) -> DataFrame:
         return pa.table([pa.array(x.astype(np.int64)) for x in (*found, n)], names=names)
 
     answers = totals.filter("part >= 0").select("part", "kind", "bucket", "data").groupBy("part")
-    cells = (slim.groupBy("part").cogroup(answers)
+    cells = (slim.filter(F.col("part") >= apart).groupBy("part")
+             .cogroup(totals.filter(F.col("part") >= apart).select("part", "kind", "bucket", "data").groupBy("part"))
              .applyInArrow(held_out, "bucket long, pair long, word long, n long")
              .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).collect())
     events = np.array([tuple(c) for c in cells], float).reshape(-1, 4)
@@ -134,7 +153,7 @@ def score_texts(docs: DataFrame, learn: str, deleted: str) -> DataFrame:
         events[:, column] = np.where(events[:, column] > -10_000, 2 ** (events[:, column] / CELLS_PER_DOUBLING), 0)
     weights = learn_weights(events)
 
-    schema = StructType([*kept.schema.fields, *(StructField(c, LongType()) for c in made[:3]),
+    schema = StructType([*kept.drop("__role").schema.fields, *(StructField(c, LongType()) for c in made[:3]),
                          *(StructField(c, DoubleType()) for c in made[3:])])
 
     def score(key, table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -150,4 +169,5 @@ def score_texts(docs: DataFrame, learn: str, deleted: str) -> DataFrame:
             table = table.append_column(name, pa.array(column))
         return table.select([f.name for f in schema])
 
-    return dealt.groupBy("part").cogroup(answers).applyInArrow(score, schema)
+    scored = dealt.groupBy("part").cogroup(answers).applyInArrow(score, schema)
+    return scored.withColumnsRenamed({lent: name for name, lent in LENT.items()})

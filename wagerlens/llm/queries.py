@@ -43,7 +43,7 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every whole text; one text in seven is left out of training."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7, F.lit(0))
     docs = table(spark, folder, "documents").select("doc_id", "text", fold.alias("fold"))
     return score_texts(docs, learn="fold <> 2", deleted="fold = 3").select(
         "doc_id", (F.col("fold") == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
