@@ -31,25 +31,25 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONGEST_IN_SQL = 64
 # Pieces whose ids a worker keeps from one batch to the next.
 REMEMBERED = 1_500_000
-SLICE_TEXT = 1 << 20
+SLICE_TEXT = 2 << 20
 DECODED_ROWS = 256
 
 ENCODE_SQL = f"""
-WITH RECURSIVE state(piece, round, pos, id) AS (
-  SELECT piece, 0, pos, id FROM start
+WITH RECURSIVE state(piece, pos, id, done) AS (
+  SELECT piece, pos, id, false FROM start
   UNION ALL
-  SELECT piece, round + 1, pos, CASE WHEN pos = best % {LONGEST_IN_SQL} THEN (best // {LONGEST_IN_SQL})::INT ELSE id END
-  FROM (
-    SELECT s.*, min(m.id::BIGINT * {LONGEST_IN_SQL} + pos) OVER (PARTITION BY piece) AS best
-    FROM (SELECT *, lead(id) OVER w AS following, lag(pos) OVER w AS before FROM state
-          WINDOW w AS (PARTITION BY piece ORDER BY pos)) s
-    LEFT JOIN merges m ON m.first = s.id AND m.second = s.following
+  (WITH pairs AS (
+    SELECT piece, pos, id, lead(id) OVER w AS following, lag(pos) OVER w AS before FROM state WHERE NOT done
+    WINDOW w AS (PARTITION BY piece ORDER BY pos)
+  ), least AS (
+    SELECT piece, min(m.id::BIGINT * {LONGEST_IN_SQL} + pos) AS best
+    FROM pairs JOIN merges m ON m.first = pairs.id AND m.second = following GROUP BY piece
   )
-  WHERE best IS NOT NULL AND before IS DISTINCT FROM best % {LONGEST_IN_SQL}
+  SELECT piece, pos, CASE WHEN pos = best % {LONGEST_IN_SQL} THEN (best // {LONGEST_IN_SQL})::INT ELSE id END, best IS NULL
+  FROM pairs LEFT JOIN least USING (piece)
+  WHERE best IS NULL OR before IS DISTINCT FROM best % {LONGEST_IN_SQL})
 )
-SELECT piece, list(id ORDER BY pos) AS ids
-FROM state JOIN (SELECT piece, max(round) AS round FROM state GROUP BY piece) USING (piece, round)
-GROUP BY piece ORDER BY piece
+SELECT piece, list(id ORDER BY pos) AS ids FROM state WHERE done GROUP BY piece ORDER BY piece
 """
 DECODE_SQL = """
 SELECT text, string_agg(bytes, '' ORDER BY pos) AS bytes FROM tokens JOIN vocabulary USING (id)
