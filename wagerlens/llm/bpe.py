@@ -51,8 +51,10 @@ WITH RECURSIVE state(piece, pos, id, done) AS (
 )
 SELECT piece, list(id ORDER BY pos) AS ids FROM state WHERE done GROUP BY piece ORDER BY piece
 """
+# The connection's one thread takes the sorted rows in their order.
 DECODE_SQL = """
-SELECT text, string_agg(bytes, '' ORDER BY pos) AS bytes FROM tokens JOIN vocabulary USING (id)
+SELECT text, string_agg(bytes, '') AS bytes
+FROM (SELECT text, bytes FROM tokens JOIN vocabulary USING (id) ORDER BY pos)
 GROUP BY text ORDER BY text
 """
 
