@@ -7,7 +7,7 @@ import pytest
 from wagerlens.plans import jobs
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
-PYTHON_ALLOWED = {"replay_wallets", "audit_logins", "login_sessions"}
+PYTHON_ALLOWED = {"replay_wallets", "wallet_state_audit", "audit_logins", "login_sessions"}
 
 JOB_NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if not n.startswith("_") and f.__module__ == jobs.__name__ and n != "load_tables")

@@ -61,23 +61,25 @@ def test_bet_request_stream_quarantines_malformed(spark, small, tmp_path):
     assert set(req.columns) <= set(quarantined.columns)
 
 
-def test_wallet_stream_state_survives_restart(spark, small, tmp_path):
+def test_wallets_stay_current_over_batches_and_restarts(spark, small, tmp_path):
     t = {n: read_table(spark, small, n) for n in
          ("bet_requests", "bonus_claims", "players", "game_catalog", "seed_events")}
     events = wallets.wallet_events(t["bet_requests"], t["bonus_claims"], t["players"], t["game_catalog"],
                                    t["seed_events"]).cache()
-    src, out, cp = str(tmp_path / "events"), str(tmp_path / "statuses"), str(tmp_path / "cp")
-    cut = events.agg(F.percentile_approx("seq", 0.5)).first()[0]
-    events.filter(F.col("seq") <= cut).write.parquet(f"{src}/part=1")
-    stream = spark.readStream.schema(streams.WALLET_EVENT_DDL).parquet(src)
-    streams._run(streams.wallets_stream(stream, out, cp))
-    # The second part replays one event of the first part: it must be marked late.
-    replayed = events.filter(F.col("seq") <= cut).filter(F.col("kind") == "bet").orderBy(F.col("seq").desc()).limit(1)
-    events.filter(F.col("seq") > cut).unionByName(replayed).write.parquet(f"{src}/part=2")
-    stream = spark.readStream.schema(streams.WALLET_EVENT_DDL).parquet(src)
-    streams._run(streams.wallets_stream(stream, out, cp))
-    statuses = spark.read.parquet(out)
-    assert statuses.filter(F.col("status") == "late").count() == 1
-    got = streams.wallet_state_table(statuses, events)
+    src, out, cp = str(tmp_path / "events"), str(tmp_path / "out"), str(tmp_path / "cp")
+    cuts = [-1, *events.agg(F.percentile_approx("seq", [0.3, 0.6])).first()[0], 2**62]
+    for part, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        own = events.filter((F.col("seq") > low) & (F.col("seq") <= high))
+        if part == 1:
+            # One event of the first part comes again: it is late.
+            own = own.unionByName(events.filter((F.col("seq") <= low) & F.col("known")).orderBy(F.col("seq").desc()).limit(1))
+        own.repartition(3, F.rand(1)).write.parquet(f"{src}/part={part}")
+        stream = spark.readStream.schema(streams.WALLET_EVENT_DDL).parquet(src)
+        streams._run(streams.wallets_stream(stream, out, cp))
+    # Without its own progress log the stream starts anew and finds the first batches applied.
+    streams._run(streams.wallets_stream(spark.readStream.schema(streams.WALLET_EVENT_DDL).parquet(src), out, str(tmp_path / "lost")))
     expect = wallets.fold_wallets(events, final_state=True).drop("last_seq")
-    assert rows(got) == rows(expect)
+    assert rows(streams.current_wallets(spark, out)) == rows(expect)
+    statuses = spark.read.parquet(f"{out}/statuses").drop("batch")
+    assert statuses.filter("status = 'late'").count() == 1
+    assert rows(statuses.filter("status <> 'late'")) == rows(wallets.fold_wallets(events))

@@ -34,6 +34,9 @@ EVENT_SCHEMA = ("seq bigint, user_id bigint, kind string, status string, nonce b
 STATE_SCHEMA = ("user_id bigint, balance bigint, last_nonce bigint, total_wagered bigint, total_won bigint, "
                 "games_played bigint, last_bonus_day date, last_seq bigint")
 
+# Columns with a player's balance and last nonce before the events at hand.
+START = ("start_balance", "start_nonce")
+
 # Admission verdicts that come before the funds check.
 _BEFORE_FUNDS = ("malformed", "missing_params", "user_not_found", "banned")
 
@@ -192,14 +195,13 @@ def _speculate(events: DataFrame, nonce_mode: str, opening: int, bonus: int) ->
     The result is exact for each player up to the first playable bet that the
     balance cannot cover.
     """
-    bet = F.col("kind") == "bet"
-    error = (~F.coalesce(F.col("game_id").isin(*games.GAMES), F.lit(False))
-             | ((F.col("game_id") == "plinko") & games.plinko_table(F.col("risk")).isNull()))
-    playable = bet & (F.col("static_status") == "ok") & F.coalesce(
-        F.col("seed_status").isin("own", "shared"), F.lit(False)) & ~error
+    playable = ((F.col("kind") == "bet") & (F.col("static_status") == "ok")
+                & F.coalesce(F.col("seed_status").isin("own", "shared"), F.lit(False))
+                & games.can_settle(F.col("game_id"), F.col("risk")))
     first = ordered_scan(events.withColumn("__playable", playable), "user_id", "seq",
                          sums={"__prior_bets": F.col("__playable").cast("int")}, inclusive=False)
-    first = first.withColumn("__nonce", F.col("__prior_bets") + 1)
+    first = (first.withColumn("__prior_bets", F.col("__prior_bets") + F.coalesce("start_nonce", F.lit(0)))
+             .withColumn("__nonce", F.col("__prior_bets") + 1))
     stage, outcome = game_outcome(
         F.col("game_id"), F.col("server_seed"), F.col("client_seed"), F.col("__nonce"), F.col("target"),
         F.col("condition"), F.col("choice"), F.col("risk"), F.col("mines"), F.col("clicks"),
@@ -215,7 +217,7 @@ def _speculate(events: DataFrame, nonce_mode: str, opening: int, bonus: int) ->
              .otherwise(F.lit(0)))
     scanned = ordered_scan(settled.withColumn("__granted", granted).withColumn("__delta", delta),
                            "user_id", "seq", sums={"__before": F.col("__delta")}, inclusive=False)
-    return scanned.withColumn("__before", F.col("__before") + F.lit(opening))
+    return scanned.withColumn("__before", F.col("__before") + F.coalesce("start_balance", F.lit(opening)))
 
 
 def replay_wallets_fast(events: DataFrame, nonce_mode: str = "add", opening: int = OPENING_BALANCE,
@@ -230,8 +232,13 @@ def replay_wallets_fast(events: DataFrame, nonce_mode: str = "add", opening: int
     The speculative table feeds three branches, so it is written once with a
     reliable checkpoint under ``spark.checkpoint.dir`` (which also cuts its
     lineage) instead of being recomputed per branch.
+
+    ``start_balance`` and ``start_nonce``, if ``events`` has them, are where a
+    player's wallet stood before; null means a new player.
     """
     checkpoint_root(events.sparkSession)
+    own = [c for c in events.columns if c not in START]
+    events = events.select(*own, *[F.col(c) if c in events.columns else F.lit(None).cast("bigint").alias(c) for c in START])
     spec = _speculate(events, nonce_mode, opening, bonus).checkpoint(eager=True)
     short = F.col("__playable") & (F.col("__before") < F.col("bet_amount"))
     breaks = (spec.filter(short).groupBy("user_id")
@@ -260,7 +267,7 @@ def replay_wallets_fast(events: DataFrame, nonce_mode: str = "add", opening: int
                         after.cast("bigint").alias("balance_after"))
     started = (tail.withColumn("start_balance", F.col("__break.balance"))
                .withColumn("start_nonce", F.col("__break.nonce"))
-               .select(*events.columns, "start_balance", "start_nonce"))
+               .select(*own, *START))
     return exact.unionByName(fold_wallets(started, nonce_mode, opening, bonus))
 
 

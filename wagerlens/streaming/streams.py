@@ -10,14 +10,13 @@ return the final table.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wagerlens.operators import logins, reports, wallets
 from wagerlens.operators.requests import ADMITTED_COLUMNS, admit_bets, parse_bet_requests
 from wagerlens.session import ensure_utc, run_folder, ship_library
+from wagerlens.sources.sinks import VersionedTable, read_versioned
 from wagerlens.sources.store import read_store
 from wagerlens.sources.tables import read_table
 
@@ -191,58 +190,96 @@ def stream_login_audit_job(spark: SparkSession, folder: str, token: str | None =
 
 # Wallets ------------------------------------------------------------------------
 
-def _wallet_state_fn(nonce_mode: str, opening: int, bonus: int):
-    state_cols = ["balance", "last_nonce", "total_wagered", "total_won", "games_played", "last_bonus_day",
-                  "last_seq", "bonus_days"]
-
-    def step(key, frames, state):
-        (user_id,) = key
-        if state.exists:
-            values = dict(zip(state_cols, state.get))
-            current = {"user_id": user_id, **values, "bonus_days": list(values["bonus_days"]), "events": 1}
-            if current["last_bonus_day"] is not None and not hasattr(current["last_bonus_day"], "year"):
-                current["last_bonus_day"] = pd.Timestamp(current["last_bonus_day"]).date()
-        else:
-            current = {"user_id": user_id, "balance": opening, "last_nonce": 0, "total_wagered": 0,
-                       "total_won": 0, "games_played": 0, "last_bonus_day": None, "last_seq": None,
-                       "bonus_days": [], "events": 0}
-        batch = pd.concat(list(frames)).sort_values("seq")
-        out = []
-        for ev in batch.itertuples(index=False):
-            if current["last_seq"] is not None and ev.seq <= current["last_seq"]:
-                out.append((ev.seq, user_id, ev.kind, "late", None, None, current["balance"]))
-                continue
-            status, nonce, payout, after = wallets._apply(ev, current, nonce_mode, bonus)
-            out.append((ev.seq, user_id, ev.kind, status, nonce, payout, after))
-        if current["events"]:
-            state.update(tuple(current[c] for c in state_cols))
-        yield pd.DataFrame(out, columns=["seq", "user_id", "kind", "status", "nonce", "payout", "balance_after"])
-
-    return step
+WALLET_STATE = ("user_id bigint, balance bigint, last_nonce bigint, total_wagered bigint, total_won bigint, "
+                "games_played bigint, last_bonus_day date, last_seq bigint, bonus_days array<date>")
+WALLET_COLUMNS = ["user_id", "balance", "last_nonce", "total_wagered", "total_won", "games_played", "last_bonus_day"]
+
+
+def continue_wallets(events: DataFrame, state: DataFrame) -> DataFrame:
+    """Events with their player's balance and nonce from ``state``.
+
+    An event at or below the player's last processed seq gets the status
+    ``late``.  Of the other claims of a day only the first counts, and none if
+    the day was granted before."""
+    before = state.select("user_id", F.col("balance").alias("start_balance"), F.col("last_nonce").alias("start_nonce"),
+                          F.col("last_seq").alias("__last_seq"), F.col("bonus_days").alias("__days"))
+    x = events.dropDuplicates(["seq"]).join(before, "user_id", "left")
+    late = F.coalesce(F.col("known") & (F.col("seq") <= F.col("__last_seq")), F.lit(False))
+    open_claim = ((F.col("kind") == "bonus") & (F.col("static_status") == "ok") & ~late
+                  & ~F.coalesce(F.array_contains("__days", F.col("day")), F.lit(False)))
+    x = x.withColumns({"__late": late, "__open": open_claim})
+    first = x.filter("__open").groupBy("user_id", "day").agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("__first"))
+    repeated = (F.col("kind") == "bonus") & (F.col("static_status") == "ok") & F.col("__first").isNull()
+    status = F.when(F.col("__late"), "late").when(repeated, "already_claimed").otherwise(F.col("static_status"))
+    return x.join(first, "seq", "left").withColumn("static_status", status).drop("__last_seq", "__days", "__late", "__open", "__first")
+
+
+def wallet_changes(statuses: DataFrame, events: DataFrame) -> DataFrame:
+    """What a batch's statuses add to each known player's wallet."""
+    settled, granted = F.col("status") == "settled", F.col("status") == "granted"
+    x = (statuses.filter(F.col("balance_after").isNotNull() & (F.col("status") != "late"))
+         .join(events.select("seq", "bet_amount", "day"), "seq", "left"))
+    return x.groupBy("user_id").agg(
+        F.max_by("balance_after", "seq").alias("balance"),
+        F.coalesce(F.max(F.when(settled, F.col("nonce"))), F.lit(0)).alias("last_nonce"),
+        F.coalesce(F.sum(F.when(settled, F.col("bet_amount"))), F.lit(0)).alias("total_wagered"),
+        F.coalesce(F.sum(F.when(settled, F.col("payout"))), F.lit(0)).alias("total_won"),
+        F.count_if(settled).alias("games_played"), F.max(F.when(granted, F.col("day"))).alias("last_bonus_day"),
+        F.max("seq").alias("last_seq"), F.collect_set(F.when(granted, F.col("day"))).alias("bonus_days"))
+
+
+def merge_wallets(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add a batch's changes onto the wallets; granted days are bounded by the calendar."""
+    return state.unionByName(changes).groupBy("user_id").agg(
+        F.max_by("balance", "last_seq").alias("balance"), F.max("last_nonce").alias("last_nonce"),
+        *[F.sum(c).alias(c) for c in ("total_wagered", "total_won", "games_played")],
+        F.max("last_bonus_day").alias("last_bonus_day"), F.max("last_seq").alias("last_seq"),
+        F.array_distinct(F.flatten(F.collect_list("bonus_days"))).alias("bonus_days"))
 
 
 def wallets_stream(events: DataFrame, out: str, checkpoint: str, nonce_mode: str = "add",
                    opening: int = wallets.OPENING_BALANCE, bonus: int = wallets.DAILY_BONUS, once: bool = True):
-    """The wallet fold over a stream of enriched events, state per player.
-
-    Rows reach the state function unordered, so each player's rows are sorted
-    by seq first; an event at or below the player's last processed seq is
-    ``late`` and changes nothing.  State (balance, nonce, counters, bonus
-    days, last seq) lives in the checkpoint and survives a restart.
+    """Keep a table of current wallets under ``out`` over a stream of enriched events.
+
+    Each micro-batch goes on from the stored wallets through the wallet replay:
+    Spark columns settle what the balance covers, and the rest is folded in seq
+    order as a stream of Arrow batches, so no player's events are ever held as
+    one group.  An event at or below its player's last processed seq is
+    ``late`` and changes nothing.  Statuses are written per batch and the
+    wallets as a new version that names its batch, so a batch that is replayed
+    after a failure changes nothing either.
     """
-    ship_library(events.sparkSession)
-    state_schema = ("balance bigint, last_nonce bigint, total_wagered bigint, total_won bigint, "
-                    "games_played bigint, last_bonus_day date, last_seq bigint, "
-                    "bonus_days array<int>")
-    statuses = (events.groupBy("user_id").applyInPandasWithState(
-        _wallet_state_fn(nonce_mode, opening, bonus), wallets.EVENT_SCHEMA, state_schema, "append",
-        GroupStateTimeout.NoTimeout))
-    writer = (statuses.writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    spark = events.sparkSession
+    ship_library(spark)
+    stored = VersionedTable(spark, f"{out}/wallets")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        _, state, applied = stored.current()
+        if str(batch_id) in applied:
+            return
+        state = state if state is not None else spark.createDataFrame([], WALLET_STATE)
+        ready = continue_wallets(batch, state).persist()
+        late = F.col("static_status") == "late"
+        statuses = wallets.replay_wallets_fast(ready.filter(~late), nonce_mode, opening, bonus).unionByName(
+            ready.filter(late).select("seq", "user_id", "kind", F.lit("late").alias("status"), F.lit(None).cast("bigint").alias("nonce"),
+                                      F.lit(None).cast("bigint").alias("payout"), F.col("start_balance").alias("balance_after")))
+        path = _batch_path(f"{out}/statuses", batch_id)
+        statuses.write.mode("overwrite").parquet(path)
+        changes = wallet_changes(spark.read.schema(wallets.EVENT_SCHEMA).parquet(path), ready)
+        stored.apply(str(batch_id), lambda _: merge_wallets(state, changes))
+        ready.unpersist()
+
+    writer = events.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
 
+def current_wallets(spark: SparkSession, out: str) -> DataFrame:
+    """The wallets of every known player with an event, as of the last complete batch."""
+    wallets_now = read_versioned(spark, f"{out}/wallets")
+    return (wallets_now if wallets_now is not None else spark.createDataFrame([], WALLET_STATE)).select(*WALLET_COLUMNS)
+
+
 def enrich_wallet_stream(requests: DataFrame, claims: DataFrame, players: DataFrame, catalog: DataFrame,
                          seed_events: DataFrame, out: str, checkpoint: str, once: bool = True):
     """First stage: attach every balance-independent verdict to arriving bets
@@ -269,32 +306,14 @@ WALLET_EVENT_DDL = ("seq bigint, user_id bigint, kind string, known boolean, sta
 
 
 def stream_wallets_job(spark: SparkSession, folder: str, nonce_mode: str = "add") -> DataFrame:
-    """Final wallet state per known player after streaming bets and claims.
+    """Current wallet of every known player after streaming bets and claims.
 
     All enriched events are folded in one micro-batch: their files are not in
-    order of ``seq``, so a limit on files would fold later events first."""
+    order of ``seq``, so a limit on files would make earlier events late."""
     root = run_folder(spark, "stream-wallets")
     _run(enrich_wallet_stream(read_stream(spark, folder, "bet_requests"), read_stream(spark, folder, "bonus_claims"),
                               read_table(spark, folder, "players"), read_table(spark, folder, "game_catalog"),
                               read_table(spark, folder, "seed_events"), f"{root}/events", f"{root}/cp-enrich"))
     enriched = spark.readStream.schema(WALLET_EVENT_DDL).parquet(f"{root}/events")
-    _run(wallets_stream(enriched, f"{root}/statuses", f"{root}/cp-fold", nonce_mode))
-    return wallet_state_table(spark.read.parquet(f"{root}/statuses"), spark.read.parquet(f"{root}/events"))
-
-
-def wallet_state_table(statuses: DataFrame, events: DataFrame) -> DataFrame:
-    """Rebuild the per-player state from emitted statuses (known players with
-    at least one event): balance, last nonce, counters and last bonus day."""
-    s = statuses.filter(F.col("balance_after").isNotNull() & (F.col("status") != "late"))
-    bets = events.filter(F.col("kind") == "bet").select("seq", "bet_amount")
-    days = events.filter(F.col("kind") == "bonus").select("seq", "day")
-    x = s.join(bets, "seq", "left").join(days, "seq", "left")
-    settled = F.col("status") == "settled"
-    return x.groupBy("user_id").agg(
-        F.max_by("balance_after", "seq").alias("balance"),
-        F.coalesce(F.max(F.when(settled, F.col("nonce"))), F.lit(0)).cast("bigint").alias("last_nonce"),
-        F.coalesce(F.sum(F.when(settled, F.col("bet_amount"))), F.lit(0)).cast("bigint").alias("total_wagered"),
-        F.coalesce(F.sum(F.when(settled, F.col("payout"))), F.lit(0)).cast("bigint").alias("total_won"),
-        F.count_if(settled).cast("bigint").alias("games_played"),
-        F.max(F.when(F.col("status") == "granted", F.col("day"))).alias("last_bonus_day"))
-
+    _run(wallets_stream(enriched, f"{root}/out", f"{root}/cp-fold", nonce_mode))
+    return current_wallets(spark, f"{root}/out")
