@@ -73,3 +73,20 @@ def test_rules_decide_first_and_links_spread_trust_and_distrust(spark):
     assert [found[i].verdict for i in range(1, 8)] == ["allow", "block", "block", "allow", "allow", "allow", "block"]
     assert found[3].host == "links.to.bad" and found[3].path == "/y" and found[3].rule is None
     assert found[4].trust > 0 and found[7].rule == "good.example/x/"
+
+
+def test_scores_converge_to_the_exact_solution(spark):
+    # Made-up hosts: a ring, a chain that leaves it, and a page that links to nobody.
+    links = {"a": ["b"], "b": ["c", "d"], "c": ["a"], "d": ["e"], "e": ["f"], "f": [], "outside": ["a"]}
+    names = sorted(links)
+    html = {h: "".join(f'<a href="http://{t}.x/">t</a>' for t in out) for h, out in links.items()}
+    pages = spark.createDataFrame([(i, f"http://{h}.x/p", html[h]) for i, h in enumerate(names)], "page_id long, url string, html string")
+    found = {r.host[:-2]: r for r in judge_urls(pages, [("allow", "a.x", "/"), ("block", "f.x", "/")]).collect()}
+    step = np.array([[(t in links[h]) / max(len(links[h]), 1) for h in names] for t in names])
+    back = np.array([[(h in links[t]) / max(sum(h in o for o in links.values()), 1) for h in names] for t in names])
+    for seed, matrix, score in (("a", step, "trust"), ("f", back, "distrust")):
+        exact = np.linalg.solve(np.eye(len(names)) - 0.85 * matrix, 0.15 * np.array([h == seed for h in names]))
+        assert np.allclose([getattr(found[h], score) for h in names], exact, atol=1e-5)
+    assert {h: found[h].verdict for h in names} == {
+        h: "allow" if h == "a" or h != "f" and found[h].distrust <= found[h].trust else "block" for h in names}
+    assert found["b"].verdict == "allow" and found["e"].verdict == found["outside"].verdict == "block"

@@ -9,6 +9,7 @@ other page takes the verdict of its host: block where distrust exceeds trust.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,6 @@ URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 # Host of an absolute or protocol-relative link target.
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-MAX_ROUNDS = 50
 TOLERANCE = 1e-6
 
 
@@ -56,12 +56,15 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
-              max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank: ``seeds (kind, host, share)`` and ``links (kind,
     source, target, weight)`` give ``kind, host, score``.  Each kind is a
     vector of its own.  Rank that reaches a host without links ends there.
-    Rounds stop when the scores move by less than ``tolerance`` in total."""
+    Rounds stop when the scores move by less than ``tolerance`` in total.  Each
+    round moves them by at most ``damping`` times what the one before did, so
+    the number of rounds this takes is known; needing more is an error."""
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     out = links.groupBy("kind", "source").agg(F.sum("weight").alias("__all"))
     steps = written(links.join(out, ["kind", "source"])
                     .select("kind", "source", "target", (F.col("weight") / F.col("__all")).alias("part")), "host-steps")
@@ -69,7 +72,8 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tole
     ranks = start
     if steps.isEmpty():
         return ranks
-    for _ in range(max_rounds):
+    kinds = 2
+    for _ in range(math.ceil(math.log(tolerance / (2 * kinds)) / math.log(damping)) + 2):
         flow = (ranks.withColumnRenamed("host", "source").join(steps, ["kind", "source"])
                 .select("kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("part")).alias("score"),
                         F.lit(0.0).alias("old")))
@@ -80,8 +84,8 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tole
         moved = after.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
         ranks = after.select("kind", "host", "score")
         if moved < tolerance:
-            break
-    return ranks
+            return ranks
+    raise ArithmeticError(f"host scores still move by {moved}")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], distrust_factor: float = 1.0,
