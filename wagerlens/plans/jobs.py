@@ -14,6 +14,7 @@ from wagerlens.functions.games import can_settle
 from wagerlens.operators import (audit, catalog, insights, integrity, ledger, logins, parsing, players, replay, reports,
                                  requests, seeds, settlement)
 from wagerlens.session import ensure_utc, run_folder
+from wagerlens.sources import sinks
 from wagerlens.sources.tables import read_table
 
 # Made-up signing token of the bundled login logs; real deployments pass theirs.
@@ -25,6 +26,13 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _kept(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a job's table to a new folder of the run and return it as stored."""
+    out = run_folder(spark, name)
+    sinks.write_table(df, out)
+    return spark.read.schema(df.schema).parquet(out)
+
+
 # Replays and round audits ---------------------------------------------------
 
 def recompute_draws(spark, folder):
@@ -69,7 +77,9 @@ def replay_mines(spark, folder):
 
 def audit_round_log(spark, folder):
     """Every stored round of all six games replayed, with the first reason it disagrees."""
-    return replay.audit_round_log(_t(spark, folder, "game_rounds"))
+    out = run_folder(spark, "round-audit")
+    sinks.write_round_audit(replay.audit_round_log(_t(spark, folder, "game_rounds")), out)
+    return spark.read.parquet(f"{out}/round_audit")
 
 
 def verify_hmac_draws(spark, folder):
@@ -153,7 +163,7 @@ def resolve_seeds(spark, folder):
 
 def seed_registry(spark, folder):
     """The server seed registry built from issue and reveal events."""
-    return seeds.seed_registry(_t(spark, folder, "seed_events")).select(*seeds.REGISTRY_COLUMNS)
+    return _kept(spark, seeds.seed_registry(_t(spark, folder, "seed_events")), "seed-registry").select(*seeds.REGISTRY_COLUMNS)
 
 
 def _seeded(spark, folder):
@@ -181,7 +191,9 @@ def _bet_log(spark, folder):
 
 def settle_bet_log(spark, folder):
     """The request log settled as the live service would (no funds check), one row per request."""
-    return _bet_log(spark, folder).select(*settlement.BET_LOG_COLUMNS)
+    out = run_folder(spark, "bet-log")
+    sinks.write_bet_log(spark, _bet_log(spark, folder), out, _t(spark, folder, "game_catalog"))
+    return spark.read.parquet(f"{out}/requests").select(*settlement.BET_LOG_COLUMNS)
 
 
 def house_daily_take(spark, folder):
@@ -274,14 +286,16 @@ def user_profiles(spark, folder):
 
 def seed_catalog(spark, folder):
     """The catalog with the default games added where absent."""
-    return catalog.seed_catalog(_t(spark, folder, "game_catalog")).select(*catalog.CATALOG_COLUMNS)
+    out = run_folder(spark, "seeded")
+    catalog.write_seeded(_t(spark, folder, "game_catalog"), _t(spark, folder, "players"), out)
+    return spark.read.parquet(f"{out}/game_catalog").select(*catalog.CATALOG_COLUMNS)
 
 
 # Players, bonus, ledger -------------------------------------------------------
 
 def upsert_users(spark, folder):
     """Profile sightings merged into the player table."""
-    return players.upsert_users(_t(spark, folder, "players"), _t(spark, folder, "profile_updates"))
+    return _kept(spark, players.upsert_users(_t(spark, folder, "players"), _t(spark, folder, "profile_updates")), "players")
 
 
 def _grants(spark, folder):
@@ -290,7 +304,9 @@ def _grants(spark, folder):
 
 def grant_daily_bonus(spark, folder):
     """Each bonus claim granted or labelled."""
-    return _grants(spark, folder).select("seq", "user_id", "day", "status", "granted_amount")
+    grants = _kept(spark, _grants(spark, folder), "bonus-grants")
+    sinks.write_bonus_ledger(spark, grants, run_folder(spark, "bonus-ledger"))
+    return grants.select("seq", "user_id", "day", "status", "granted_amount")
 
 
 def bonus_eligibility(spark, folder):

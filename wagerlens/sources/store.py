@@ -53,7 +53,8 @@ def append_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     rows = rows.persist()
     added = rows.count()
     if added:
-        rows.write.mode("append").partitionBy("date").parquet(path)
+        # Few files for a small day, several for a large one.
+        rows.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
     rows.unpersist()
     return added
 
