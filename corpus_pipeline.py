@@ -43,11 +43,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without passages that occur more than once; texts of which nothing is left are dropped.
 
-    Bytes of a character that a cut leaves incomplete are dropped too."""
-    cut = remove_repeats(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("remaining").cast("string")), F.lit("�"), F.lit("")))
-    return (cut.withColumn("text", text).filter("n_removed < n_bytes or n_bytes = 0")
+    A character that a cut would leave incomplete is dropped whole."""
+    cut = remove_repeats(docs, whole_characters=True)
+    return (cut.filter("n_removed < n_bytes or n_bytes = 0")
+            .withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("remaining").cast("string")))
             .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
 
 
