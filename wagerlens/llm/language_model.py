@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from wagerlens.llm.staging import written
-from wagerlens.llm.tally import ROWS_PER_PART, asked, in_order, merged, replies, request
+from wagerlens.llm.tally import LENT, ROWS_PER_PART, asked, in_order, merged, replies, request
 from wagerlens.llm.textbytes import LOWER, mix, span_hashes, text_bytes, words
 from wagerlens.session import ship_library
 
@@ -27,8 +27,6 @@ BUCKETS = 48
 # Held-out words are summed up in cells of 1/8 of a doubling of their estimates.
 CELLS_PER_DOUBLING = 8
 ROUNDS = 60
-# Names that the exchange uses, and what columns of the caller's with these names are called meanwhile.
-LENT = {"part": "__own_part", "tie": "__own_tie"}
 
 
 def deal_apart(docs: DataFrame) -> tuple[DataFrame, int, int]:

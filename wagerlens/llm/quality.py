@@ -2,11 +2,12 @@
 
 Two generative models of hashed words and word pairs are counted: one over
 texts that people marked as good, one over all raw text.  A text's importance
-is the mean log ratio of the two over its words and pairs.  Texts are drawn
-without replacement in proportion to their importance weights by Gumbel top-k:
-noise from a hash of the document is added to each log weight and the k highest
-are kept.  How many to keep is read off labelled texts that the models have not
-seen.
+grows with the mean log ratio of the two over its words and pairs; labelled
+texts that the models have not seen tell where good text ends and how fast the
+odds of a good text rise beyond that point.  Texts are drawn without replacement
+in proportion to these odds by Gumbel top-k: noise from a hash of the document
+is added to each log weight and the k highest are kept.  The noise so decides
+between borderline texts and hardly ever against a clear one.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ FEATURES = 1 << 16
 LABELLED = 20_000
 # Short texts say little: so many neutral words and pairs are added to each.
 NEUTRAL = 20
-# Log weight of a text per unit of mean log ratio; the noise has a spread of about one.
-STRENGTH = 2000.0
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +61,8 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
     return good - raw
 
 
-def importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Add ``log_weight`` to ``docs (text, ...)``; a text without words gets minus infinity."""
+def mean_ratios(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """Add ``log_weight``, the mean log ratio, to ``docs (text, ...)``; a text without words gets minus infinity."""
     table = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,14 +71,14 @@ def importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
                 cell, who = features(part.column("text"))
                 n = np.bincount(who, minlength=len(part))
                 total = np.bincount(who, table.value[cell], len(part))
-                weight = np.where(n > 0, STRENGTH * total / (n + NEUTRAL), -np.inf)
+                weight = np.where(n > 0, total / (n + NEUTRAL), -np.inf)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(weight)], [*part.schema.names, "log_weight"])
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("log_weight", DoubleType())]))
 
 
 def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
-    """The log weight that separates good from bad texts with the least mean error rate of the two."""
+    """The weight that separates good from bad texts with the least mean error rate of the two."""
     if good.all() or not good.any():
         return -np.inf
     order = np.argsort(weights)
@@ -89,6 +88,26 @@ def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
     return float((weights[at] + weights[min(at + 1, len(weights) - 1)]) / 2)
 
 
+def steepness(beyond: np.ndarray, good: np.ndarray) -> float:
+    """How fast the log odds of a good text rise with its distance ``beyond`` the cut.
+
+    The most likely slope of a logistic curve through the cut, both kinds of
+    text weighing the same.  One more text of each kind, on the wrong side at the
+    mean distance, keeps it finite where the kinds do not overlap.
+    """
+    if good.all() or not good.any():
+        return 1.0
+    typical = np.abs(beyond).mean() or 1.0
+    inside = np.concatenate([np.where(good, beyond, -beyond), [-typical, -typical]])
+    share = np.concatenate([np.where(good, 1 / good.sum(), 1 / (~good).sum()), [1 / good.sum(), 1 / (~good).sum()]])
+    low, high = 1e-6 / typical, 1e6 / typical
+    for _ in range(60):
+        middle = np.sqrt(low * high)
+        rising = (share * inside / (1 + np.exp(np.minimum(middle * inside, 700)))).sum() > 0
+        low, high = (middle, high) if rising else (low, middle)
+    return float(low)
+
+
 def gumbel(key: Column, seed: int) -> Column:
     """Standard Gumbel noise hashed from ``key``."""
     uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(2**53))
@@ -117,10 +136,12 @@ def select_quality(docs: DataFrame, labels: DataFrame, seed: int = 11) -> DataFr
 
     ``labels (doc_id, quality)`` marks some texts as good (1) or bad (0); at
     most ``LABELLED`` of them, taken by hash, are used, half for the model of
-    good text and half to learn where good text ends.  k is the number of
-    texts on the good side, and the k texts with the highest noisy weights are
-    selected; ties at the last place are all selected.  Null, empty and blank
-    texts are never selected.  Without labels of both kinds every other text is.
+    good text and half to learn what its log ratios mean.  ``log_weight`` is the
+    log odds that a text is good.  k is the number of texts with even odds or
+    better, and the k texts with the highest noisy weights are selected; ties at
+    the last place are all selected.  Rows that repeat a doc_id share its noise.
+    Null, empty and blank texts are never selected.  Without labels of both kinds
+    every other text is.
     """
     ship_library(docs.sparkSession)
     docs = docs.drop("log_weight", "selected")
@@ -132,12 +153,14 @@ def select_quality(docs: DataFrame, labels: DataFrame, seed: int = 11) -> DataFr
     texts = docs.select("doc_id", "text").join(marked, "doc_id", "left")
     good = F.coalesce((F.col("quality") == 1) & (F.col("half") == 0), F.lit(False))
     ratios = log_ratios(texts.select("text", good.alias("good")))
+    means = written(mean_ratios(docs.select("doc_id", "text"), ratios)
+                    .filter(F.col("log_weight") > float("-inf")).select("doc_id", "log_weight"), "mean-ratios")
+    judged = means.join(marked.filter("half = 1"), "doc_id").select("log_weight", "quality").collect()
+    mean, is_good = np.array([r[0] for r in judged]), np.array([r[1] == 1 for r in judged], bool)
+    cut = best_cut(mean, is_good)
+    start = cut if np.isfinite(cut) else 0.0
+    odds = (F.col("log_weight") - start) * steepness(mean - start, is_good)
     noisy = F.col("log_weight") + gumbel(F.col("doc_id"), seed)
-    weights = written(importance(docs.select("doc_id", "text"), ratios)
-                      .filter(F.col("log_weight") > float("-inf"))
-                      .select("doc_id", "log_weight", noisy.alias("value")), "log-weights")
-    judged = weights.join(marked.filter("half = 1"), "doc_id").select("log_weight", "quality").collect()
-    cut = best_cut(np.array([r[0] for r in judged]), np.array([r[1] == 1 for r in judged], bool))
-    k = weights.filter(F.col("log_weight") > cut).count()
-    last = kth_largest(weights, k) if k else float("inf")
-    return importance(docs, ratios).withColumn("selected", noisy >= last)
+    k = means.filter(F.col("log_weight") > cut).count()
+    last = kth_largest(means.withColumn("log_weight", odds).select(noisy.alias("value")), k) if k else float("inf")
+    return mean_ratios(docs, ratios).withColumn("log_weight", odds).withColumn("selected", noisy >= last)

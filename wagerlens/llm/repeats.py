@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from wagerlens.llm.tally import asked, bucket_cuts, in_order, in_parts, merged, replies, request
+from wagerlens.llm.tally import LENT, asked, bucket_cuts, in_order, in_parts, merged, replies, request
 from wagerlens.llm.textbytes import eight_bytes, mix, span_hashes, text_bytes
 from wagerlens.session import ship_library
 
@@ -216,7 +216,7 @@ def runs_of(at: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], new + 1]), np.append(new, len(at) - 1)
 
 
-def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
+def remove_repeats(docs: DataFrame, common: int = COMMON, whole_characters: bool = False) -> DataFrame:
     """Cut repeated passages out of ``docs (doc_id, text, ...)``.
 
     Every byte of the UTF-8 text that is covered by a string of LENGTH bytes
@@ -224,11 +224,13 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     all copies go.  Strings never cross texts and are judged on the input.
     Added columns: ``remaining`` (binary; a cut can fall inside a character),
     ``n_bytes, n_removed, n_spans`` (removed runs).  Null texts count as empty.
-    ``common`` bounds how much text one anchor brings together.
+    ``common`` bounds how much text one anchor brings together.  With
+    ``whole_characters``, what a cut leaves of a character goes too, so
+    ``remaining`` is valid text.
     """
     ship_library(docs.sparkSession)
     made = ["remaining", "n_bytes", "n_removed", "n_spans"]
-    kept = docs.drop("part", "tie", *made)
+    kept = docs.drop(*made).withColumnsRenamed(LENT)
     dealt, parts = in_parts(kept, ROWS_PER_PART)
 
     def ask(part: int, table: pa.Table) -> Iterator[dict]:
@@ -335,6 +337,11 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
             np.add.at(edge, base + np.frombuffer(start.as_py(), np.int32), 1)
             np.add.at(edge, base + np.frombuffer(end.as_py(), np.int32), -1)
         gone = np.cumsum(edge)[:-1] > 0
+        if whole_characters and gone.any():
+            character = np.cumsum((data & 0xC0) != 0x80)
+            broken = np.zeros(character[-1] + 1, bool)
+            broken[character[gone]] = True
+            gone = broken[character]
         begins = gone & np.concatenate([[True], ~gone[:-1]]) if len(gone) else gone
         begins[offsets[:-1][np.diff(offsets) > 0]] = gone[offsets[:-1][np.diff(offsets) > 0]]
         removed, started = (np.concatenate([[0], np.cumsum(x)])[offsets] for x in (gone, begins))
@@ -350,4 +357,5 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     totals = merged(asked(slim, ask), np.int32, ("sum",)).filter("part >= 0")
     found = (slim.groupBy("part").cogroup(totals.groupBy("part")).applyInArrow(segments, SEGMENTS)
              .groupBy("bucket").applyInArrow(compare, SPANS))
-    return dealt.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(cut, schema)
+    left = dealt.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(cut, schema)
+    return left.withColumnsRenamed({lent: name for name, lent in LENT.items()})
