@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wagerlens.functions.documents import parse_round_result
 from wagerlens.functions.games import PLINKO_TABLES
 from wagerlens.functions.odds import win_chance
-from wagerlens.operators.integrity import improbable_wins, rtp_drift, seed_rings
+from wagerlens.operators.integrity import expected_returns, improbable_wins, rtp_drift, seed_rings
 from wagerlens.sources.tables import read_table
 
 ROUND = ("id bigint, user_id bigint, game_id string, bet_amount bigint, result string, payout bigint, is_win boolean, "
@@ -124,3 +124,34 @@ def test_a_planted_change_is_dated(spark):
     assert found["coinflip"].change_id == at + 1
     spread = math.sqrt(sum((r[5] - paid / bets * r[3]) ** 2 for r in rows[:5000]))
     assert found["coinflip"].score == pytest.approx(abs(run[at]) / bets / spread)
+
+
+def test_expected_returns_follow_the_rules(spark):
+    # Made-up rounds, two of a game at most; the second dice round is repeated and the third lacks its target.
+    rows = [(1, "dice", 1000, {"target": 5000, "condition": "under"}, 1960), (2, "dice", 500, {"target": 7498.5, "condition": "over"}, 0),
+            (2, "dice", 500, {"target": 7498.5, "condition": "over"}, 0), (3, "dice", 700, {"condition": "under"}, 9),
+            (4, "coinflip", 101, {"choice": "heads"}, 199), (5, "coinflip", 100, {"choice": "edge"}, 0),
+            (6, "slots", 100, {}, 0), (7, "crash", 100, {}, 0), (8, "plinko", 100, {"risk": "low", "rows": 3}, 0),
+            (9, "plinko", 100, {"risk": "none"}, 0), (10, "mines", 100, {"gridSize": 2, "mineCount": 1, "picks": [0, 0]}, 151)]
+    rounds = spark.createDataFrame([(i, 1, g, bet, json.dumps(r), paid, paid > 0, "s", None) for i, g, bet, r, paid in rows], ROUND)
+    catalog = spark.createDataFrame([("dice", 0.99)], "id string, rtp double")
+    found = {r.game_id: r for r in expected_returns(rounds, catalog).collect()}
+
+    slots = [((n / 100) ** 3, math.floor(100 * (pay * 0.95))) for n, pay in zip((30, 25, 20, 15, 7, 3), (2, 3, 5, 8, 20, 100))]
+    low = [(math.comb(3, k) / 8, math.floor(100 * (PLINKO_TABLES["low"][k] * 0.96))) for k in (2, 3)]
+    ways = {"dice": [[(0.5, math.floor(1000 * (9900 / 5000 * 0.99)))], [(0.2501, math.floor(500 * (9900 / (9999 - 7498.5) * 0.99)))]],
+            "coinflip": [[(0.5, 199)], []], "slots": [slots], "crash": [[]], "plinko": [low],
+            "mines": [[(safe_by_enumeration(2, 1, [0]), math.floor(100 * (1.25**2 * 0.97)))]]}
+    for game, rounds_of_game in ways.items():
+        means = [sum(p * x for p, x in own) for own in rounds_of_game]
+        spread = math.sqrt(sum(sum(p * x * x for p, x in own) - m * m for own, m in zip(rounds_of_game, means)))
+        got = found[game]
+        assert got.rounds == len(rounds_of_game) and got.expected == pytest.approx(sum(means))
+        assert got.luck == (pytest.approx((got.paid - sum(means)) / spread) if spread else None)
+        assert got.expected_rtp == pytest.approx(sum(means) / got.wagered)
+    assert found["dice"].declared_rtp == 0.99 and found["dice"].wagered == 1500 and found["slots"].declared_rtp is None
+
+
+def test_games_without_rounds_have_zeros(spark):
+    nothing = expected_returns(spark.createDataFrame([], ROUND), spark.createDataFrame([], "id string, rtp double")).collect()
+    assert len(nothing) == 6 and all(r.rounds == 0 and r.luck is None and r.paid_rtp is None for r in nothing)

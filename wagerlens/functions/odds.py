@@ -1,4 +1,4 @@
-"""The chance that a round is won, from its recorded settings alone.
+"""The chance that a round is won, and what it can pay, from its recorded settings alone.
 
 Every draw counts as independent and uniform on [0, 1]; seeds, nonce and payout
 play no part.  ``result`` is a document parsed by
@@ -83,3 +83,35 @@ def win_chance(game_id: Column, result: Column) -> Column:
             .when(game_id == "crash", F.lit(0.0))
             .when(game_id == "plinko", plinko_chance(rows, risk))
             .when(game_id == "mines", mines_chance(result["gridSize"], result["mineCount"], result["picks"])))
+
+
+def possible_payouts(game_id: Column, bet_amount: Column, result: Column) -> Column:
+    """Every payout above 0 that the round's rules allow, as an array of ``(chance, payout)``.
+
+    What is missing from a chance of 1 pays nothing.  Null where the result
+    lacks a field that the rules need, or names an unknown plinko risk or game.
+    """
+    def pays(chance: Column, multiplier: Column) -> Column:
+        return F.struct(chance.cast("double").alias("chance"),
+                        games.floored_payout(bet_amount, F.lit(True), multiplier).alias("payout"))
+
+    target, condition = result["target"], result["condition"]
+    room = F.when(condition == "under", target).otherwise(F.lit(9999.0) - target)
+    dice = F.array(pays(dice_chance(target, condition), F.try_divide(F.lit(9900.0), room) * F.lit(0.99)))
+    coin = F.array(pays(F.when(result["choice"].isin("heads", "tails"), 0.5).otherwise(0.0), F.lit(1.98)))
+    cuts = [0, *games.SLOT_CUTOFFS]
+    slots = F.array(*[pays(F.lit(((high - low) / 100) ** 3), F.lit(pay) * F.lit(0.95))
+                      for low, high, pay in zip(cuts, cuts[1:], games.SLOT_PAYS)])
+    rows, risk = F.coalesce(result["rows"], F.lit(games.DEFAULT_PLINKO_ROWS)), F.coalesce(result["risk"], F.lit("medium"))
+    table = games.plinko_table(risk)
+    landed = F.zip_with(landing_chances(rows, F.size(table) - 1), table, lambda chance, pay: pays(
+        F.when(pay * F.lit(0.96) > 1.0, chance).otherwise(F.lit(0.0)), pay * F.lit(0.96)))
+    grid, mines, picks = result["gridSize"], result["mineCount"], result["picks"]
+    growth = F.lit(1.0) + F.try_divide(mines.cast("double"), (grid * grid).cast("double"))
+    safe = F.array(pays(mines_chance(grid, mines, picks), F.pow(growth, F.size(picks).cast("double")) * F.lit(0.97)))
+    return (F.when((game_id == "dice") & target.isNotNull() & condition.isNotNull(), dice)
+            .when((game_id == "coinflip") & result["choice"].isNotNull(), coin)
+            .when(game_id == "slots", slots)
+            .when(game_id == "crash", F.array(pays(F.lit(0.0), F.lit(0.0))))
+            .when((game_id == "plinko") & table.isNotNull(), landed)
+            .when((game_id == "mines") & grid.isNotNull() & mines.isNotNull() & picks.isNotNull(), safe))

@@ -1,4 +1,4 @@
-"""Game integrity: wins beyond chance, players tied by shared seeds, and changes in what a game returns."""
+"""Game integrity: wins beyond chance, players tied by shared seeds, and what a game returns against its rules and over time."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wagerlens.functions.components import components
 from wagerlens.functions.documents import parse_round_result
-from wagerlens.functions.odds import win_chance
+from wagerlens.functions.games import GAMES
+from wagerlens.functions.odds import possible_payouts, win_chance
 from wagerlens.functions.ordered import ordered_scan
 from wagerlens.functions.sizing import broadcast_if_small
 from wagerlens.sources.tables import distinct_rounds
@@ -104,3 +105,34 @@ def rtp_drift(rounds: DataFrame, threshold: float = DRIFT_SCORE) -> DataFrame:
         F.when(F.col("varies"), F.col("next.created_at")).alias("changed_at"),
         F.when(F.col("varies"), before).alias("rtp_before"), F.when(F.col("varies"), since).alias("rtp_after"),
         score.alias("score"), (score > threshold).alias("drifted"))
+
+
+def expected_returns(rounds: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per game, what its rules pay on average for the bets really made, beside what was declared and paid.
+
+    Every round has its own mean and variance, from its stake and settings, so
+    the mix of bets plays no part in ``luck``: how many standard deviations the
+    payouts lie above their mean.  A return far from the declared one with
+    little luck points to the pay table.  Rounds whose result lacks a setting
+    are left out; a game without rounds has zeros.  Rounds are reduced to four
+    numbers before repeats are removed.
+    """
+    ways = F.col("__ways")
+    mean = F.aggregate(ways, F.lit(0.0), lambda a, w: a + w["chance"] * w["payout"])
+    square = F.aggregate(ways, F.lit(0.0), lambda a, w: a + w["chance"] * w["payout"] * w["payout"])
+    played = distinct_rounds(
+        rounds.filter(F.col("game_id").isin(*GAMES)).withColumn("__result", parse_round_result(F.col("result")))
+        .withColumn("__ways", possible_payouts(F.col("game_id"), F.col("bet_amount"), F.col("__result")))
+        .filter(ways.isNotNull())
+        .select("id", "game_id", "bet_amount", "payout", mean.alias("mean"), square.alias("square")))
+    sums = played.groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("rounds"), F.sum("bet_amount").alias("wagered"), F.sum("payout").alias("paid"),
+        F.sum("mean").alias("expected"),
+        F.sqrt(F.sum(F.greatest(F.lit(0.0), F.col("square") - F.col("mean") * F.col("mean")))).alias("__spread"))
+    every = rounds.sparkSession.createDataFrame([(g,) for g in GAMES], "game_id string")
+    declared = catalog.select(F.col("id").alias("game_id"), F.col("rtp").cast("double").alias("declared_rtp"))
+    x = every.join(sums, "game_id", "left").join(declared, "game_id", "left").fillna(
+        0, ["rounds", "wagered", "paid", "expected", "__spread"])
+    return x.select("game_id", "rounds", "wagered", "paid", "expected",
+                    F.try_divide("expected", "wagered").alias("expected_rtp"), F.try_divide("paid", "wagered").alias("paid_rtp"),
+                    "declared_rtp", F.try_divide(F.col("paid") - F.col("expected"), F.col("__spread")).alias("luck"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wagerlens.functions.games import can_settle
 from wagerlens.operators import (audit, catalog, insights, integrity, ledger, logins, parsing, players, replay, reports,
-                                 requests, seeds, settlement)
+                                 requests, sealing, seeds, settlement)
 from wagerlens.session import ensure_utc, run_folder
 from wagerlens.sources import sinks
 from wagerlens.sources.tables import read_table
@@ -421,3 +421,13 @@ def seed_rings(spark, folder):
 def rtp_drift(spark, folder):
     """Per game, the round from which its return to player changed most."""
     return integrity.rtp_drift(_t(spark, folder, "game_rounds"))
+
+
+def expected_returns(spark, folder):
+    """Per game, what its rules pay on average for the bets made, against what was declared and paid."""
+    return integrity.expected_returns(_t(spark, folder, "game_rounds"), _t(spark, folder, "game_catalog"))
+
+
+def seal_round_log(spark, folder):
+    """One publishable hash per UTC day that commits to all of its rounds."""
+    return sealing.seal_round_log(_t(spark, folder, "game_rounds"), run_folder(spark, "sealed"))
