@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.functions.games import can_settle
-from wagerlens.operators import (audit, catalog, insights, integrity, ledger, logins, parsing, players, replay, reports,
+from wagerlens.operators import (audit, catalog, churn, insights, integrity, ledger, logins, parsing, players, replay, reports,
                                  requests, sealing, seeds, settlement)
 from wagerlens.session import ensure_utc, run_folder
 from wagerlens.sources import sinks
@@ -431,3 +431,8 @@ def expected_returns(spark, folder):
 def seal_round_log(spark, folder):
     """One publishable hash per UTC day that commits to all of its rounds."""
     return sealing.seal_round_log(_t(spark, folder, "game_rounds"), run_folder(spark, "sealed"))
+
+
+def predict_churn(spark, folder):
+    """Each player's chance of placing no bet in the 14 days from 2026-04-15 (UTC)."""
+    return churn.predict_churn(_t(spark, folder, "game_rounds"))
