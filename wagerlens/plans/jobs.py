@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.functions.games import can_settle
-from wagerlens.operators import (audit, catalog, churn, insights, integrity, ledger, logins, parsing, players, replay, reports,
+from wagerlens.operators import (audit, catalog, churn, insights, integrity, ledger, logins, parsing, players, replay, repair, reports,
                                  requests, sealing, seeds, settlement)
 from wagerlens.session import ensure_utc, run_folder
 from wagerlens.sources import sinks
@@ -436,3 +436,9 @@ def seal_round_log(spark, folder):
 def predict_churn(spark, folder):
     """Each player's chance of placing no bet in the 14 days from 2026-04-15 (UTC)."""
     return churn.predict_churn(_t(spark, folder, "game_rounds"))
+
+
+def repair_balances(spark, folder):
+    """Player balances without the bets that only false money made possible."""
+    return repair.repair_balances(*(_t(spark, folder, name) for name in ("wallet_ledger", "game_rounds", "players", "game_catalog")),
+                                  run_folder(spark, "repaired"))
