@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from wagerlens.llm import jaccard_join
+from wagerlens.llm import jaccard_join, repeats
 from wagerlens.llm.bpe import PATTERN, decode_ids, encode_texts, read_ranks
 from wagerlens.llm.jaccard_join import group_texts
 from wagerlens.llm.language_model import score_texts
@@ -56,6 +56,19 @@ def test_repeated_strings_are_cut_everywhere(docs, common):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(own), gone.sum(), spans)
 
 
+@pytest.mark.parametrize("letters", [2, 60])
+def test_suffixes_are_sorted_in_few_scans(monkeypatch, letters):
+    rng, scans, argsort = np.random.default_rng(letters), [], np.argsort
+    monkeypatch.setattr(repeats.np, "argsort", lambda *a, **k: scans.append(1) or argsort(*a, **k))
+    data, ends = rng.integers(65, 65 + letters, 20_000).astype(np.uint8), np.array([300, 7_000, 20_000])
+    wanted = np.concatenate([np.arange(a, b - LENGTH + 1) for a, b in zip([0, *ends], ends)])
+    found = repeats.suffix_array(data, ends, wanted)
+    strings = [data[i:i + LENGTH].tobytes() for i in found]
+    assert sorted(found) == list(wanted) and strings == sorted(strings)
+    # A few for each of the 256 bytes, however many suffixes follow from others.
+    assert len(scans) < 3 * 256
+
+
 def test_similar_texts_form_groups(docs):
     def grams(text):
         words = (text or "").lower().split()

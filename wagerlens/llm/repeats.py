op7_repeats: scan each bucket of suffixes once while sorting them

Symptom: Comparing passages was the dearest part of removing repeats, almost all of it Python time.
Evidence: A profile showed about 2,400 scans per suffix array. Every group of suffixes that another byte had put into a bucket was scanned by itself, though they only had to stay in order.
Fix: All suffixes that wait in a bucket are scanned together, the next change of byte is found without a search, and neighbours are compared eight bytes at a time. The order is the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 852 -> 521 s, shuffle 1.67 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 20139 -> 6230 s, shuffle 20.06 -> 19.98 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 119 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 523 -> 356 s, shuffle 0.58 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -114,10 +114,10 @@ def suffix_array(data: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.n
     rise[last[:n]] = -1
     # Within a run of equal bytes the next change decides.
     change = np.flatnonzero(rise)
-    smaller = rise[change[np.searchsorted(change, np.arange(n))]] > 0
+    smaller = np.repeat(rise[change] > 0, np.diff(change, prepend=-1))
     # Suffixes that are induced need their successors, up to one that is sorted directly or the text's end.
     stop = np.flatnonzero(smaller | last[:n])
-    until = stop[np.searchsorted(stop, wanted)]
+    until = np.repeat(stop, np.diff(stop, prepend=-1))[wanted]
     change = np.bincount(wanted, minlength=n + 1) - np.bincount(until + 1, minlength=n + 2)[:n + 1]
     needed = np.cumsum(change)[:n] > 0
 
@@ -131,19 +131,19 @@ def suffix_array(data: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.n
         before = scanned[scanned > 0] - 1
         before = before[needed[before] & ~smaller[before]]
         by_byte = before[np.argsort(data[before], kind="stable")]
-        found, begin = np.unique(data[by_byte], return_index=True)
-        for byte, group in zip(found, np.split(by_byte, begin[1:])):
-            induced[byte].append(group)
+        begin = np.searchsorted(data[by_byte], np.arange(257))
+        for byte in np.flatnonzero(np.diff(begin)):
+            induced[byte].append(by_byte[begin[byte]: begin[byte + 1]])
 
     induce(ends)
     for byte in range(256):
-        at = 0
-        while at < len(induced[byte]):
-            group = induced[byte][at]
+        # All that wait in a bucket are scanned at once; predecessors with the same byte wait behind them.
+        while induced[byte]:
+            group = np.concatenate(induced[byte])
+            induced[byte] = []
             order.append(group)
             # The byte before a text's first one belongs to another text.
             induce(group[~last[group - 1] | (group == 0)])
-            at += 1
         group = direct[cuts[byte]: cuts[byte + 1]]
         order.append(group)
         induce(group[~last[group - 1] | (group == 0)])
@@ -162,8 +162,9 @@ def repeated(data: np.ndarray, starts: np.ndarray, strings: np.ndarray) -> np.nd
     same = np.zeros(len(array) + 1, bool)
     for at in range(1, len(array), NEIGHBOURS):
         stop = min(at + NEIGHBOURS, len(array))
-        # The common prefix of neighbours is whole when no byte differs.
-        same[at:stop] = (width[array[at:stop]] == width[array[at - 1: stop - 1]]).all(1)
+        # The common prefix of neighbours is whole when no byte differs; eight are compared at a time.
+        own = width[array[at - 1: stop]].view(np.uint64)
+        same[at:stop] = (own[1:] == own[:-1]).all(1)
     flag = np.zeros(len(data), bool)
     flag[array] = same[:-1] | same[1:]
     return flag[wanted]
