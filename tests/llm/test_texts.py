@@ -56,6 +56,15 @@ def test_repeated_strings_are_cut_everywhere(docs, common):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(own), gone.sum(), spans)
 
 
+@pytest.mark.parametrize("letter", [0, 97])
+def test_every_string_has_an_anchor(letter):
+    # Made-up texts of one letter: zero bytes must not count as missing hashes.
+    data, offsets = np.full(900, letter, np.uint8), np.array([0, 350, 350, 450, 900])
+    places, starts, strings, anchor = repeats.anchors(data, offsets)
+    assert list(starts) == [0, 450] and list(strings) == [151, 251]
+    assert len(places) == 251 + 351 and set(anchor) == set(places)
+
+
 @pytest.mark.parametrize("letters", [2, 60])
 def test_suffixes_are_sorted_in_few_scans(monkeypatch, letters):
     rng, scans, argsort = np.random.default_rng(letters), [], np.argsort

op7_repeats: find the anchors of texts in fewer passes that fit the cache

Symptom: Both stages that look for anchors spent nearly all their time in hashing, at about 50 ns a byte.
Evidence: In a profile, each join of two runs went through a full scramble, the sliding minimum through slow accumulations, and the arrays of a slice took 8 MB each. Passages of zero bytes hashed to the mark for "no anchor" and lost theirs, which a new test shows.
Fix: Runs are joined with one multiplication and one shift, the sliding minimum doubles its span, and a slice is 128 KB. Zero bytes get a hash of their own.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 852 -> 521 s, shuffle 1.67 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 20139 -> 6230 s, shuffle 20.06 -> 19.98 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 119 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 523 -> 356 s, shuffle 0.58 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -29,30 +29,33 @@ SPAN = LENGTH - GRAM + 1
 COMMON = 5_000
 # Rows of a part: segments take several times the memory of their texts.
 ROWS_PER_PART = 768
-# Suffixes sorted, neighbours compared and bytes hashed at a time.
-SUFFIXES, NEIGHBOURS, SLICE = 100_000, 20_000, 1 << 20
+# Suffixes sorted, neighbours compared and bytes hashed at a time; the hashes of a slice fit a processor's cache.
+SUFFIXES, NEIGHBOURS, SLICE = 100_000, 20_000, 1 << 17
 LAST = np.uint64(2**64 - 1)
+ODD = np.uint64(0xD6E8FEB86659FD93)
 SEGMENTS = "part long, bucket long, row binary, start binary, strings binary, anchor binary, text binary"
 SPANS = "part long, row binary, start binary, end binary"
 
 
 def sliding_least(values: np.ndarray, span: int) -> np.ndarray:
-    """The least of each ``span`` consecutive values."""
-    n = len(values)
-    padded = np.concatenate([values, np.full(-n % span + span, LAST)]).reshape(-1, span)
-    ahead = np.minimum.accumulate(padded, axis=1).ravel()
-    behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:n], ahead[span - 1: n + span - 1])
+    """The least of each ``span`` consecutive values, by joining those of shorter spans."""
+    out, size = np.append(values, np.full(span - 1, LAST)), 1
+    while size < span:
+        step = min(size, span - size)
+        out, size = np.minimum(out[:-step], out[step:]), size + step
+    return out
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the GRAM bytes from each position on, by joining hashes of shorter runs."""
-    out, size = mix(eight_bytes(data)[:len(data)]), 8
+    out, size = mix(eight_bytes(np.append(data, np.zeros(GRAM, np.uint8))) + np.uint64(1)), 8
     while size < GRAM:
         step = min(size, GRAM - size)
-        later = np.concatenate([out[step:], np.zeros(min(step, len(out)), np.uint64)])[:len(out)]
-        out, size = mix(out * np.uint64(3) ^ later), size + step
-    return out
+        later, out = out[step:], out[:-step] * ODD
+        out += later
+        out ^= out >> np.uint64(32)
+        size += step
+    return out[:len(data)]
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -71,17 +74,17 @@ def text_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """``anchors`` of a few texts."""
     grams = gram_hashes(data)
     least = sliding_least(grams, SPAN)
-    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) >= LENGTH
+    sizes = np.diff(offsets)
+    strings = np.maximum(sizes - LENGTH + 1, 0)
+    room = np.repeat(np.tile([True, False], len(sizes)), np.stack([strings, sizes - strings], axis=1).ravel())
     # A place is an anchor if a string over it has its hash as the least; ~ turns the greatest into the least.
     over = sliding_least(np.concatenate([np.full(SPAN - 1, LAST), np.where(room, ~least, LAST)]), SPAN)[:len(data)]
-    at = np.flatnonzero(room)
-    new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) != 1) | (least[at[1:]] != least[at[:-1]])
-    begin = np.flatnonzero(new)
-    starts = at[begin]
+    new = room.copy()
+    new[1:] &= (least[1:] != least[:-1]) | ~room[:-1]
+    starts = np.flatnonzero(new)
+    strings = np.diff(np.append(0, np.cumsum(room))[np.append(starts, len(room))])
     # Least hashes crowd at the low end; mixed again, they spread evenly over the buckets.
-    return (mix(~grams[(~over == grams) & (over != LAST)]), starts, np.diff(np.append(begin, len(at))),
-            mix(~least[starts]))
+    return mix(~grams[(~over == grams) & (over != LAST)]), starts, strings, mix(~least[starts])
 
 
 def sort_directly(data: np.ndarray, at: np.ndarray) -> np.ndarray:
