@@ -155,3 +155,12 @@ def test_expected_returns_follow_the_rules(spark):
 def test_games_without_rounds_have_zeros(spark):
     nothing = expected_returns(spark.createDataFrame([], ROUND), spark.createDataFrame([], "id string, rtp double")).collect()
     assert len(nothing) == 6 and all(r.rounds == 0 and r.luck is None and r.paid_rtp is None for r in nothing)
+
+
+def test_results_are_parsed_once_and_incomplete_copies_hide_no_round(spark):
+    # Made-up rounds: of each id, one row lacks the side that was chosen.
+    rows = [(i, 1, "coinflip", 100, json.dumps({"choice": "heads"} if known else {}), 0, False, "s", None)
+            for i, known in ((1, False), (1, True), (2, True), (2, False), (None, False), (None, True), (3, False))]
+    found = expected_returns(spark.createDataFrame(rows, ROUND).coalesce(1), spark.createDataFrame([], "id string, rtp double"))
+    assert {r.game_id: r.rounds for r in found.collect()}["coinflip"] == 3
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

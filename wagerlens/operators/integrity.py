expected_returns: leave incomplete rounds out after the shuffle, so results are parsed once

Symptom: One stage took 140 s of task time for 402,701 rounds, nearly all of it JVM CPU.
Evidence: The optimizer had pushed the filter on possible payouts below the parser. The plan held 50 more calls of from_json, many inside loops over mine tiles and plinko rows, which ran them again for each step.
Fix: Whether a round is complete travels with it and is filtered after repeated rounds are removed. An incomplete copy still never hides a complete one.
Effect: at 1 GB of input CPU 1953 -> 310 s, shuffle 0.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 172 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 11218 -> 1064 s, shuffle 0.84 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 380 -> 37 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 2114 -> 342 s, shuffle 0.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 200 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -115,7 +115,9 @@ def expected_returns(rounds: DataFrame, catalog: DataFrame) -> DataFrame:
     payouts lie above their mean.  A return far from the declared one with
     little luck points to the pay table.  Rounds whose result lacks a setting
     are left out; a game without rounds has zeros.  Rounds are reduced to four
-    numbers before repeats are removed.
+    numbers before repeats are removed.  Those to leave out are repeats only of
+    each other and go last: a filter ahead of the shuffle would sink below the
+    parser and run it again for every setting that it reads.
     """
     ways = F.col("__ways")
     mean = F.aggregate(ways, F.lit(0.0), lambda a, w: a + w["chance"] * w["payout"])
@@ -123,8 +125,9 @@ def expected_returns(rounds: DataFrame, catalog: DataFrame) -> DataFrame:
     played = distinct_rounds(
         rounds.filter(F.col("game_id").isin(*GAMES)).withColumn("__result", parse_round_result(F.col("result")))
         .withColumn("__ways", possible_payouts(F.col("game_id"), F.col("bet_amount"), F.col("__result")))
-        .filter(ways.isNotNull())
-        .select("id", "game_id", "bet_amount", "payout", mean.alias("mean"), square.alias("square")))
+        .withColumn("complete", ways.isNotNull())
+        .select(F.struct("id", "complete").alias("id"), "complete", "game_id", "bet_amount", "payout",
+                mean.alias("mean"), square.alias("square"))).filter("complete")
     sums = played.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("rounds"), F.sum("bet_amount").alias("wagered"), F.sum("payout").alias("paid"),
         F.sum("mean").alias("expected"),
