@@ -40,6 +40,24 @@ def test_posting_to_a_new_ledger(spark):
     assert [(r.balance_before, r.balance_after) for r in added] == [(10000, 9900)]
 
 
+def test_a_replayed_batch_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(i):
+        reads.add(1)
+        return i
+
+    rounds = spark.range(50).select(
+        counted("id").alias("id"), F.lit(7).cast("bigint").alias("user_id"), F.lit("dice").alias("game_id"),
+        F.lit(5).cast("bigint").alias("bet_amount"), F.lit(0).cast("bigint").alias("payout"),
+        F.timestamp_seconds(F.col("id") * 40_000).alias("created_at"))
+    catalog, ledger = spark.createDataFrame([], CATALOG), run_folder(spark, "ledger")
+    assert books.post_rounds(spark, ledger, rounds, catalog).count() == 50
+    before = reads.value
+    assert books.post_rounds(spark, ledger, rounds, catalog).count() == 0 and reads.value == before + 50
+
+
 @pytest.fixture(scope="module")
 def replayed(spark, small):
     return jobs.replay_wallets(spark, small).collect()

@@ -22,18 +22,24 @@ POSTED_COLUMNS = ["id", "game_session_id", "type", "user_id", "amount", "balance
 BOOKED_COLUMNS = ["seq", "type", "user_id", "amount", "balance_before", "balance_after", "description", "created_at"]
 
 
-def rows_to_post(ledger: DataFrame, rounds: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Bet and win rows that ``rounds`` owe and ``ledger`` lacks, with running balances.
+def owed_rows(ledger: DataFrame, rounds: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Bet and win rows that ``rounds`` owe and ``ledger`` lacks.
 
     A row is there already if the ledger has its round and type, whatever the
-    amount.  A player's new rows follow the stored ones by round id, bet before
-    win, and start from the balance after the stored row of the largest id.
-    Rounds without a player are not posted.
+    amount.  Rounds without a player are not posted.
     """
     stored = ledger.filter(F.col("game_session_id").isNotNull()).select("game_session_id", "type").distinct()
-    owed = (round_ledger_rows(rounds.filter(F.col("user_id").isNotNull()), catalog)
-            .join(stored, ["game_session_id", "type"], "left_anti")
-            .withColumn("__order", F.col("game_session_id") * 2 + F.col("seq_in_round")))
+    return (round_ledger_rows(rounds.filter(F.col("user_id").isNotNull()), catalog)
+            .join(stored, ["game_session_id", "type"], "left_anti"))
+
+
+def rows_to_post(ledger: DataFrame, rounds: DataFrame, owed: DataFrame) -> DataFrame:
+    """The :func:`owed_rows` of ``rounds`` with ids and running balances.
+
+    A player's new rows follow the stored ones by round id, bet before win, and
+    start from the balance after the stored row of the largest id.
+    """
+    owed = owed.withColumn("__order", F.col("game_session_id") * 2 + F.col("seq_in_round"))
     closing = (ledger.filter(F.col("user_id").isNotNull()).groupBy("user_id")
                .agg((F.max_by("balance_after", "id") - OPENING_BALANCE).alias("__through")))
     after = F.col("__through") + OPENING_BALANCE
@@ -48,14 +54,21 @@ def rows_to_post(ledger: DataFrame, rounds: DataFrame, catalog: DataFrame) -> Da
 def post_rounds(spark: SparkSession, ledger_path: str, rounds: DataFrame, catalog: DataFrame) -> DataFrame:
     """Append the rows that the ledger stored at ``ledger_path`` lacks; return them.
 
-    Posting the same rounds again adds nothing."""
+    Posting the same rounds again adds nothing.  The rows owed are stored before
+    their balances are summed, which takes them twice; if there are none, neither
+    balances nor ids are looked up."""
     schema = SCHEMAS["wallet_ledger"]
     ledger = read_store(spark, ledger_path, schema)
     if ledger is None:
         ledger = spark.createDataFrame([], schema)
     folder = run_folder(spark, "posted-rows")
-    rows_to_post(ledger, rounds, catalog).write.parquet(folder)
-    added = spark.read.parquet(folder)
+    owed = owed_rows(ledger, rounds, catalog)
+    owed.write.parquet(f"{folder}/owed")
+    owed = spark.read.schema(owed.schema).parquet(f"{folder}/owed")
+    if owed.isEmpty():
+        return spark.createDataFrame([], schema).select(*POSTED_COLUMNS)
+    rows_to_post(ledger, rounds, owed).write.parquet(f"{folder}/posted")
+    added = spark.read.parquet(f"{folder}/posted")
     (added.withColumn("metadata", F.lit(None).cast("string")).withColumn("date", F.to_date("created_at"))
      .write.mode("append").partitionBy("date").parquet(ledger_path))
     return added
