@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wagerlens.operators import books
 from wagerlens.plans import jobs
 from wagerlens.session import run_folder
+from wagerlens.sources.store import append_by_id
 from wagerlens.sources.tables import SCHEMAS, read_table
 
 CATALOG = "id string, name string"
@@ -52,10 +53,11 @@ def test_a_replayed_batch_is_read_once(spark):
         counted("id").alias("id"), F.lit(7).cast("bigint").alias("user_id"), F.lit("dice").alias("game_id"),
         F.lit(5).cast("bigint").alias("bet_amount"), F.lit(0).cast("bigint").alias("payout"),
         F.timestamp_seconds(F.col("id") * 40_000).alias("created_at"))
-    catalog, ledger = spark.createDataFrame([], CATALOG), run_folder(spark, "ledger")
-    assert books.post_rounds(spark, ledger, rounds, catalog).count() == 50
-    before = reads.value
-    assert books.post_rounds(spark, ledger, rounds, catalog).count() == 0 and reads.value == before + 50
+    catalog, ledger, stored = spark.createDataFrame([], CATALOG), run_folder(spark, "ledger"), run_folder(spark, "rounds")
+    assert books.post_rounds(spark, ledger, rounds, catalog).count() == append_by_id(spark, stored, rounds) == 50
+    for again in (lambda: books.post_rounds(spark, ledger, rounds, catalog).count(), lambda: append_by_id(spark, stored, rounds)):
+        before = reads.value
+        assert again() == 0 and reads.value == before + 50
 
 
 @pytest.fixture(scope="module")

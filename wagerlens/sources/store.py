@@ -39,7 +39,8 @@ def append_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     rows = batch.dropDuplicates(keys).withColumn("date", F.to_date(F.col(date_from)))
     stored = read_store(spark, path)
     if stored is not None:
-        days = [r[0] for r in rows.select("date").distinct().collect()]
+        # Repeated rows change no day, so only the dates are read here.
+        days = [r[0] for r in batch.select(F.to_date(F.col(date_from))).distinct().collect()]
         dated = [d for d in days if d is not None]
         wanted = F.col("date").isin(dated) if dated else F.lit(False)
         if len(dated) < len(days):
